@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens import schema
 from flowlens.operators import clean as clean_ops
 from flowlens.operators import sampling
 from flowlens.session import work_dir
@@ -70,3 +71,330 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded order of all cleaned flows (seed 42)."""
     return sampling.shuffle_rows(cleaned(spark, tables_dir).flows.select("row_id"))
+
+
+# ---------------------------------------------------------------- profiling
+
+def null_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null or NaN cells per column and in total, as read ('raw') and after cleaning ('clean')."""
+    from flowlens.operators.profile import null_census as census
+    raw = src.read_flow_records(spark, tables_dir)
+    return census({"raw": raw, "clean": cleaned(spark, tables_dir).flows})
+
+
+def stage_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and columns as read, after de-duplication, after labelling and after cleaning."""
+    raw = src.read_flow_records(spark, tables_dir)
+    labelled = clean_ops.label_flows(clean_ops.distinct_flows(raw))
+    clean = cleaned(spark, tables_dir).flows
+    width = len(raw.columns)
+
+    def shape(stage, df, columns):
+        return df.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("rows"),
+                      F.lit(columns).cast("int").alias("columns"))
+
+    return (shape("read", raw, width)
+            .unionByName(shape("distinct", labelled, width))
+            .unionByName(shape("labelled", labelled.where(F.col("class_id").isNotNull()), width))
+            .unionByName(shape("clean", clean, len(clean.columns))))
+
+
+def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.profile import class_counts as counts
+    return counts(cleaned(spark, tables_dir).flows)
+
+
+def rank_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.profile import rank_classes as ranks
+    return ranks(cleaned(spark, tables_dir).flows)
+
+
+def binary_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.profile import binary_distribution as dist
+    return dist(cleaned(spark, tables_dir).flows)
+
+
+def distinct_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.profile import distinct_classes as dc
+    return dc(cleaned(spark, tables_dir).flows)
+
+
+def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.profile import class_weights as cw
+    return cw(cleaned(spark, tables_dir).flows)
+
+
+def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.transforms import index_labels as il
+    return il(cleaned(spark, tables_dir).flows)
+
+
+def _numeric_profile_input(spark, tables_dir):
+    from flowlens.operators.profile import numeric_columns
+    flows = cleaned(spark, tables_dir).flows
+    return flows, numeric_columns(flows)
+
+
+def skewness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bias-corrected skewness of every numeric cleaned column."""
+    from flowlens.operators import profile as prof
+    flows, cols = _numeric_profile_input(spark, tables_dir)
+    names = spark.createDataFrame([(c,) for c in cols], "column string")
+    skew = prof.skewness_table(prof.long_values(flows, cols))
+    return names.join(skew, "column", "left").select(
+        "column", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "skewness")
+
+
+def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of every numeric cleaned column."""
+    from flowlens.operators import profile as prof
+    flows, cols = _numeric_profile_input(spark, tables_dir)
+    return prof.box_stats(flows, cols)
+
+
+def approx_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box statistics from quantile sketches, for tables too large for exact quartiles."""
+    from flowlens.operators import profile as prof
+    flows, cols = _numeric_profile_input(spark, tables_dir)
+    return prof.approx_box_stats(flows, cols)
+
+
+def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators import profile as prof
+    flows, cols = _numeric_profile_input(spark, tables_dir)
+    return prof.histogram(flows, cols)
+
+
+def density_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators import profile as prof
+    flows, cols = _numeric_profile_input(spark, tables_dir)
+    return prof.density_curve(flows, cols)
+
+
+def profile_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile after ln(1+x) and derived features; addresses, ports and categories dropped."""
+    from flowlens.operators import profile as prof
+    from flowlens.plans.prepare import logged_with_derived
+    df = logged_with_derived(cleaned(spark, tables_dir).flows, drop_failed_log=False)
+    df = df.drop(*schema.ADDRESS_AND_CATEGORY)
+    return prof.profile(df, prof.numeric_columns(df))
+
+
+# ---------------------------------------------------------------- row transforms
+
+def _key_and(df: DataFrame, cols) -> DataFrame:
+    return df.select("row_id", *cols)
+
+
+def impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 dirty numeric columns parsed and mean-imputed."""
+    return _key_and(cleaned(spark, tables_dir).flows, schema.DIRTY_NUMERIC)
+
+
+def log_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.functions.numeric import log1p_or_null
+    flows = cleaned(spark, tables_dir).flows
+    return flows.select("row_id", *[log1p_or_null(c).alias(c) for c in schema.DIRTY_NUMERIC])
+
+
+def replace_nonpositive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.functions.numeric import positive_or
+    flows = cleaned(spark, tables_dir).flows
+    return flows.select("row_id", *[positive_or(c).alias(c) for c in schema.DIRTY_NUMERIC])
+
+
+def derive_flow_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.functions.numeric import derived_feature_columns
+    return cleaned(spark, tables_dir).flows.select("row_id", *derived_feature_columns())
+
+
+def label_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.functions.arrays import label_indicators as ind
+    flows = cleaned(spark, tables_dir).flows
+    return flows.select("row_id", "class_id", ind("class_id", schema.NUM_CLASSES).alias("indicators"))
+
+
+def binary_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.functions.labels import binary_label as bl
+    flows = cleaned(spark, tables_dir).flows
+    b = bl("class_id")
+    agrees = F.coalesce(((b == "Normal") & (F.col("Label") == 0))
+                        | ((b == "Attack") & (F.col("Label") == 1)), F.lit(False))
+    return flows.select("row_id", b.alias("binary"), agrees.alias("label_agrees"))
+
+
+def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric features in catalog order (addresses, ports, categories dropped; Label kept)."""
+    flows = cleaned(spark, tables_dir).flows
+    cols = [c for c in flows.columns
+            if c not in ("row_id", "class_id", *schema.ADDRESS_AND_CATEGORY)]
+    return flows.select("row_id", "class_id",
+                        F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
+
+
+def _scaled(spark, tables_dir, fit):
+    from flowlens.operators.transforms import apply_affine
+    flows = cleaned(spark, tables_dir).flows.select("row_id", *schema.DIRTY_NUMERIC)
+    return apply_affine(flows, fit(flows, schema.DIRTY_NUMERIC))
+
+
+def scale_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.transforms import fit_standard
+    return _scaled(spark, tables_dir, fit_standard)
+
+
+def scale_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.transforms import fit_minmax
+    return _scaled(spark, tables_dir, fit_minmax)
+
+
+def scale_robust(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.transforms import fit_robust
+    return _scaled(spark, tables_dir, fit_robust)
+
+
+def box_cox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted lambda per dirty numeric column and the transformed values, in long form."""
+    from flowlens.operators.transforms import box_cox_value, fit_box_cox
+    flows = cleaned(spark, tables_dir).flows.select("row_id", *schema.DIRTY_NUMERIC)
+    lambdas = fit_box_cox(flows, schema.DIRTY_NUMERIC)
+    lam_rows = spark.createDataFrame(
+        [("lambda", c, None, lambdas[c]) for c in schema.DIRTY_NUMERIC],
+        "kind string, column string, row_id bigint, value double")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), box_cox_value(c, lambdas[c]).alias("value"))
+                      for c in schema.DIRTY_NUMERIC])
+    values = flows.select("row_id", F.inline(pairs)).select(
+        F.lit("value").alias("kind"), "column", "row_id", "value")
+    return lam_rows.unionByName(values)
+
+
+def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """proto, state and service as indicator names and indexes, one row per record and column."""
+    from flowlens.operators.transforms import one_hot_long
+    return one_hot_long(cleaned(spark, tables_dir).flows, schema.CATEGORICAL)
+
+
+# ---------------------------------------------------------------- stored predictions
+
+def _predictions(spark, tables_dir):
+    from flowlens.operators.metrics import distinct_predictions
+    return distinct_predictions(src.read_table(spark, tables_dir, "flow_predictions"))
+
+
+def _pairs(spark, tables_dir):
+    from flowlens.operators.metrics import pair_counts
+    return pair_counts(_predictions(spark, tables_dir))
+
+
+def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import accuracy as acc
+    return acc(_pairs(spark, tables_dir))
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import confusion_matrix as cm
+    return cm(_pairs(spark, tables_dir))
+
+
+def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import per_class
+    return per_class(_pairs(spark, tables_dir)).select(
+        "model", "class_id", "precision", "recall", "f1", "support")
+
+
+def weighted_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import weighted_metrics as wm
+    return wm(_pairs(spark, tables_dir))
+
+
+def roc_from_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import roc_from_labels as roc
+    return roc(_pairs(spark, tables_dir))
+
+
+def roc_micro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import roc_micro as roc
+    return roc(_pairs(spark, tables_dir))
+
+
+def roc_from_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import roc_from_scores as roc
+    return roc(_predictions(spark, tables_dir))
+
+
+def roc_curve_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import roc_curve_points as roc
+    return roc(_predictions(spark, tables_dir))
+
+
+def focal_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import focal_loss as fl
+    return fl(_predictions(spark, tables_dir))
+
+
+def label_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import label_mse as mse
+    return mse(_predictions(spark, tables_dir))
+
+
+def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classification report per stored model; each model's report is also stored."""
+    from flowlens.operators.metrics import classification_report
+    from flowlens.sources.reports import write_report
+    report = classification_report(_pairs(spark, tables_dir))
+    path = f"{work_dir(spark)}/reports/evaluate"
+    report.write.mode("overwrite").partitionBy("model").parquet(path)
+    return spark.read.parquet(path).select("model", "row", "precision", "recall", "f1", "support")
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import compare_models as cmp
+    return cmp(_predictions(spark, tables_dir))
+
+
+def softmax_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import softmax_scores as sm
+    return sm(_predictions(spark, tables_dir))
+
+
+def argmax_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import argmax_prediction as am
+    return am(_predictions(spark, tables_dir))
+
+
+def decode_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import decode_predictions
+    return decode_predictions(_predictions(spark, tables_dir))
+
+
+def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the report, confusion and label-ROC tables of each model; return their row counts."""
+    from flowlens.operators import metrics as m
+    from flowlens.sources.reports import write_report as store
+    pairs = _pairs(spark, tables_dir).persist()
+    reports = {"report": m.classification_report(pairs), "confusion": m.confusion_matrix(pairs),
+               "roc_labels": m.roc_from_labels(pairs)}
+    root = f"{work_dir(spark)}/reports/by_model"
+    models = [r["model"] for r in pairs.select("model").distinct().collect()]
+    counts = None
+    for model in models:
+        for name, df in reports.items():
+            path = store(df.where(F.col("model") == model), root, model, name)
+            c = spark.read.parquet(path).agg(F.lit(model).alias("model"), F.lit(name).alias("report"),
+                                             F.count(F.lit(1)).alias("rows"))
+            counts = c if counts is None else counts.unionByName(c)
+    return counts
+
+
+def training_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-epoch loss and accuracy from batch statistics; the curve table is stored."""
+    from flowlens.operators.metrics import training_curves as tc
+    curves = tc(src.read_table(spark, tables_dir, "batch_stats"))
+    path = f"{work_dir(spark)}/curves"
+    write_table(curves, path)
+    return spark.read.parquet(path)
+
+
+def run_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from flowlens.operators.metrics import run_timings as rt
+    return rt(src.read_table(spark, tables_dir, "run_log"))
