@@ -398,3 +398,131 @@ def training_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
     from flowlens.operators.metrics import run_timings as rt
     return rt(src.read_table(spark, tables_dir, "run_log"))
+
+
+# ---------------------------------------------------------------- outliers, rebalancing, presets
+
+def _isolation_input(spark, tables_dir):
+    """Cleaned flows with the derived features, addresses/ports/categories and Label dropped."""
+    from flowlens.plans.prepare import feature_columns, logged_with_derived
+    flows = cleaned(spark, tables_dir).flows
+    df = logged_with_derived(flows, log=False).drop(*schema.ADDRESS_AND_CATEGORY, schema.BINARY_LABEL)
+    names = feature_columns(df)
+    return df.select("row_id", "class_id",
+                     *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names]), names
+
+
+def isolation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Isolation-forest score of every cleaned flow (100 trees of 256 rows, seed 42)."""
+    from flowlens.operators.outliers import isolation_scores as iso
+    df, names = _isolation_input(spark, tables_dir)
+    return iso(df, names)
+
+
+def drop_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows kept after removing those scoring above the 99th percentile; removals are stored."""
+    from flowlens.operators import outliers
+    df, names = _isolation_input(spark, tables_dir)
+    scored = df.select("row_id", "class_id").join(outliers.isolation_scores(df, names), "row_id")
+    kept, removed, _ = outliers.drop_outliers(scored.checkpoint(eager=True))
+    write_table(removed, f"{work_dir(spark)}/outliers_removed")
+    return kept.select("row_id", "class_id", "score")
+
+
+def _training_rows(spark, tables_dir):
+    flows = cleaned(spark, tables_dir).flows
+    return sampling.stratified_split(flows).where(F.col("split") == sampling.TRAIN)
+
+
+def rebalance_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target class size (truncated median) for the training flows of the exact split."""
+    return sampling.rebalance_plan(sampling.class_sizes(_training_rows(spark, tables_dir)))
+
+
+def undersample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training flows with classes above the target cut to exactly the target."""
+    train = _training_rows(spark, tables_dir).select("row_id", "class_id").checkpoint(eager=True)
+    plan = sampling.rebalance_plan(sampling.class_sizes(train)).collect()
+    return sampling.undersample(train, {r["class_id"]: r["target"] for r in plan})
+
+
+def _balanced_training_features(spark, tables_dir):
+    """Training rows of the tree preparation before rebalancing and scaling."""
+    from flowlens.operators import outliers
+    df, names = _isolation_input(spark, tables_dir)
+    scored = df.join(outliers.isolation_scores(df, names), "row_id")
+    kept, _, _ = outliers.drop_outliers(scored)
+    kept = kept.drop("score").checkpoint(eager=True)
+    train = sampling.stratified_split(kept).where(F.col("split") == sampling.TRAIN)
+    return train.select("row_id", "class_id", F.array(*names).alias("features")).checkpoint(eager=True)
+
+
+def smote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows plus synthetic rows that bring small classes to the target size."""
+    from flowlens.operators.smote import smote as grow
+    train = _balanced_training_features(spark, tables_dir)
+    plan = rebalance_plan(spark, tables_dir).collect()
+    return grow(train, {r["class_id"]: r["target"] for r in plan})
+
+
+def rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows with every class at the target size; class counts before and after are stored."""
+    from flowlens.plans.prepare import rebalance_rows
+    df, names = _isolation_input(spark, tables_dir)
+    train = (sampling.stratified_split(df).where(F.col("split") == sampling.TRAIN)
+             .select("row_id", "class_id", F.array(*names).alias("features")).checkpoint(eager=True))
+    out, after = rebalance_rows(train)
+    out = out.checkpoint(eager=True)
+    write_table(sampling.class_sizes(train).withColumn("stage", F.lit("before"))
+                .unionByName(after.withColumn("stage", F.lit("after"))),
+                f"{work_dir(spark)}/rebalance_counts")
+    return out
+
+
+def _prepared(spark, tables_dir, preset, with_names=False):
+    from flowlens.plans.prepare import prepare
+    result = prepare(cleaned(spark, tables_dir).flows, preset)
+    base = f"{work_dir(spark)}/prepared/{preset}"
+    write_table(result.rows, f"{base}/rows")
+    write_table(result.removed_per_class, f"{base}/outliers_removed")
+    if result.counts_before is not None:
+        write_table(result.counts_before.withColumn("stage", F.lit("before"))
+                    .unionByName(result.counts_after.withColumn("stage", F.lit("after"))),
+                    f"{base}/class_counts")
+    rows = spark.read.parquet(f"{base}/rows")
+    if with_names:
+        rows = rows.withColumn("feature_names", F.array(*[F.lit(n) for n in result.feature_names]))
+    return rows
+
+
+def prepare_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree-model input: outlier cut, exact split, rebalanced training rows, standardized."""
+    return _prepared(spark, tables_dir, "balanced")
+
+
+def prepare_neural(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neural-network input: log-scaled, derived features, outlier cut, split, standardized."""
+    return _prepared(spark, tables_dir, "neural")
+
+
+def prepare_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Autoencoder input: as the neural preparation without derived features."""
+    return _prepared(spark, tables_dir, "base")
+
+
+def prepare_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories one-hot encoded, log-scaled and standardized; feature names in every row."""
+    return _prepared(spark, tables_dir, "one_hot", with_names=True)
+
+
+def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shards (4) and mini-batches (512 rows) of the neural preparation for epochs 0 and 1."""
+    return sampling.assign_batches(prepare_neural(spark, tables_dir))
+
+
+def to_tensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neural-preparation features as float32 arrays, flat and with a leading unit axis."""
+    from flowlens.functions.arrays import to_float_array, to_sequence
+    rows = prepare_neural(spark, tables_dir)
+    return rows.select("row_id", to_float_array("features").alias("flat"),
+                       to_sequence("features").alias("sequence"))

@@ -92,3 +92,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``flowlens`` importable in Python workers (once per application).
+
+    Pandas UDFs defined here refer to flowlens functions, so executors need the
+    package; ``addPyFile`` distributes a zip of it with the job.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import flowlens
+    pkg = os.path.dirname(os.path.abspath(flowlens.__file__))
+    root = os.path.dirname(pkg)
+    out = os.path.join(tempfile.mkdtemp(prefix="flowlens-pkg-"), "flowlens.zip")
+    with zipfile.ZipFile(out, "w") as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(out)
+    _SHIPPED.add(sc.applicationId)
