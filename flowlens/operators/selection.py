@@ -12,7 +12,8 @@ key into a single task, which does not survive a key holding a third of a
 3. the bin holding rank k becomes the new bracket.
 
 A bracket holding a single value, or at most ``fetch_limit`` rows, is resolved
-by fetching just those rows. Ranks are 0-based. With a ``tiebreak`` column the
+by fetching just those rows; many rows sharing one value are then ordered by
+the tiebreak column with the same procedure. Ranks are 0-based. With a ``tiebreak`` column the
 order is (value, tiebreak) and the row's tiebreak is returned too, so a cut at
 rank k splits equal values exactly.
 """
@@ -126,8 +127,15 @@ def nth_smallest(long_df: DataFrame, targets: dict, key: str = "key", value: str
             for _, c, mn, mx in per[ids[(k, lo, hi)]]:
                 if r < cum + c:
                     if tiebreak and mn == mx and c > fetch_limit:
-                        raise ValueError("too many equal values to break ties exactly")
-                    open_[t] = [k, r, float(mn), float(mx), cum, c]
+                        # Many rows share this value: select on the tiebreak among them.
+                        open_.pop(t)
+                        same = data.where((F.col("key") == F.lit(k)) & (F.col("value") == F.lit(mn)))
+                        inner = nth_smallest(
+                            same.select("key", F.col("tb").cast("double").alias("value"), "tb"),
+                            {k: [r - cum]}, tiebreak="tb", buckets=buckets, fetch_limit=fetch_limit)
+                        result[(k, r)] = (float(mn), inner[(k, r - cum)][1])
+                    else:
+                        open_[t] = [k, r, float(mn), float(mx), cum, c]
                     break
                 cum += c
     if open_:

@@ -54,11 +54,13 @@ def _knn_blocks(k_by_class: dict):
 
 
 def smote(train: DataFrame, targets: dict, k: int = 5, seed: int = 42, block: int = 2048,
-          label: str = "class_id", key: str = "row_id", features: str = "features") -> DataFrame:
+          label: str = "class_id", key: str = "row_id", features: str = "features",
+          with_sources: bool = False) -> DataFrame:
     """Originals plus synthetic rows: (row_id, class_id, synthetic, features).
 
     Classes below ``targets[c]`` grow to exactly that size; synthetic rows get
-    distinct negative row ids.
+    distinct negative row ids. ``with_sources`` adds the base and neighbour
+    row ids and the gap of each synthetic row (null for originals).
     """
     spark = train.sparkSession
     ship_package(spark)
@@ -68,7 +70,9 @@ def smote(train: DataFrame, targets: dict, k: int = 5, seed: int = 42, block: in
     sizes = {r[label]: r["n"] for r in class_sizes(train, label).collect()}
     grow = {c: targets[c] - n for c, n in sorted(sizes.items()) if c in targets and n < targets[c]}
     if not grow:
-        return originals
+        return originals if not with_sources else originals.select(
+            "*", F.lit(None).cast("long").alias("base"), F.lit(None).cast("long").alias("neighbour"),
+            F.lit(None).cast("double").alias("gap"))
     n_by = {c: sizes[c] for c in grow}
     k_by = {c: min(k, n_by[c] - 1) for c in grow}
 
@@ -127,5 +131,8 @@ def smote(train: DataFrame, targets: dict, k: int = 5, seed: int = 42, block: in
     z = F.when(F.col("y").isNull(), F.col("x")).otherwise(
         F.zip_with("x", "y", lambda a, b: a + F.col("gap") * (b - a)))
     synthetic = with_y.select(F.col("new_id").alias("row_id"), F.col("class_id").cast("int"),
-                              F.lit(True).alias("synthetic"), z.alias("features"))
-    return originals.unionByName(synthetic)
+                              F.lit(True).alias("synthetic"), z.alias("features"),
+                              F.col("base"), F.col("nb").alias("neighbour"), F.col("gap"))
+    if not with_sources:
+        return originals.unionByName(synthetic.drop("base", "neighbour", "gap"))
+    return originals.unionByName(synthetic, allowMissingColumns=True)

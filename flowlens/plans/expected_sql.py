@@ -45,6 +45,10 @@ def _parsed(c: str) -> str:
     return f"CASE WHEN isnan({v}) OR isinf({v}) THEN NULL ELSE {v} END"
 
 
+# Copies of one flow_id: the earliest shard wins, then the smallest record (nulls first).
+_COPY_ORDER = ", ".join(f"{_q(c)} ASC NULLS FIRST" for c in FLOW_COLUMNS)
+
+
 def _clean_select() -> str:
     typed = []
     for c in FLOW_COLUMNS:
@@ -67,7 +71,7 @@ def _clean_select() -> str:
     return f"""
 distinct_flows AS (
   SELECT * EXCLUDE (rn__) FROM (
-    SELECT *, row_number() OVER (PARTITION BY flow_id ORDER BY shard) AS rn__ FROM flow_records)
+    SELECT *, row_number() OVER (PARTITION BY flow_id ORDER BY shard, {_COPY_ORDER}) AS rn__ FROM flow_records)
   WHERE rn__ = 1),
 labelled AS (
   SELECT *, {_label_id('attack_cat')} AS class_id FROM distinct_flows),

@@ -84,14 +84,15 @@ def read_flow_csv(spark: SparkSession, paths: list[str], names: list[str],
                   header: bool = False) -> DataFrame:
     """Headerless CSV shards named by the catalog, all shards in one scan.
 
-    ``shard`` is the 1-based position of the file in ``paths`` (arrival order).
-    ``header=True`` skips each file's first line.
+    Each path is a file or a folder of part files; ``shard`` is the 1-based
+    position of its path in ``paths`` (arrival order). ``header=True`` skips
+    each file's first line.
     """
     schema = flow_schema(names)
     df = (spark.read.schema(schema).option("header", header)
           .option("mode", "PERMISSIVE").csv(paths)
           .withColumn("_file", F.input_file_name()))
-    order = F.create_map(*[x for i, p in enumerate(paths)
-                           for x in (F.lit(os.path.basename(p)), F.lit(i + 1))])
-    shard = F.try_element_at(order, F.regexp_extract("_file", r"([^/]+)$", 1)).cast(IntegerType())
+    shard = F.lit(None).cast(IntegerType())
+    for i, p in reversed(list(enumerate(paths))):
+        shard = F.when(F.col("_file").contains(os.path.abspath(p).rstrip("/")), F.lit(i + 1)).otherwise(shard)
     return df.withColumn("shard", shard).drop("_file")
