@@ -378,3 +378,6 @@ e AS (SELECT model, phase, epoch, sum(seconds) AS seconds FROM d GROUP BY 1, 2,
 SELECT model, phase, CAST(epoch AS INTEGER) AS epoch, 'epoch' AS level, seconds FROM e
 UNION ALL SELECT model, phase, NULL, 'phase', sum(seconds) FROM d GROUP BY 1, 2
 UNION ALL SELECT model, NULL, NULL, 'model', sum(seconds) FROM d GROUP BY 1"""
+
+QUARANTINED_FLOWS_SQL = f"""WITH {CLEAN_FLOWS_CTE}
+SELECT flow_id AS row_id, shard, attack_cat AS raw_label FROM labelled WHERE class_id IS NULL"""

@@ -526,3 +526,36 @@ def to_tensor(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = prepare_neural(spark, tables_dir)
     return rows.select("row_id", to_float_array("features").alias("flat"),
                        to_sequence("features").alias("sequence"))
+
+
+# ---------------------------------------------------------------- review tables
+
+def quarantined_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct flow records whose label text maps to no class, with that raw text."""
+    labelled = clean_ops.label_flows(clean_ops.distinct_flows(src.read_flow_records(spark, tables_dir)))
+    return clean_ops.quarantine(labelled)
+
+
+def outlier_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows per class removed by the isolation-forest cut, next to the class size."""
+    from flowlens.operators import outliers
+    df, names = _isolation_input(spark, tables_dir)
+    scored = df.select("row_id", "class_id").join(outliers.isolation_scores(df, names), "row_id")
+    scored = scored.checkpoint(eager=True)
+    _, removed, _ = outliers.drop_outliers(scored)
+    sizes = sampling.class_sizes(scored)
+    return (sizes.join(removed, "class_id", "left")
+            .select(F.col("class_id").cast("int"), F.col("n").alias("rows"),
+                    F.coalesce("removed", F.lit(0)).cast("long").alias("removed")))
+
+
+def rebalance_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows per class before and after rebalancing (stage 'before' / 'after')."""
+    from flowlens.plans.prepare import rebalance_rows
+    df, names = _isolation_input(spark, tables_dir)
+    train = (sampling.stratified_split(df).where(F.col("split") == sampling.TRAIN)
+             .select("row_id", "class_id", F.array(*names).alias("features")).checkpoint(eager=True))
+    _, after = rebalance_rows(train)
+    return (sampling.class_sizes(train).withColumn("stage", F.lit("before"))
+            .unionByName(after.withColumn("stage", F.lit("after")))
+            .select(F.col("class_id").cast("int"), "stage", F.col("n").cast("long")))
