@@ -83,10 +83,16 @@ def apply_means(df: DataFrame, means: dict[str, float | None]) -> DataFrame:
 
 @dataclass
 class CleanResult:
-    flows: DataFrame          # typed, labelled, imputed rows keyed by row_id
-    typed: DataFrame          # the same rows before imputation
-    quarantine: DataFrame     # unmappable records with their raw label text
-    means: dict               # fitted imputation means
+    flows: DataFrame              # typed, labelled, imputed rows keyed by row_id
+    typed: DataFrame | None       # the same rows before imputation
+    quarantine: DataFrame         # unmappable records with their raw label text
+    means: dict                   # fitted imputation means
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the persisted intermediate rows once the results are stored."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def clean_flows(raw: DataFrame, persist: bool = True) -> CleanResult:
@@ -101,4 +107,5 @@ def clean_flows(raw: DataFrame, persist: bool = True) -> CleanResult:
         labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     typed = type_flows(labelled)
     means = fit_means(typed, DIRTY_NUMERIC)
-    return CleanResult(apply_means(typed, means), typed, quarantine(labelled), means)
+    return CleanResult(apply_means(typed, means), typed, quarantine(labelled), means,
+                       labelled if persist else None)

@@ -20,7 +20,27 @@ from flowlens.sources.reports import write_table
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> clean_ops.CleanResult:
-    return clean_ops.clean_flows(src.read_flow_records(spark, tables_dir))
+    """Cleaned flows of a table folder, stored once and read back by every job.
+
+    The cleaned table, its quarantine and the imputation means are written
+    under ``work_dir/clean/<fingerprint of flow_records>``; later jobs read
+    only the columns they use (Parquet pruning and pushdown) instead of
+    repeating the de-duplication shuffle. New input gives a new fingerprint.
+    """
+    from flowlens.session import input_fingerprint, path_exists
+    base = f"{work_dir(spark)}/clean/{input_fingerprint(spark, src.table_path(tables_dir, 'flow_records'))}"
+    parts = {name: f"{base}/{name}" for name in ("flows", "quarantine", "means")}
+    if not all(path_exists(spark, f"{p}/_SUCCESS") for p in parts.values()):
+        result = clean_ops.clean_flows(src.read_flow_records(spark, tables_dir))
+        write_table(result.flows, parts["flows"])
+        write_table(result.quarantine, parts["quarantine"])
+        means = spark.createDataFrame([(c, result.means[c]) for c in schema.DIRTY_NUMERIC],
+                                      "column string, mean double")
+        write_table(means, parts["means"])
+        result.release()
+    means = {r["column"]: r["mean"] for r in spark.read.parquet(parts["means"]).collect()}
+    flows = spark.read.parquet(parts["flows"])
+    return clean_ops.CleanResult(flows, None, spark.read.parquet(parts["quarantine"]), means)
 
 
 # ---------------------------------------------------------------- ingest and clean
@@ -41,10 +61,8 @@ def ingest_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, labelled, imputed flows; unmappable records go to a quarantine table."""
-    result = cleaned(spark, tables_dir)
-    write_table(result.quarantine, f"{work_dir(spark)}/quarantine")
-    return result.flows
+    """Typed, labelled, imputed flows; unmappable records go to a stored quarantine table."""
+    return cleaned(spark, tables_dir).flows
 
 
 def label_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -479,22 +497,44 @@ def rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def _prepared(spark, tables_dir, preset, with_names=False):
+def _prepared_base(spark, tables_dir, preset):
+    from flowlens.session import input_fingerprint
+    key = input_fingerprint(spark, src.table_path(tables_dir, "flow_records"))
+    return f"{work_dir(spark)}/prepared/{key}/{preset}"
+
+
+def _prepared(spark, tables_dir, preset, with_names=False, reuse=False):
+    """Run one preparation preset and store its rows, removals and class counts.
+
+    With ``reuse``, a preparation already stored for the same input is read
+    back instead (model jobs use this; the preparation jobs always rerun).
+    """
     from flowlens.plans.prepare import prepare
-    result = prepare(cleaned(spark, tables_dir).flows, preset)
-    base = f"{work_dir(spark)}/prepared/{preset}"
-    write_table(result.rows, f"{base}/rows")
-    write_table(result.removed_per_class, f"{base}/outliers_removed")
-    if result.counts_before is not None:
-        write_table(result.counts_before.withColumn("stage", F.lit("before"))
-                    .unionByName(result.counts_after.withColumn("stage", F.lit("after"))),
-                    f"{base}/class_counts")
+    from flowlens.session import path_exists
+    base = _prepared_base(spark, tables_dir, preset)
+    if not (reuse and path_exists(spark, f"{base}/names/_SUCCESS")):
+        result = prepare(cleaned(spark, tables_dir).flows, preset)
+        write_table(result.rows, f"{base}/rows")
+        write_table(result.removed_per_class, f"{base}/outliers_removed")
+        if result.counts_before is not None:
+            write_table(result.counts_before.withColumn("stage", F.lit("before"))
+                        .unionByName(result.counts_after.withColumn("stage", F.lit("after"))),
+                        f"{base}/class_counts")
+        names = spark.createDataFrame([(i, n) for i, n in enumerate(result.feature_names)],
+                                      "position int, name string")
+        write_table(names, f"{base}/names")
     rows = spark.read.parquet(f"{base}/rows")
     if with_names:
-        rows = rows.withColumn("feature_names", F.array(*[F.lit(n) for n in result.feature_names]))
+        names = [r["name"] for r in spark.read.parquet(f"{base}/names").orderBy("position").collect()]
+        rows = rows.withColumn("feature_names", F.array(*[F.lit(n) for n in names]))
     return rows
 
 
+def stored_preparation(spark: SparkSession, tables_dir: str, preset: str) -> DataFrame:
+    """Prepared rows of a preset, reusing the stored preparation of the same input."""
+    return _prepared(spark, tables_dir, preset, reuse=True)
+
+
 def prepare_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tree-model input: outlier cut, exact split, rebalanced training rows, standardized."""
     return _prepared(spark, tables_dir, "balanced")
@@ -517,13 +557,13 @@ def prepare_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shards (4) and mini-batches (512 rows) of the neural preparation for epochs 0 and 1."""
-    return sampling.assign_batches(prepare_neural(spark, tables_dir))
+    return sampling.assign_batches(stored_preparation(spark, tables_dir, "neural"))
 
 
 def to_tensor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neural-preparation features as float32 arrays, flat and with a leading unit axis."""
     from flowlens.functions.arrays import to_float_array, to_sequence
-    rows = prepare_neural(spark, tables_dir)
+    rows = stored_preparation(spark, tables_dir, "neural")
     return rows.select("row_id", to_float_array("features").alias("flat"),
                        to_sequence("features").alias("sequence"))
 

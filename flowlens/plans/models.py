@@ -26,17 +26,22 @@ def record_timings(spark: SparkSession, model: str, phases: dict) -> str:
     return write_table(df, f"{work_dir(spark)}/run_log/{model}")
 
 
-def _model_path(spark, name):
-    return f"{work_dir(spark)}/models/{name}"
+def _model_path(spark, tables_dir, name):
+    """Models are stored per input, so a model is never reused for other data."""
+    from flowlens.session import input_fingerprint
+    from flowlens.sources.flows import table_path
+    key = input_fingerprint(spark, table_path(tables_dir, "flow_records"))
+    return f"{work_dir(spark)}/models/{key}/{name}"
 
 
-def train_and_predict(spark: SparkSession, prepared: DataFrame, name: str) -> DataFrame:
+def train_and_predict(spark: SparkSession, prepared: DataFrame, name: str,
+                      model_path: str | None = None) -> DataFrame:
     """Fit a tree model on the 'train' rows, save and reload it, predict the 'test' rows."""
     estimator = {"decision_tree": trees.decision_tree, "random_forest": trees.random_forest,
                  "boosted_trees": trees.boosted_trees}[name]()
     train = prepared.where(F.col("split") == TRAIN)
     model, fit_s = trees.fit(estimator, train, weighted=(name == "random_forest"))
-    path = trees.save(model, _model_path(spark, name))
+    path = trees.save(model, model_path or f"{work_dir(spark)}/models/{name}")
     reloaded = trees.load(name, path)
     start = time.time()
     test = prepared.where(F.col("split") == TEST).select("row_id", "split", "class_id", "features")
@@ -48,17 +53,20 @@ def train_and_predict(spark: SparkSession, prepared: DataFrame, name: str) -> Da
 
 def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entropy decision tree on the rebalanced tree preparation; test rows with predictions."""
-    return train_and_predict(spark, jobs.prepare_balanced(spark, tables_dir), "decision_tree")
+    return train_and_predict(spark, jobs.stored_preparation(spark, tables_dir, "balanced"), "decision_tree",
+                             _model_path(spark, tables_dir, "decision_tree"))
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100-tree class-weighted random forest on the rebalanced tree preparation."""
-    return train_and_predict(spark, jobs.prepare_balanced(spark, tables_dir), "random_forest")
+    return train_and_predict(spark, jobs.stored_preparation(spark, tables_dir, "balanced"), "random_forest",
+                             _model_path(spark, tables_dir, "random_forest"))
 
 
 def boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-vs-rest boosted trees (100 rounds, depth 6, rate 0.3) on the neural preparation."""
-    return train_and_predict(spark, jobs.prepare_neural(spark, tables_dir), "boosted_trees")
+    return train_and_predict(spark, jobs.stored_preparation(spark, tables_dir, "neural"), "boosted_trees",
+                             _model_path(spark, tables_dir, "boosted_trees"))
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,8 +74,8 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The tree is trained and stored first when no stored model exists yet.
     """
-    prepared = jobs.prepare_balanced(spark, tables_dir)
-    path = _model_path(spark, "decision_tree")
+    prepared = jobs.stored_preparation(spark, tables_dir, "balanced")
+    path = _model_path(spark, tables_dir, "decision_tree")
     try:
         model = trees.load("decision_tree", path)
     except Exception:
@@ -81,7 +89,8 @@ def run_experiment(spark: SparkSession, tables_dir: str, model: str = "decision_
 
     The predictions, the confusion matrix and the report are stored per model.
     """
-    preds = train_and_predict(spark, jobs.prepare_balanced(spark, tables_dir), model)
+    preds = train_and_predict(spark, jobs.stored_preparation(spark, tables_dir, "balanced"), model,
+                              _model_path(spark, tables_dir, model))
     preds = preds.withColumn("model", F.lit(model))
     pairs = metrics.pair_counts(preds)
     root = f"{work_dir(spark)}/reports/experiments"
@@ -94,10 +103,9 @@ def run_experiment(spark: SparkSession, tables_dir: str, model: str = "decision_
 def dense_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-parallel dense network with focal loss on the neural preparation; batch statistics."""
     from flowlens.operators import neural
-    prepared = jobs.prepare_neural(spark, tables_dir)
+    prepared = jobs.stored_preparation(spark, tables_dir, "neural")
     result = neural.train_dense_classifier(prepared, epochs=100)
-    base = f"{work_dir(spark)}/models/dense_classifier"
-    neural.save_weights(spark, result.weights, base)
+    neural.save_weights(spark, result.weights, _model_path(spark, tables_dir, "dense_classifier"))
     record_timings(spark, "dense_mlp", result.timings)
     preds = neural.predict_dense(prepared.where(F.col("split") == TEST), result.weights)
     write_table(preds, f"{work_dir(spark)}/predictions/dense_classifier")
@@ -108,25 +116,35 @@ def dense_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def autoencoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-batch dense autoencoder on the base preparation; reconstruction error per epoch."""
     from flowlens.operators import neural
-    prepared = jobs.prepare_base(spark, tables_dir)
+    prepared = jobs.stored_preparation(spark, tables_dir, "base")
     result = neural.train_autoencoder(prepared, epochs=3)
-    neural.save_weights(spark, result.weights, f"{work_dir(spark)}/models/autoencoder")
+    neural.save_weights(spark, result.weights, _model_path(spark, tables_dir, "autoencoder"))
     path = write_table(result.errors, f"{work_dir(spark)}/autoencoder_errors")
     return spark.read.parquet(path)
 
 
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latent features of every base-prepared flow from the trained autoencoder's encoder."""
+    """Latent features of every base-prepared flow from the stored autoencoder's encoder.
+
+    The autoencoder is trained (3 full-batch steps) and stored first if this
+    input has none yet.
+    """
     from flowlens.operators import neural
-    prepared = jobs.prepare_base(spark, tables_dir)
-    result = neural.train_autoencoder(prepared, epochs=3)
-    return neural.encode(prepared, result.weights)
+    from flowlens.session import path_exists
+    prepared = jobs.stored_preparation(spark, tables_dir, "base")
+    path = _model_path(spark, tables_dir, "autoencoder")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        weights = neural.load_weights(spark, path)
+    else:
+        weights = neural.train_autoencoder(prepared, epochs=3).weights
+        neural.save_weights(spark, weights, path)
+    return neural.encode(prepared, weights)
 
 
 def latent_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three epochs of: one autoencoder step, re-encode, fit boosted trees, score both splits."""
     from flowlens.operators import neural
-    prepared = jobs.prepare_neural(spark, tables_dir)
+    prepared = jobs.stored_preparation(spark, tables_dir, "neural")
     rows, timings = neural.latent_boosting(prepared, epochs=3)
     record_timings(spark, "latent_boosting", timings)
     return rows

@@ -90,8 +90,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Short hash of a path with its total size, file count and modification time."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(jpath)
+    stamp = fs.getFileStatus(jpath).getModificationTime()
+    text = f"{fs.makeQualified(jpath).toString()}|{summary.getLength()}|{summary.getFileCount()}|{stamp}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 _SHIPPED: set = set()
