@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-DEFAULT_BUCKETS = 1024
+DEFAULT_BUCKETS = 4096
 DEFAULT_FETCH = 20000
 
 
@@ -86,13 +86,12 @@ def nth_smallest(long_df: DataFrame, targets: dict, key: str = "key", value: str
         return j.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
 
     for _ in range(200):
-        fetch = [t for t, s in open_.items()
-                 if s[5] <= fetch_limit or (s[2] == s[3] and not tiebreak)]
-        for t in [t for t in fetch if open_[t][2] == open_[t][3] and not tiebreak]:
+        for t in [t for t, s in open_.items() if s[2] == s[3] and not tiebreak]:
             k, r, lo, _, _, _ = open_.pop(t)
             result[(k, r)] = lo
-        fetch = [t for t in fetch if t in open_]
-        if fetch:
+        fetch = [t for t, s in open_.items() if s[5] <= fetch_limit]
+        # Fetch only once no bracket needs another histogram pass: one job fewer per round.
+        if fetch and len(fetch) == len(open_):
             bdf, ids = brackets_df(fetch)
             sel = in_bracket(bdf).select("bid", "value", *(["tb"] if tiebreak else []))
             rows = defaultdict(list)
@@ -107,7 +106,7 @@ def nth_smallest(long_df: DataFrame, targets: dict, key: str = "key", value: str
                 result[(k, r)] = (v[0], v[1]) if tiebreak else v[0]
         if not open_:
             break
-        tids = list(open_)
+        tids = [t for t in open_ if open_[t][5] > fetch_limit]
         bdf, ids = brackets_df(tids)
         width = F.col("hi") - F.col("lo")
         bucket = F.when(width > 0, F.least(
