@@ -13,8 +13,9 @@ Every preset runs the same stages with different switches:
 7. scaling with statistics of the training rows only.
 
 A zero denominator in a ratio gives null; prepared features use 0 there.
-The rows after the outlier cut are checkpointed to the shared folder, because
-the split, the rebalancing and the scaler fit all read them.
+The scored rows and the rebalanced training rows are checkpointed to the
+shared folder, because the threshold, the split, the rebalancing and the
+scaler fit all read them.
 """
 
 from __future__ import annotations
@@ -111,9 +112,10 @@ def prepare(flows: DataFrame, preset: Preset | str = "balanced", seed: int = 42,
 
     checkpoint_dir(df.sparkSession)
     forest = outliers.fit_isolation_forest(df, names, trees=trees, seed=seed)
-    scored = df.join(outliers.score_isolation(df, forest), "row_id")
+    # Scores come from Python workers; materialize them once for the threshold passes.
+    scored = df.join(outliers.score_isolation(df, forest), "row_id").checkpoint(eager=True)
     kept, removed, threshold = outliers.drop_outliers(scored, contamination)
-    kept = kept.drop("score").checkpoint(eager=True)
+    kept = kept.drop("score")
 
     split = sampling.stratified_split(kept, test_fraction, seed)
     before = after = None
@@ -124,6 +126,7 @@ def prepare(flows: DataFrame, preset: Preset | str = "balanced", seed: int = 42,
         train_rows, after = rebalance_rows(
             train.select("row_id", "class_id",
                          F.array(*[F.col(f"`{c}`") for c in names]).alias("features")), seed)
+        train_rows = train_rows.checkpoint(eager=True)
         test_rows = test.select("row_id", "class_id",
                                 F.array(*[F.col(f"`{c}`") for c in names]).alias("features"))
         arr = (train_rows.select("row_id", "class_id", "features", F.lit(sampling.TRAIN).alias("split"))
