@@ -381,3 +381,33 @@ UNION ALL SELECT model, NULL, NULL, 'model', sum(seconds) FROM d GROUP BY 1"""
 
 QUARANTINED_FLOWS_SQL = f"""WITH {CLEAN_FLOWS_CTE}
 SELECT flow_id AS row_id, shard, attack_cat AS raw_label FROM labelled WHERE class_id IS NULL"""
+
+_RAW_TYPES = {"flow_id": "BIGINT", "shard": "INTEGER"}
+_DOUBLE_RAW = {"dur", "Sload", "Dload", "Sjit", "Djit", "Sintpkt", "Dintpkt", "tcprtt", "synack",
+               "ackdat", "ct_flw_http_mthd", "is_ftp_login"}
+_CLEAN_DOUBLE = set(DIRTY_NUMERIC) | _DOUBLE_RAW
+
+
+def _null_count(c: str, is_double: bool) -> str:
+    cond = f"{_q(c)} IS NULL" + (f" OR isnan({_q(c)})" if is_double else "")
+    return f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {cond}) AS nulls FROM"
+
+
+def _census(stage: str, table: str, columns: list[str], doubles: set) -> str:
+    parts = [f"{_null_count(c, c in doubles)} {table}" for c in columns]
+    body = " UNION ALL ".join(parts)
+    return (f"SELECT '{stage}' AS stage, \"column\", nulls FROM ({body}) "
+            f"UNION ALL SELECT '{stage}', '*', sum(nulls) FROM ({body})")
+
+
+_CLEAN_COLUMNS = ["row_id", "class_id"] + [c for c in FLOW_COLUMNS if c != "attack_cat"]
+
+NULL_CENSUS_SQL = (f"WITH {CLEAN_FLOWS_CTE} "
+                   + _census("raw", "flow_records", ["flow_id", "shard", *FLOW_COLUMNS], _DOUBLE_RAW)
+                   + " UNION ALL "
+                   + _census("clean", "clean_flows", _CLEAN_COLUMNS, _CLEAN_DOUBLE))
+
+INGEST_FLOWS_SQL = f"""WITH {CLEAN_FLOWS_CTE},
+copies AS (SELECT flow_id, count(*) AS n_copies FROM flow_records GROUP BY flow_id)
+SELECT d.flow_id AS row_id, d.shard, c.n_copies, {', '.join(f'd.{_q(x)}' for x in FLOW_COLUMNS)}
+FROM distinct_flows d JOIN copies c USING (flow_id)"""

@@ -23,7 +23,7 @@ KEYS = {
     "compare_models": ["model"], "softmax_scores": ["model", "flow_id"],
     "argmax_prediction": ["model", "flow_id"], "decode_label": ["model", "flow_id"],
     "training_curves": ["model", "epoch", "split"], "run_timings": ["model", "phase", "epoch", "level"],
-    "quarantined_flows": ["row_id"],
+    "quarantined_flows": ["row_id"], "null_census": ["stage", "column"], "ingest_flows": ["row_id"],
 }
 
 
