@@ -156,14 +156,27 @@ def shuffle_rows(df: DataFrame, seed: int = 42, key: str = "row_id") -> DataFram
     return positions(keyed, ["_h", key]).select(key, "position")
 
 
-def assign_batches(prepared: DataFrame, epochs=(0, 1), batch_size: int = 512, shards: int = 4,
-                   seed: int = 42) -> DataFrame:
+MIN_SHARDS = 4
+ROWS_PER_SHARD = 2_000_000
+
+
+def default_shards(rows: int, rows_per_shard: int = ROWS_PER_SHARD, minimum: int = MIN_SHARDS) -> int:
+    """Shard count for data-parallel training: 4, or more once shards would exceed
+    ``rows_per_shard`` rows. It depends on the data size only, never on the cluster."""
+    return max(minimum, -(-rows // rows_per_shard))
+
+
+def assign_batches(prepared: DataFrame, epochs=(0, 1), batch_size: int = 512,
+                   shards: int | None = None, seed: int = 42) -> DataFrame:
     """Shard and mini-batch of every row for each epoch of distributed training.
 
     The shard is a seeded hash of row_id (fixed across epochs and cluster
     sizes). Within (epoch, split, shard), training rows are ordered by a key
     salted with the epoch and test rows by a fixed key; batch = position // size.
+    ``shards=None`` picks ``default_shards`` of the row count.
     """
+    if shards is None:
+        shards = default_shards(prepared.count())
     ep = F.explode(F.array(*[F.lit(int(e)) for e in epochs])).alias("epoch")
     rows = prepared.select("row_id", "split", ep)
     shard = F.pmod(seeded_hash(seed, "shard", "row_id"), F.lit(shards)).cast("int")

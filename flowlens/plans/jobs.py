@@ -556,7 +556,8 @@ def prepare_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shards (4) and mini-batches (512 rows) of the neural preparation for epochs 0 and 1."""
+    """Shards (4 up to 8 million rows) and mini-batches of 512 rows of the neural preparation,
+    for epochs 0 and 1."""
     return sampling.assign_batches(stored_preparation(spark, tables_dir, "neural"))
 
 
