@@ -109,3 +109,18 @@ def clean_flows(raw: DataFrame, persist: bool = True) -> CleanResult:
     means = fit_means(typed, DIRTY_NUMERIC)
     return CleanResult(apply_means(typed, means), typed, quarantine(labelled), means,
                        labelled if persist else None)
+
+
+def drop_columns(df: DataFrame, cols: list[str], strict: bool = True) -> DataFrame:
+    """Remove columns; with ``strict`` a name the table lacks is an error, else it is ignored."""
+    missing = [c for c in cols if c not in df.columns]
+    if strict and missing:
+        raise ValueError(f"columns not in the table: {missing}")
+    return df.drop(*[c for c in cols if c in df.columns])
+
+
+def select_numeric(df: DataFrame, exclude=()) -> DataFrame:
+    """Keep the numeric columns (in order), minus ``exclude``."""
+    from pyspark.sql.types import NumericType
+    return df.select(*[F.col(f"`{f.name}`") for f in df.schema.fields
+                       if isinstance(f.dataType, NumericType) and f.name not in exclude])
