@@ -148,3 +148,43 @@ def latent_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, timings = neural.latent_boosting(prepared, epochs=3)
     record_timings(spark, "latent_boosting", timings)
     return rows
+
+
+def network_loader(weights: dict):
+    """A loader for stored dense-network weights, usable wherever a network file is."""
+    params = {k: v.astype("float32") for k, v in weights["params"].items()}
+
+    def make():
+        from flowlens.operators.neural import forward
+
+        def predict(x):
+            logits, _ = forward(params, x.reshape(x.shape[0], -1))
+            return logits
+
+        return predict
+
+    return make
+
+
+def score_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the neural preparation with a stored network through batch inference.
+
+    The network is the stored dense classifier of this input (trained and
+    stored first if missing); the same path takes any ONNX file through
+    ``flowlens.operators.scoring.onnx_loader``. Class indices of the network
+    are mapped back to class ids.
+    """
+    from flowlens.operators import neural
+    from flowlens.operators.scoring import score_network as score
+    from flowlens.session import path_exists
+    prepared = jobs.stored_preparation(spark, tables_dir, "neural")
+    path = _model_path(spark, tables_dir, "dense_classifier")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        neural.save_weights(spark, neural.train_dense_classifier(prepared, epochs=100).weights, path)
+    weights = neural.load_weights(spark, path)
+    width = len(prepared.select("features").first()["features"])
+    scored = score(prepared, network_loader(weights), width=width)
+    ids = [c for c, _ in sorted(weights["label_map"].items(), key=lambda kv: kv[1])]
+    to_id = F.element_at(F.array(*[F.lit(c) for c in ids]), F.col("prediction") + 1)
+    return scored.select("row_id", "split", "class_id", to_id.cast("int").alias("prediction"),
+                         "probability")
