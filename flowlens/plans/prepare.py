@@ -4,8 +4,8 @@ Every preset runs the same stages with different switches:
 
 1. optional ln(1+x) of the dirty numeric columns (rows whose value is <= -1 are
    dropped, since a model must not see nulls), optional Box-Cox;
-2. optional derived features (duration and five direction ratios, computed
-   after the log, as the original experiment does);
+2. optional derived features (duration and five direction ratios), computed
+   after the log so that log-scaled presets get ratios of logged values;
 3. drop addresses / ports / categories (or one-hot encode the categories);
 4. isolation-forest outlier cut (about 1% of rows, fitted on all rows);
 5. exact stratified 80/20 split;
