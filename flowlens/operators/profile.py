@@ -21,9 +21,6 @@ from flowlens.schema import LABEL_TEXT
 
 SQRT_2PI = math.sqrt(2 * math.pi)
 DENSITY_POINTS = 200
-# exp(-t) is exactly 0.0 in double precision for t > 745.2; a value further
-# than 39 bandwidths from a point (39^2 / 2 = 760.5) adds exactly nothing.
-KERNEL_REACH = 39.0
 
 
 def _isnan_or_null(df: DataFrame, c: str):
@@ -246,37 +243,72 @@ def histogram(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return histogram_table(long, _layouts(stats, quartile_stats(long, stats)))
 
 
-def density_table(long: DataFrame, layouts: dict, points: int = DENSITY_POINTS) -> DataFrame:
+# Distinct values per kernel block: a block is points x DENSITY_BLOCK doubles (3.2 MB).
+DENSITY_BLOCK = 2048
+
+
+def _kernel_sums(grid: dict, points: int):
+    """mapInPandas body: Gaussian kernel sums of one partition at every grid point.
+
+    Each Arrow batch is reduced to its distinct values and their counts per
+    column, and a block of distinct values is evaluated against all points at
+    once with NumPy. The partition emits one row per (column, point), so the
+    shuffle that follows carries points, not values.
+    """
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        xs = {c: lo + np.arange(points) * step for c, (lo, step, _) in grid.items()}
+        acc = {c: np.zeros(points) for c in grid}
+        for pdf in batches:
+            for c, (_, _, h) in grid.items():
+                v = pdf[c].to_numpy(dtype="float64", na_value=np.nan)
+                v = v[~np.isnan(v)]
+                if v.size == 0:
+                    continue
+                u, w = np.unique(v, return_counts=True)
+                two_h2 = 2.0 * h * h
+                for s in range(0, u.size, DENSITY_BLOCK):
+                    d = xs[c][:, None] - u[None, s:s + DENSITY_BLOCK]
+                    acc[c] += np.exp(-(d * d) / two_h2) @ w[s:s + DENSITY_BLOCK].astype("float64")
+        cols = list(grid)
+        yield pd.DataFrame({"column": np.repeat(np.array(cols, dtype=object), points),
+                            "point": np.tile(np.arange(points, dtype="int32"), len(cols)),
+                            "k": np.concatenate([acc[c] for c in cols]) if cols else np.zeros(0)})
+    return run
+
+
+def density_table(df: DataFrame, layouts: dict, sd: dict, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density at ``points`` grid points, scaled to counts per bin.
 
-    Each value only visits the grid points within KERNEL_REACH bandwidths,
-    beyond which its contribution is exactly zero; sums are partial-aggregated.
+    The kernel sums are map-side: every partition adds up its own distinct
+    values (weighted by their counts) at each grid point, and only
+    partitions x columns x points partial sums are shuffled and added.
     """
-    spark = long.sparkSession
-    sd = {r["column"]: r["sd"] for r in
-          long.groupBy("column").agg(F.stddev_samp("value").alias("sd")).collect()}
-    rows = []
+    from flowlens.session import ship_package
+    spark = df.sparkSession
+    rows, grid = [], {}
     for c, (n, lo, hi, _, bw) in layouts.items():
         s = sd.get(c)
         if n < 2 or hi == lo or not s or s <= 0:
             continue
         h = s * n ** (-0.2)
-        rows.append((c, lo, (hi - lo) / (points - 1), h, bw / (h * SQRT_2PI)))
-    grid = _stats_frame(spark, rows, [("column", StringType()), ("lo", DoubleType()),
-                                      ("step", DoubleType()), ("h", DoubleType()),
-                                      ("scale", DoubleType())])
-    v, lo, step, h = F.col("value"), F.col("lo"), F.col("step"), F.col("h")
-    first = F.greatest(F.ceil((v - KERNEL_REACH * h - lo) / step), F.lit(0)).cast("int")
-    last = F.least(F.floor((v + KERNEL_REACH * h - lo) / step), F.lit(points - 1)).cast("int")
-    near = (long.join(F.broadcast(grid), "column")
-            .where(first <= last)
-            .select("column", "lo", "step", "h", "value",
-                    F.explode(F.sequence(first, last)).alias("point")))
-    x = F.col("lo") + F.col("point") * F.col("step")
-    sums = (near.groupBy("column", "point")
-            .agg(F.sum(F.exp(-F.pow(x - F.col("value"), 2) / (2 * F.pow(F.col("h"), 2)))).alias("k")))
-    all_points = grid.select("column", "lo", "step", "scale",
-                             F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+        step = (hi - lo) / (points - 1)
+        grid[c] = (lo, step, h)
+        rows.append((c, lo, step, h, bw / (h * SQRT_2PI)))
+    frame = _stats_frame(spark, rows, [("column", StringType()), ("lo", DoubleType()),
+                                       ("step", DoubleType()), ("h", DoubleType()),
+                                       ("scale", DoubleType())])
+    if not grid:
+        return frame.select("column", F.lit(0).alias("point"), F.lit(0.0).alias("x"),
+                            F.lit(0.0).alias("density")).where(F.lit(False))
+    ship_package(spark)
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in grid])
+    sums = (values.mapInPandas(_kernel_sums(grid, points), "column string, point int, k double")
+            .groupBy("column", "point").agg(F.sum("k").alias("k")))
+    all_points = frame.select("column", "lo", "step", "scale",
+                              F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     return (all_points.join(sums, ["column", "point"], "left")
             .select("column", F.col("point").cast("int"),
                     (F.col("lo") + F.col("point") * F.col("step")).alias("x"),
@@ -286,8 +318,12 @@ def density_table(long: DataFrame, layouts: dict, points: int = DENSITY_POINTS)
 def density_curve(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     cols = cols or numeric_columns(df)
     long = long_values(df, cols)
-    stats = key_stats(long, "column", "value")
-    return density_table(long, _layouts(stats, quartile_stats(long, stats)))
+    rows = (long.groupBy("column")
+            .agg(F.count("value").alias("n"), F.min("value").alias("lo"),
+                 F.max("value").alias("hi"), F.stddev_samp("value").alias("sd")).collect())
+    stats = {r["column"]: (r["n"], r["lo"], r["hi"]) for r in rows}
+    sd = {r["column"]: r["sd"] for r in rows}
+    return density_table(df, _layouts(stats, quartile_stats(long, stats)), sd)
 
 
 def profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
