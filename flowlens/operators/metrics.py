@@ -4,8 +4,8 @@ A predictions table has ``model, class_id, prediction`` and optionally
 ``probability`` and ``logits`` arrays indexed by class id. Hard-label metrics
 all follow from one partial-aggregated count per (model, true, predicted) --
 at most models x K^2 rows -- so the only pass over the rows is that count.
-Score-based ROC works on distinct scores, with running sums split by score
-range so that no (model, class) is ranked in one task.
+Score-based ROC works on distinct scores, with running sums over a
+range-partitioned order so that no (model, class) is ranked in one task.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.arrays import argmax, log_softmax_at, softmax
 from flowlens.functions.labels import decode_label
+from flowlens.session import checkpoint_dir
 
-SCORE_BUCKETS = 1024
 CLIP_EPS = 1e-7
 
 
@@ -157,23 +157,28 @@ def _score_counts(preds: DataFrame) -> DataFrame:
 def _cumulative_below(g: DataFrame) -> DataFrame:
     """Add pos_below / neg_below: counts with a strictly smaller score in the same (model, cls).
 
-    Running sums are split by score range: bucket totals get a small window
-    per (model, cls) and rows a window per (model, cls, bucket).
+    The distinct scores are range-partitioned on (model, cls, score), which
+    spreads even a crowded score range evenly over tasks, and checkpointed so
+    that every read sees the same partitions. Running sums are taken within
+    each partition; a small offsets table (at most partitions + models x
+    classes rows) carries the totals of the partitions before.
     """
-    b = F.least(F.greatest(F.floor(F.col("score") * SCORE_BUCKETS), F.lit(0)),
-                F.lit(SCORE_BUCKETS - 1)).cast("int")
-    g = g.withColumn("_b", b)
+    checkpoint_dir(g.sparkSession)
+    ordered = (g.repartitionByRange("model", "cls", "score")
+               .withColumn("_pid", F.spark_partition_id())
+               .checkpoint(eager=True))
     before = Window.unboundedPreceding, -1
-    bt = (g.groupBy("model", "cls", "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-          .withColumn("_op", F.coalesce(F.sum("_bp").over(
-              Window.partitionBy("model", "cls").orderBy("_b").rowsBetween(*before)), F.lit(0)))
-          .withColumn("_on", F.coalesce(F.sum("_bn").over(
-              Window.partitionBy("model", "cls").orderBy("_b").rowsBetween(*before)), F.lit(0))))
-    w = Window.partitionBy("model", "cls", "_b").orderBy("score").rowsBetween(*before)
-    return (g.join(bt.select("model", "cls", "_b", "_op", "_on"), ["model", "cls", "_b"])
+    parts = (ordered.groupBy("_pid", "model", "cls")
+             .agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn")))
+    w_parts = Window.partitionBy("model", "cls").orderBy("_pid").rowsBetween(*before)
+    offsets = parts.select("_pid", "model", "cls",
+                           F.coalesce(F.sum("_bp").over(w_parts), F.lit(0)).alias("_op"),
+                           F.coalesce(F.sum("_bn").over(w_parts), F.lit(0)).alias("_on"))
+    w = Window.partitionBy("_pid", "model", "cls").orderBy("score").rowsBetween(*before)
+    return (ordered.join(F.broadcast(offsets), ["_pid", "model", "cls"])
             .withColumn("pos_below", F.col("_op") + F.coalesce(F.sum("pos").over(w), F.lit(0)))
             .withColumn("neg_below", F.col("_on") + F.coalesce(F.sum("neg").over(w), F.lit(0)))
-            .drop("_b", "_op", "_on"))
+            .drop("_pid", "_op", "_on"))
 
 
 def roc_from_scores(preds: DataFrame) -> DataFrame:
