@@ -144,17 +144,17 @@ def box_table(long: DataFrame, quartiles: dict, all_columns: list[str]) -> DataF
                                         ("q1", DoubleType()), ("median", DoubleType()),
                                         ("q3", DoubleType()), ("lo_fence", DoubleType()),
                                         ("hi_fence", DoubleType())])
-    v = F.col("value")
+    v, lo_f, hi_f = F.col("value"), F.col("lo_fence"), F.col("hi_fence")
+    # The low whisker is the smallest value at or above the low fence, so a
+    # value lies below the whisker exactly when it lies below the fence (and
+    # likewise above): whiskers and outliers come from the same pass.
+    outside = ((~F.isnan(lo_f) & (v < lo_f)) | (~F.isnan(hi_f) & (v > hi_f)))
     whiskers = (long.join(F.broadcast(fences.select("column", "lo_fence", "hi_fence")), "column")
                 .groupBy("column")
-                .agg(F.min(F.when(v >= F.col("lo_fence"), v)).alias("whisker_low"),
-                     F.max(F.when(v <= F.col("hi_fence"), v)).alias("whisker_high")))
-    with_w = fences.join(whiskers, "column", "left")
-    outside = (long.join(F.broadcast(with_w.select("column", "whisker_low", "whisker_high")), "column")
-               .groupBy("column")
-               .agg(F.count_if((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
-                    .cast("long").alias("n_outliers")))
-    out = with_w.join(outside, "column", "left")
+                .agg(F.min(F.when(v >= lo_f, v)).alias("whisker_low"),
+                     F.max(F.when(v <= hi_f, v)).alias("whisker_high"),
+                     F.count_if(outside).cast("long").alias("n_outliers")))
+    out = fences.join(whiskers, "column", "left")
     return out.select("column", "n", "q1", "median", "q3", "whisker_low", "whisker_high",
                       F.when(F.col("n") > 0, F.coalesce("n_outliers", F.lit(0)))
                       .cast("long").alias("n_outliers"))
