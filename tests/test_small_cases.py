@@ -113,3 +113,13 @@ def test_roc_curve_ends_at_one(predictions):
         fprs = [r.fpr for r in rows]
         assert tprs == sorted(tprs) and fprs == sorted(fprs)
         assert (tprs[-1], fprs[-1]) == (1.0, 1.0)
+
+
+def test_box_stats_with_infinite_values(spark):
+    # 1, 2, 3, 4, 100, inf: q1 2.25, q3 76, fences -108.375 and 186.625.
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (100.0,), (float("inf"),)], "x double")
+    box = profile.box_stats(df, ["x"]).first()
+    assert (box.q1, box.q3, box.whisker_low, box.whisker_high, box.n_outliers) == (2.25, 76.0, 1.0, 100.0, 1)
+    # Quartiles of 1, inf, inf, inf give a NaN upper fence: no value counts as beyond it.
+    df = spark.createDataFrame([(1.0,)] + [(float("inf"),)] * 3, "x double")
+    assert profile.box_stats(df, ["x"]).first().n_outliers == 0
