@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from flowlens.llm.common import row_key, table
 from flowlens.llm.decontamination import find_windows
 from flowlens.llm.encoding import default_tokenizer
+from flowlens.llm.license_scan import scan_licenses
+from flowlens.llm.license_templates import NOTICES, PHRASES
 from flowlens.llm.mixing import mix_sources, ordered_ranks
 from flowlens.llm.quality_classifier import score_quality, train_quality_model
+from flowlens.llm.quality_rules import judge_quality, text_counts
 from flowlens.llm.simhash import near_duplicate_groups
 from flowlens.llm.token_counts import document_lengths, length_histogram
 from flowlens.llm.token_shards import find_documents, read_digests, write_shards
+from flowlens.llm.url_filter import filter_urls
 from flowlens.session import scratch_path
 
 END_ID = 2
@@ -74,3 +78,31 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each crawled page may stay, by its url."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the fixed limits and the weighted vote of the quality rules."""
+    judged = judge_quality(text_counts(table(spark, tables_dir, "documents")))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    found = scan_licenses(table(spark, tables_dir, "documents"), PHRASES, NOTICES)
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min("places").cast("long").alias("first_word"),
+                        F.array_max("places").cast("long").alias("last_word"),
+                        F.array_join("phrase_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
