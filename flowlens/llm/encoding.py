@@ -39,7 +39,7 @@ class TextEncoder:
     Ids take 2 bytes if the vocabulary allows it, else 4.
     """
 
-    def __init__(self, definition: str, max_words: int = 1_200_000):
+    def __init__(self, definition: str, max_words: int = 900_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
