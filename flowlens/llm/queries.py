@@ -10,6 +10,7 @@ from flowlens.llm.decontamination import find_windows
 from flowlens.llm.encoding import default_tokenizer
 from flowlens.llm.license_scan import scan_licenses
 from flowlens.llm.license_templates import NOTICES, PHRASES
+from flowlens.llm.line_dedup import repeated_lines
 from flowlens.llm.mixing import mix_sources, ordered_ranks
 from flowlens.llm.quality_classifier import score_quality, train_quality_model
 from flowlens.llm.quality_rules import judge_quality, text_counts
@@ -106,3 +107,9 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.array_max("places").cast("long").alias("last_word"),
                         F.array_join("phrase_labels", ",").alias("base_labels"),
                         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def repeated_line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document that nearly repeat an earlier line of the corpus."""
+    found = repeated_lines(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
