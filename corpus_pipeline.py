@@ -13,7 +13,7 @@ from flowlens.llm.common import row_key, store, table
 from flowlens.llm.decontamination import find_windows
 from flowlens.llm.encoding import default_tokenizer
 from flowlens.llm.mixing import mix_sources
-from flowlens.llm.quality_classifier import score_quality, train_quality_model
+from flowlens.llm.quality_classifier import quality_score, train_quality_model
 from flowlens.llm.queries import END_ID, WORD, by_turns, held_out
 from flowlens.llm.simhash import near_duplicate_groups
 from flowlens.llm.token_shards import find_documents, read_digests, write_shards
@@ -23,8 +23,7 @@ from flowlens.session import scratch_path
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = train_quality_model(docs, table(spark, tables_dir, "labels").where(~held_out()))
-    scored = score_quality(docs.select("text", F.struct(*docs.columns).alias("_row")), model, keep=("_row",))
-    return scored.where("score >= 0.5").select("_row.*")
+    return docs.where(quality_score(F.col("text"), model) >= 0.5)
 
 
 def keep_first_of_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

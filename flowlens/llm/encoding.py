@@ -32,14 +32,39 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class _NoSafeCut(Exception):
+    """A piece has white space at its edge."""
+
+
+class _Words(dict):
+    """Ids of pieces that follow a space, encoded when first asked for.
+
+    At most ``limit`` are kept.  The first to come are the frequent ones, so a
+    full cache stays until as many others have been missing.
+    """
+
+    def __init__(self, encode, limit: int):
+        super().__init__()
+        self.encode, self.limit, self.missed = encode, limit, 0
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        self.missed += 1
+        if self.missed > 2 * self.limit:
+            self.clear()
+            self.missed = 0
+        if self.missed <= self.limit and len(word) <= _LONGEST_CACHED:
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
-    """Encodes texts to packed little-endian ids.
+    """Encodes texts to packed little-endian ids, 2 bytes each if the vocabulary allows it, else 4.
 
-    ``max_words`` bounds the memory of the cache, which starts again when full.
-    Ids take 2 bytes if the vocabulary allows it, else 4.
+    ``max_words`` bounds the memory of the word cache.
     """
 
-    def __init__(self, definition: str, max_words: int = 900_000):
+    def __init__(self, definition: str, max_words: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
@@ -48,9 +73,9 @@ class TextEncoder:
         self.letters = _byte_letters()
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.width = array(self.code).itemsize
-        self.max_words = max_words
-        self.words: dict[str, bytes | None] = {}
-        self.signs = {"": b"", "\n": self._direct("\n")}
+        self.words = _Words(self._word, max_words)
+        self.signs = _Words(self._direct, 10_000)
+        self.signs[""] = b""
 
     @classmethod
     def shared(cls, definition: str) -> "TextEncoder":
@@ -63,45 +88,32 @@ class TextEncoder:
     def _direct(self, piece: str) -> bytes:
         return array(self.code, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, piece: str) -> bytes | None:
-        """Ids of a piece after a space or line break; None if its edges give no safe cut."""
+    def _word(self, piece: str) -> bytes:
+        """Ids of a piece after a space, or after a line break that it then begins with."""
         if plain := _PLAIN.fullmatch(piece):
             line, letters, signs = plain.groups()
-            if signs not in self.signs:
-                self.signs[signs] = self._direct(signs)
             if not letters.isascii():
                 letters = letters.encode().decode("latin-1").translate(self.letters)
             written = letters if line else self.letters[32] + letters
             ids = array(self.code, [token.id for token in self.model.tokenize(written)]).tobytes()
-            return self.signs[line] + ids + self.signs[signs]
+            return self.signs[line] + ids + self.signs[signs] if line or signs else ids
         body = piece[1:] if piece[:1] == "\n" else piece
         if not body or body.strip() != body:
-            return None
+            raise _NoSafeCut
         return self._direct(piece if body is not piece else " " + piece)
 
+    def encode(self, text: str | None) -> bytes:
+        """Packed ids of a whole text; null and empty texts have none."""
+        if not text:
+            return b""
+        first, *rest = text.replace("\n", " \n").split(" ")
+        try:
+            if not first or first.strip() != first:
+                raise _NoSafeCut
+            return self._direct(first) + b"".join(map(self.words.__getitem__, rest))
+        except _NoSafeCut:
+            # Cut only where both neighbours of a space are visible characters.
+            return b"".join(map(self._direct, _CUT.split(text)))
+
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """Packed ids of each whole text; null and empty texts have none."""
-        out = []
-        for text in texts:
-            if not text:
-                out.append(b"")
-                continue
-            if len(self.words) > self.max_words:
-                self.words.clear()
-                self.signs = {k: self.signs[k] for k in ("", "\n")}
-            known = self.words
-            first, *rest = text.replace("\n", " \n").split(" ")
-            passing = []
-            for word in set(rest).difference(known):
-                known[word] = self._word(word)
-                if len(word) > _LONGEST_CACHED:
-                    passing.append(word)
-            parts = list(map(known.__getitem__, rest))
-            for word in passing:
-                del known[word]
-            if None in parts or not first or first.strip() != first:
-                # Cut only where both neighbours of a space are visible characters.
-                out.append(b"".join(map(self._direct, _CUT.split(text))))
-            else:
-                out.append(self._direct(first) + b"".join(parts))
-        return out
+        return list(map(self.encode, texts))

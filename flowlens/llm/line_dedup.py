@@ -79,9 +79,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
     prefix = F.slice("tokens", F.lit(1), n - F.ceil(similarity * n - 1e-9).cast("int") + 1)
     lines = store(line_sets(docs, ranks, shingle, id_col, text_col).select(
         "row", "id", "line", F.xxhash64("tokens").alias("key"), n.alias("n"), prefix.alias("prefix")), "lines")
-    sets = lines.groupBy("key").agg(F.min(F.struct("id", "row", "line")).alias("at"), F.first("n").alias("n"),
-                                    F.first("prefix").alias("prefix"))
-    index = store(sets.select("key", "at", "n", F.posexplode("prefix").alias("place", "token")), "prefixes")
+    sets = store(lines.groupBy("key").agg(F.min(F.struct("id", "row", "line")).alias("at"), F.first("n").alias("n"),
+                                          F.first("prefix").alias("prefix")), "prefixes")
+    index = sets.select("key", "at", "n", F.posexplode("prefix").alias("place", "token"))
 
     by_token = Window.partitionBy("token").orderBy("at")
     leader = F.first(F.struct("key", "at", "n", "place")).over(by_token)
@@ -98,8 +98,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
     matched = matched.union(_verified(rest.select("key", "at", "key2", "at2"), docs, ranks, similarity, shingle,
                                       id_col, text_col))
 
-    first = index.where("place = 0").select("key", "at")
-    again = lines.join(first, "key").where(F.struct("id", "row", "line") != F.col("at")).select("row", "line")
+    again = lines.join(sets.select("key", "at"), "key").where(F.struct("id", "row", "line") != F.col("at")).select("row", "line")
     similar = lines.join(matched, "key", "left_semi").select("row", "line")
     removed = again.union(similar).groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("removed"))
     counts = lines.groupBy("row").agg(F.countDistinct("line").alias("n_lines"))

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.additive_model import AdditiveModel
@@ -36,23 +34,24 @@ def text_features(text: str | None) -> list[float]:
             1 - len(data.decode("ascii", "ignore")) / len(data), words.count(words[n // 2]) / n]
 
 
-def with_features(docs: DataFrame, keep: tuple[str, ...], text_col: str = "text",
-                  model: AdditiveModel | None = None) -> DataFrame:
-    """The ``keep`` columns with ``features``, or with ``score`` if a model is given."""
-    python_ready(docs.sparkSession)
-    column, kind = ("features", "array<double>") if model is None else ("score", "double")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
+def features(text: Column) -> Column:
+    """``FEATURES`` of a text as an array; only the text travels to Python."""
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array([text_features(t.as_py()) for t in texts], pa.list_(pa.float64()))
+
+    return F.arrow_udf(measure, "array<double>")(text)
+
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [text_features(t.as_py()) for t in batch.column(0)]
-            if model is None:
-                values = pa.array(rows, pa.list_(pa.float64()))
-            else:
-                values = pa.array(model.score(np.array(rows).reshape(-1, len(FEATURES))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], values], [*keep, column])
+def quality_score(text: Column, model: AdditiveModel) -> Column:
+    """Score of a text from 0 to 1, higher is better.
+
+    Null, empty and blank texts are scored by the statistics of no words.
+    """
+    def score(texts: pa.Array) -> pa.Array:
+        rows = [text_features(t.as_py()) for t in texts]
+        return pa.array(model.score(np.array(rows).reshape(-1, len(FEATURES))))
 
-    return docs.select(F.col(text_col).alias("_text"), *keep).mapInArrow(measure, f"{schema}, {column} {kind}")
+    return F.arrow_udf(score, "double")(text)
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_col: str = "doc_id",
@@ -64,17 +63,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
     """
     chosen = (labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("_label"))
               .orderBy(F.xxhash64(id_col), id_col, "_label").limit(max_rows))
+    python_ready(docs.sparkSession)
     known = docs.join(F.broadcast(chosen), id_col)  # no more than max_rows pairs of numbers
-    rows = (with_features(known, ("_label",), text_col).orderBy("_label", "features").limit(4 * max_rows).toArrow())
+    rows = (known.select("_label", features(F.col(text_col)).alias("features"))
+            .orderBy("_label", "features").limit(4 * max_rows).toArrow())
     y = np.array(rows["_label"].to_pylist(), float)
     x = np.array(rows["features"].to_pylist(), float).reshape(len(y), len(FEATURES))
     return AdditiveModel.fit(x, y)
-
-
-def score_quality(docs: DataFrame, model: AdditiveModel, keep: tuple[str, ...] = ("doc_id",),
-                  text_col: str = "text") -> DataFrame:
-    """The ``keep`` columns and ``score`` (0 to 1, higher is better) of every document.
-
-    Null, empty and blank texts are scored by the statistics of no words.
-    """
-    return with_features(docs, keep, text_col, model)

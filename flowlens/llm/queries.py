@@ -12,7 +12,7 @@ from flowlens.llm.license_scan import scan_licenses
 from flowlens.llm.license_templates import NOTICES, PHRASES
 from flowlens.llm.line_dedup import repeated_lines
 from flowlens.llm.mixing import mix_sources, ordered_ranks
-from flowlens.llm.quality_classifier import score_quality, train_quality_model
+from flowlens.llm.quality_classifier import quality_score, train_quality_model
 from flowlens.llm.quality_rules import judge_quality, text_counts
 from flowlens.llm.simhash import near_duplicate_groups
 from flowlens.llm.token_counts import document_lengths, length_histogram
@@ -69,8 +69,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document by a model that learnt from two thirds of the labels."""
     docs = table(spark, tables_dir, "documents")
     model = train_quality_model(docs, table(spark, tables_dir, "labels").where(~held_out()))
-    return score_quality(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from flowlens.llm.license_templates import NOTICES, PHRASES
 from flowlens.llm.line_dedup import repeated_lines, without_lines
 from flowlens.llm.mixing import mix_sources, ordered_ranks
 from flowlens.llm.perfect_hash import PerfectHash
-from flowlens.llm.quality_classifier import score_quality, train_quality_model
+from flowlens.llm.quality_classifier import quality_score, train_quality_model
 from flowlens.llm.simhash import fingerprint_links, near_duplicate_groups, spanning_links
 from flowlens.llm.token_counts import document_lengths, length_histogram, truncated_total
 from flowlens.llm.token_shards import find_documents, read_digests, write_shards
@@ -163,11 +163,11 @@ def test_quality_scores_part_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     model = train_quality_model(docs, labels.where("doc_id % 3 <> 1"))
-    scored = score_quality(docs, model).join(labels.where("doc_id % 3 = 1"), "doc_id")
+    scored = docs.withColumn("score", quality_score(F.col("text"), model)).join(labels.where("doc_id % 3 = 1"), "doc_id")
     right = scored.agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("quality")).cast("int"))).first()[0]
     assert right > 0.95
     odd = spark.createDataFrame([(1, None), (1, ""), (None, "a " * 50_000)], "doc_id long, text string")
-    assert all(0 <= r.score <= 1 for r in score_quality(odd, model).collect())
+    assert all(0 <= r[0] <= 1 for r in odd.select(quality_score(F.col("text"), model)).collect())
 
 
 def test_rule_counts_and_votes(docs):
