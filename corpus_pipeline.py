@@ -31,14 +31,14 @@ def keep_first_of_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     keyed = docs.withColumn("_key", row_key(docs, "doc_id", "text"))
     groups = near_duplicate_groups(keyed.select(F.struct("doc_id", "_key").alias("_id"), "text"), id_col="_id")
     first = groups.where("_id = component_id or (_id.doc_id is null and _id._key = component_id._key)").select("_id._key")
-    return keyed.join(first.distinct(), "_key").dropDuplicates(["_key"]).select(docs.columns)
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
     found = find_windows(docs, table(spark, tables_dir, "benchmark")).where("n_hit > 0")
     return (docs.withColumn("_key", row_key(docs, "doc_id", "text"))
-            .join(found.select(F.col("row").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns))
+            .join(found.select(F.col("row").alias("_key")), "_key", "left_anti").select(docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

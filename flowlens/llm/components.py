@@ -21,19 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     current = store(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .distinct(), "links")
-    size = None
     while True:
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
         outward = (both.join(least, "a").where("b > a")
-                   .select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct())
+                   .select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b"))
         least = outward.groupBy("a").agg(F.min("b").alias("m"))
         inward = outward.join(least, "a")
         current = store(inward.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                         .union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == size:
+        # Stars have one edge for each outer node, and no outer node is a centre.
+        ends = current.select("a", F.lit(1).alias("out")).union(current.select("b", F.lit(0)).distinct())
+        if not ends.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").limit(1).count():
             break
-        size = state
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         current.select("b", "b").distinct())

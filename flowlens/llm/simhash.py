@@ -54,23 +54,23 @@ def fingerprints(docs: DataFrame, shingle: int = 3, text_col: str = "text", keep
 
 
 def spanning_links(marks: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that join all members that are connected by steps of ``max_bits`` or fewer bits."""
+    """Links from the smallest to each other member that steps of ``max_bits`` or fewer bits lead to."""
     left, links = np.unique(marks), []
     while len(left):
-        reached, left = [left[0]], left[1:]
+        first, reached, left = int(left[0]), [left[0]], left[1:]
         while reached and len(left):
             here = reached.pop()
             near = np.bitwise_count((left ^ here).view(np.uint64)) <= max_bits
             if near.any():
                 found = left[near]
-                links += [(int(here), int(x)) for x in found]
+                links += [(first, int(x)) for x in found]
                 reached.extend(found)
                 left = left[~near]
     return links
 
 
 def fingerprint_links(marks: DataFrame, max_bits: int = 3, blocks: int = 6, chunk: int = 2000) -> DataFrame:
-    """Links ``a``, ``b`` that connect every two fingerprints within ``max_bits`` bits of each other.
+    """Links ``a``, ``b`` that join every two fingerprints within ``max_bits`` bits of each other, if by others.
 
     ``marks`` holds distinct fingerprints.  Two fingerprints that differ in
     ``max_bits`` bits agree on all but as many of the ``blocks`` blocks, so they
@@ -101,7 +101,7 @@ def fingerprint_links(marks: DataFrame, max_bits: int = 3, blocks: int = 6, chun
             a, b = zip(*set(found), strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return dealt.select("members").mapInArrow(link, "a long, b long").distinct()
+    return dealt.select("members").mapInArrow(link, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
