@@ -190,7 +190,7 @@ def roc_from_scores(preds: DataFrame) -> DataFrame:
                                           F.sum(contrib).alias("_s"))
             .select("model", F.col("cls").cast("int").alias("class_id"),
                     F.col("positives").cast("long"), F.col("negatives").cast("long"),
-                    (F.col("_s") / (F.col("positives") * F.col("negatives"))).alias("auc")))
+                    (F.col("_s") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc")))
 
 
 def roc_curve_points(preds: DataFrame) -> DataFrame:

@@ -41,8 +41,9 @@ def split_quotas(sizes: DataFrame, test_fraction: float = 0.2, label: str = "cla
          .withColumn("_n_test", F.ceil(F.col("_total") * F.lit(Decimal(str(test_fraction)))).cast(dec))
          .withColumn("_n_train", F.col("_total") - F.col("_n_test"))
          .withColumn("_prod", F.col("n").cast(dec) * F.col("_n_train"))
-         .withColumn("_base", F.floor(F.col("_prod") / F.col("_total")).cast("long"))
          .withColumn("_rem", F.pmod(F.col("_prod"), F.col("_total")))
+         # Without its remainder the quotient is whole, so decimal division cannot round it.
+         .withColumn("_base", ((F.col("_prod") - F.col("_rem")) / F.col("_total")).cast("long"))
          .withColumn("_missing", F.col("_n_train").cast("long") - F.sum("_base").over(everything))
          .withColumn("_order", F.row_number().over(
              Window.orderBy(F.col("_rem").desc(), F.col(label)))))
@@ -156,27 +157,19 @@ def shuffle_rows(df: DataFrame, seed: int = 42, key: str = "row_id") -> DataFram
     return positions(keyed, ["_h", key]).select(key, "position")
 
 
-MIN_SHARDS = 4
-ROWS_PER_SHARD = 2_000_000
-
-
-def default_shards(rows: int, rows_per_shard: int = ROWS_PER_SHARD, minimum: int = MIN_SHARDS) -> int:
-    """Shard count for data-parallel training: 4, or more once shards would exceed
-    ``rows_per_shard`` rows. It depends on the data size only, never on the cluster."""
-    return max(minimum, -(-rows // rows_per_shard))
+# Shards of data-parallel training. Fixed, so that equal rows always meet in equal
+# batches; set it to the workers of the training cluster.
+SHARDS = 4
 
 
 def assign_batches(prepared: DataFrame, epochs=(0, 1), batch_size: int = 512,
-                   shards: int | None = None, seed: int = 42) -> DataFrame:
+                   shards: int = SHARDS, seed: int = 42) -> DataFrame:
     """Shard and mini-batch of every row for each epoch of distributed training.
 
     The shard is a seeded hash of row_id (fixed across epochs and cluster
     sizes). Within (epoch, split, shard), training rows are ordered by a key
     salted with the epoch and test rows by a fixed key; batch = position // size.
-    ``shards=None`` picks ``default_shards`` of the row count.
     """
-    if shards is None:
-        shards = default_shards(prepared.count())
     ep = F.explode(F.array(*[F.lit(int(e)) for e in epochs])).alias("epoch")
     rows = prepared.select("row_id", "split", ep)
     shard = F.pmod(seeded_hash(seed, "shard", "row_id"), F.lit(shards)).cast("int")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 DEFAULT_BUCKETS = 4096
-DEFAULT_FETCH = 20000
+DEFAULT_FETCH = 100
 
 
 def key_stats(long_df: DataFrame, key: str = "key", value: str = "value") -> dict:
@@ -108,9 +108,13 @@ def nth_smallest(long_df: DataFrame, targets: dict, key: str = "key", value: str
             break
         tids = [t for t in open_ if open_[t][5] > fetch_limit]
         bdf, ids = brackets_df(tids)
-        width = F.col("hi") - F.col("lo")
-        bucket = F.when(width > 0, F.least(
-            F.floor((F.col("value") - F.col("lo")) / width * F.lit(buckets)).cast("int"),
+        # Halves, so that the width of finite bounds is finite. A bracket with an
+        # infinite bound is first parted into -inf, finite values and +inf.
+        width = F.col("hi") / 2 - F.col("lo") / 2
+        endless = F.abs(width) == F.lit(math.inf)
+        sign = F.when(F.col("value") == F.lit(-math.inf), 0).when(F.col("value") == F.lit(math.inf), 2).otherwise(1)
+        bucket = F.when(endless, sign).when(width > 0, F.least(
+            F.floor((F.col("value") / 2 - F.col("lo") / 2) / width * F.lit(buckets)).cast("int"),
             F.lit(buckets - 1))).otherwise(F.lit(0))
         hist = (in_bracket(bdf).groupBy("bid", bucket.alias("b"))
                 .agg(F.count(F.lit(1)).alias("c"), F.min("value").alias("mn"),

@@ -158,25 +158,27 @@ def one_hot_long(df: DataFrame, cols: list[str], key: str = "row_id") -> DataFra
                          F.when(F.col("value").isNotNull(), F.col("index")).alias("index"))
 
 
-def collect_vocabulary(df: DataFrame, cols: list[str], limit: int = 10000) -> dict:
-    """{column: sorted values} for building indicator columns; refuses huge vocabularies."""
+def collect_vocabulary(df: DataFrame, cols: list[str]) -> dict:
+    """{column: sorted values} for building indicator columns, of which each value becomes one."""
     rows = one_hot_vocabulary(df, cols).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{len(rows)} categories exceed the one-hot limit of {limit}")
     out = {c: [] for c in cols}
     for r in sorted(rows, key=lambda r: (r["source"], r["index"])):
         out[r["source"]].append(r["value"])
     return out
 
 
-def apply_one_hot(df: DataFrame, vocab: dict) -> tuple[DataFrame, list[str]]:
-    """Replace each categorical column by 0/1 doubles named column_value (ordered by column, value)."""
-    names, exprs = [], []
+def apply_one_hot(df: DataFrame, vocab: dict) -> tuple[DataFrame, dict[str, str]]:
+    """Replace each categorical column by 0/1 doubles, ordered by column and value.
+
+    Returns the rows and ``{indicator column: column_value}``. Indicators are
+    named by position, because values may differ in case only or hold dots.
+    """
+    names, exprs = {}, []
     for c, values in vocab.items():
         for v in values:
-            names.append(f"{c}_{v}")
-            exprs.append(F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
-                         .alias(f"{c}_{v}"))
+            name = f"indicator_{len(names)}"
+            names[name] = f"{c}_{v}"
+            exprs.append(F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name))
     keep = [F.col(f"`{x}`") for x in df.columns if x not in vocab]
     return df.select(*keep, *exprs), names
 

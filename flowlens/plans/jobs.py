@@ -358,10 +358,12 @@ def label_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classification report per stored model; each model's report is also stored."""
     from flowlens.operators.metrics import classification_report
-    from flowlens.sources.reports import write_report
+    from flowlens.session import input_fingerprint, path_exists
     report = classification_report(_pairs(spark, tables_dir))
-    path = f"{work_dir(spark)}/reports/evaluate"
-    report.write.mode("overwrite").partitionBy("model").parquet(path)
+    stamp = input_fingerprint(spark, src.table_path(tables_dir, "flow_predictions"))
+    path = f"{work_dir(spark)}/reports/evaluate-{stamp}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("model", "row", "precision", "recall", "f1", "support")
 
 

@@ -94,18 +94,19 @@ def prepare(flows: DataFrame, preset: Preset | str = "balanced", seed: int = 42,
             trees: int = 100, contamination: float = 0.01, test_fraction: float = 0.2) -> Prepared:
     """Run one preset over cleaned flows; see the module docstring for the stages."""
     p = PRESETS[preset] if isinstance(preset, str) else preset
-    df = logged_with_derived(flows, p.log, p.derived)
+    df = logged_with_derived(flows, p.log, derived=False)
     if p.boxcox:
         lambdas = transforms.fit_box_cox(df, schema.DIRTY_NUMERIC)
         df = transforms.apply_box_cox(df, lambdas)
+    df = logged_with_derived(df, log=False, derived=p.derived)
     drop = list(p.drop) + ([] if p.keep_label else [schema.BINARY_LABEL])
     df = df.drop(*[c for c in drop if c in df.columns])
-    names_extra = []
+    shown = {}
     if p.one_hot:
         vocab = transforms.collect_vocabulary(df, list(p.one_hot))
-        df, names_extra = transforms.apply_one_hot(df, vocab)
-        numeric = [c for c in feature_columns(df) if c not in names_extra]
-        df = df.select("row_id", "class_id", *numeric, *[F.col(f"`{c}`") for c in names_extra])
+        df, shown = transforms.apply_one_hot(df, vocab)
+        numeric = [c for c in feature_columns(df) if c not in shown]
+        df = df.select("row_id", "class_id", *numeric, *shown)
     names = feature_columns(df)
     df = df.select("row_id", "class_id",
                    *[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0)).alias(c) for c in names])
@@ -136,7 +137,7 @@ def prepare(flows: DataFrame, preset: Preset | str = "balanced", seed: int = 42,
     scaled = _scale(split, names, p.scaler)
     rows = scaled.select("row_id", "split", F.col("class_id").cast("int"),
                          F.array(*[F.col(f"`{c}`") for c in names]).alias("features"))
-    return Prepared(rows, names, removed, before, after, threshold)
+    return Prepared(rows, [shown.get(c, c) for c in names], removed, before, after, threshold)
 
 
 def rebalance_rows(train: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:

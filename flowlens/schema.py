@@ -50,9 +50,8 @@ ZERO_FILLED = ["ct_flw_http_mthd", "is_ftp_login"]
 ADDRESS_AND_CATEGORY = ["srcip", "sport", "dstip", "dsport", "proto", "state", "service"]
 
 # Also removed for the neural presets: TCP sequence bases and timestamps.
-# ``swim``/``dwim`` are in the drop list but match no column (drops are
-# lenient), so the window columns ``swin``/``dwin`` stay.
-NEURAL_EXTRA_DROP = ["swim", "dwim", "stcpb", "dtcpb", "Stime", "Ltime"]
+# The window columns ``swin``/``dwin`` stay.
+NEURAL_EXTRA_DROP = ["stcpb", "dtcpb", "Stime", "Ltime"]
 
 # Categorical columns that the one-hot preset encodes.
 CATEGORICAL = ["proto", "state", "service"]

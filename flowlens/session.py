@@ -91,16 +91,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Short hash of a path with its total size, file count and modification time."""
+    """Short hash of a path with the name, size and modification time of each of its files."""
     import hashlib
 
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(jpath)
-    stamp = fs.getFileStatus(jpath).getModificationTime()
-    text = f"{fs.makeQualified(jpath).toString()}|{summary.getLength()}|{summary.getFileCount()}|{stamp}"
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+    found, files = fs.listFiles(jpath, True), []
+    while found.hasNext():
+        f = found.next()
+        files.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
 
 
 _SHIPPED: set = set()
