@@ -40,7 +40,7 @@ class _Words(dict):
     """Ids of pieces that follow a space, encoded when first asked for.
 
     At most ``limit`` are kept.  The first to come are the frequent ones, so a
-    full cache stays until as many others have been missing.
+    full cache stays until many times as many others have been missing.
     """
 
     def __init__(self, encode, limit: int):
@@ -50,7 +50,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(word)
         self.missed += 1
-        if self.missed > 2 * self.limit:
+        if self.missed > 8 * self.limit:
             self.clear()
             self.missed = 0
         if self.missed <= self.limit and len(word) <= _LONGEST_CACHED:
@@ -64,7 +64,7 @@ class TextEncoder:
     ``max_words`` bounds the memory of the word cache.
     """
 
-    def __init__(self, definition: str, max_words: int = 700_000):
+    def __init__(self, definition: str, max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
