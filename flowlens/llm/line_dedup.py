@@ -1,59 +1,158 @@
-"""Lines that nearly repeat an earlier line, by an exact set-similarity join."""
+"""Lines that nearly repeat an earlier line, by an exact set-similarity join.
+
+Hashing and sorting of word runs happens in NumPy on Arrow batches; Spark
+partitions, shuffles and joins the results.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import let, row_key, store
+from flowlens.llm.common import python_ready, row_key, store
+from flowlens.llm.line_runs import line_keys, line_runs, text_blocks
 
 BUCKET_BITS = 14   # rarity is counted in 2**14 buckets of hashes, whatever the corpus
 _KEPT_BITS = 49    # of a hash, below its bucket's rank
 _BROADCAST_ROWS = 5_000_000
+_RUNS_PER_PART = 4_000_000    # of the corpus, for each part of the index
+_ENTRIES_AT_ONCE = 4_000_000  # of the index in the memory of one task
+_ENTRY = ("token", "key", "id", "line", "n", "place")
 
 
-def line_hashes(text: Column, shingle: int) -> Column:
-    """For each line of a text, the hashes of its runs of ``shingle`` words; a shorter line is one run."""
-    plain = F.coalesce(text, F.lit(""))
-    for space in "\t\r\x0b\x0c":
-        plain = F.replace(plain, F.lit(space), F.lit(" "))
-
-    def hashed(words: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(0), F.size(words) - shingle),
-                           lambda i: F.xxhash64(*[words[i + k] for k in range(shingle)]))
-        return F.when(F.size(words) >= shingle, runs).when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(
-            F.array().cast("array<bigint>"))
-
-    return F.transform(F.split(plain, "\n"), lambda line: let(F.filter(F.split(line, " "), lambda w: w != ""), hashed))
-
-
-def _bucket(value: Column) -> Column:
-    return F.shiftrightunsigned(value, 64 - BUCKET_BITS).cast("int")
+def _lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive values as lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))
 
 
-def rarity_ranks(docs: DataFrame, shingle: int, text_col: str) -> Column:
-    """Rank of every bucket by how many runs of the corpus fall into it, as one constant array."""
-    rows = (docs.select(F.explode(F.flatten(line_hashes(F.col(text_col), shingle))).alias("h"))
-            .groupBy(_bucket(F.col("h")).alias("bucket")).count().collect())  # 2**BUCKET_BITS at most
-    counts = {r["bucket"]: r["count"] for r in rows}
-    ranks = [0] * (1 << BUCKET_BITS)
-    for rank, bucket in enumerate(sorted(range(len(ranks)), key=lambda b: (counts.get(b, 0), b))):
-        ranks[bucket] = rank
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+def document_lines(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
+    """``row``, ``id``, ``lines`` (numbers of those with a word) and ``keys`` (a hash of each) per document.
 
-
-def line_sets(docs: DataFrame, ranks: Column, shingle: int, id_col: str, text_col: str) -> DataFrame:
-    """``row``, ``id``, ``line`` (number from 0) and ``tokens`` (its distinct runs, rarest first) of lines with a word."""
-    kept = F.lit((1 << _KEPT_BITS) - 1)
-    ranked = lambda h: F.shiftleft(ranks[_bucket(h)], _KEPT_BITS) + h.bitwiseAND(kept)
-    ordered = lambda hashes: F.sort_array(F.array_distinct(F.transform(hashes, ranked)))
-    lines = F.transform(line_hashes(F.col(text_col), shingle), ordered)
-    return (docs.select(row_key(docs, id_col, text_col).alias("row"), F.col(id_col).alias("id"),
-                        F.posexplode(lines).alias("line", "tokens")).where(F.size("tokens") > 0))
-
-
-def _possible(n: Column, place: Column, other_n: Column, other_place: Column, similarity: float) -> Column:
-    """Length and position bounds: can two sets that share the tokens at these places be similar enough?"""
+    One more row for each task, without ``lines``, holds in ``tally`` how many
+    runs fell into each bucket of hashes.
+    """
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally, names = np.zeros(1 << BUCKET_BITS, np.int64), ["row", "id", "lines", "keys", "tally"]
+        id_type = pa.null()
+        for batch in batches:
+            id_type = batch.schema.field(1).type
+            for first, texts in text_blocks(batch, 2):
+                text, line, counts, runs = line_runs(texts, shingle)
+                tally += np.bincount((runs >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(tally))
+                per_text = np.bincount(text, minlength=len(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(texts)), batch.column(1).slice(first, len(texts)),
+                     _lists(line.astype(np.int32), per_text), _lists(line_keys(counts, runs).view(np.int64), per_text),
+                     pa.nulls(len(texts), pa.list_(pa.int64()))], names)
+        if tally.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(1, pa.int64()), pa.nulls(1, id_type), pa.nulls(1, pa.list_(pa.int32())),
+                 pa.nulls(1, pa.list_(pa.int64())), _lists(tally, np.array([len(tally)]))], names)
+
+    return (docs.select(row_key(docs, id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col))
+            .mapInArrow(scan, f"row long, id {kind}, lines array<int>, keys array<long>, tally array<long>"))
+
+
+def _rarest_first(counts: np.ndarray, runs: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Size of each line's set, and its distinct runs in order of rarity, line after line."""
+    bucket = (runs >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    tokens = ranks[bucket] << _KEPT_BITS | (runs & np.uint64((1 << _KEPT_BITS) - 1)).astype(np.int64)
+    line = np.repeat(np.arange(len(counts)), counts)
+    tokens = tokens[np.lexsort((tokens, line))]
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
+    return np.bincount(line[new], minlength=len(counts)), tokens[new]
+
+
+def prefix_index(docs: DataFrame, ranks: np.ndarray, parts: int, similarity: float, shingle: int, id_col: str,
+                 text_col: str) -> DataFrame:
+    """The rarest runs of every line, packed into one row for each block of texts and part of the index."""
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_blocks(batch, 1, 1 << 22):
+                text, line, counts, runs = line_runs(texts, shingle)
+                n, tokens = _rarest_first(counts, runs, ranks)
+                of = np.repeat(np.arange(len(n)), n)
+                place = np.arange(len(tokens)) - np.repeat(np.cumsum(n) - n, n)
+                prefix = np.flatnonzero(place < (n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1)[of])
+                part = tokens[prefix] % parts
+                prefix = prefix[np.argsort(part, kind="stable")]
+                of, sizes = of[prefix], np.bincount(part, minlength=parts)
+                used = np.flatnonzero(sizes)
+                columns = [tokens[prefix], line_keys(counts, runs).view(np.int64)[of],
+                           batch.column(0).take(pa.array(first + text[of])), line[of].astype(np.int32),
+                           n[of].astype(np.int32), place[prefix].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used, pa.int32()), *[_lists(c, sizes[used]) for c in columns]], ["part", *_ENTRY])
+
+    return docs.select(id_col, text_col).mapInArrow(
+        scan, f"part int, token array<long>, key array<long>, id array<{kind}>, line array<int>, n array<int>, "
+              "place array<int>")
+
+
+def meetings(index: DataFrame, parts: int) -> DataFrame:
+    """Entries whose run stands in the prefix of other lines too, each with the earliest such line (``_2``).
+
+    A task holds one entry for each distinct run of its part and a bounded
+    number of others, however many lines share a run.
+    """
+    kind = index.schema["id"].dataType.elementType.simpleString()
+    names = [*_ENTRY, *[f"{c}_2" for c in _ENTRY[1:]]]
+
+    def merge(entries: pa.Table) -> tuple[pa.Table, pa.Table]:
+        """The earliest entry of each run, and the shared entries beside theirs."""
+        token = entries["token"].to_numpy()
+        order = np.argsort(token)
+        same = token[order][1:] == token[order][:-1]
+        shared = np.zeros(len(token), bool)
+        shared[order[1:][same]] = shared[order[:-1][same]] = True
+        single, entries = entries.filter(pa.array(~shared)), entries.filter(pa.array(shared)).combine_chunks()
+        token, key, line = (entries[c].to_numpy() for c in ("token", "key", "line"))
+        rank = pc.rank(entries["id"], sort_keys="ascending", null_placement="at_start", tiebreaker="min").to_numpy()
+        order = np.lexsort((line, rank, key, token))
+        new = np.ones(len(order), bool)  # equal lines meet once
+        new[1:] = (token[order][1:] != token[order][:-1]) | (key[order][1:] != key[order][:-1])
+        order = order[new]
+        order = order[np.lexsort((key[order], line[order], rank[order], token[order]))]
+        new = np.ones(len(order), bool)
+        new[1:] = token[order][1:] != token[order][:-1]
+        leaders = order[new]
+        met = np.diff(np.append(np.flatnonzero(new), len(order)))
+        several = np.repeat(met > 1, met)
+        rows = entries.take(pa.array(order[several]))
+        beside = entries.take(pa.array(np.repeat(leaders, met)[several]))
+        return (pa.concat_tables([single, entries.take(pa.array(leaders))]),
+                pa.table([*rows.columns, *beside.columns[1:]], names))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, waiting, size = [], [], 0
+        for batch in batches:
+            waiting.append(pa.table([batch.column(i + 1).flatten() for i in range(len(_ENTRY))], _ENTRY))
+            size += len(waiting[-1])
+            if size >= _ENTRIES_AT_ONCE:
+                first, found = merge(pa.concat_tables([*known, *waiting]))
+                yield from found.to_batches(100_000)
+                known, waiting, size = [first], [], 0
+        if waiting:
+            yield from merge(pa.concat_tables([*known, *waiting]))[1].to_batches(100_000)
+
+    types = ("long", kind, "int", "int", "int")
+    fields = [f"{c} {t}" for c, t in zip(names, ("long", *types, *types), strict=True)]
+    return index.repartitionById(parts, "part").mapInArrow(scan, ", ".join(fields))
+
+
+def _possible(similarity: float) -> Column:
+    """Length and position bounds: can two sets that share a token at these places be similar enough?"""
+    n, place, other_n, other_place = map(F.col, ("n", "place", "n_2", "place_2"))
     needed = similarity / (1 + similarity) * (n + other_n) - 1e-9
     return ((F.least(n, other_n) >= similarity * F.greatest(n, other_n) - 1e-9)
             & (F.least(place, other_place) + F.least(n - place, other_n - other_place) >= needed))
@@ -71,58 +170,69 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
 
     One row per document: ``id_col``, ``n_lines`` (with a word) and ``removed``
     (ascending line numbers from 0).  Earlier means a smaller id (null first),
-    then a smaller line number.  Null and blank texts have no lines; rows that
-    repeat id and text are one document, so they get the same result each.
+    then a smaller line number, then a smaller hash.  Null and blank texts have
+    no lines; rows that repeat id and text are one document, so they get the
+    same result each.
     """
-    ranks = rarity_ranks(docs, shingle, text_col)
-    n = F.size("tokens")
-    prefix = F.slice("tokens", F.lit(1), n - F.ceil(similarity * n - 1e-9).cast("int") + 1)
-    lines = store(line_sets(docs, ranks, shingle, id_col, text_col).select(
-        "row", "id", "line", F.xxhash64("tokens").alias("key"), n.alias("n"), prefix.alias("prefix")), "lines")
-    sets = store(lines.groupBy("key").agg(F.min(F.struct("id", "row", "line")).alias("at"), F.first("n").alias("n"),
-                                          F.first("prefix").alias("prefix")), "prefixes")
-    index = sets.select("key", "at", "n", F.posexplode("prefix").alias("place", "token"))
-
-    by_token = Window.partitionBy("token").orderBy("at")
-    leader = F.first(F.struct("key", "at", "n", "place")).over(by_token)
-    met = store(index.withColumns({"e": leader, "more": F.row_number().over(by_token) > 1})
-                .where("more").select("token", "key", "at", "n", "place", "e"), "met")
-    near = met.where(_possible(F.col("n"), F.col("place"), F.col("e.n"), F.col("e.place"), similarity))
-    matched = _verified(near.select("key", "at", F.col("e.key").alias("key2"), F.col("e.at").alias("at2")), docs, ranks,
-                        similarity, shingle, id_col, text_col)
-
-    left = met.join(matched, "key", "left_anti")
-    other = met.select("token", *[F.col(c).alias(f"{c}2") for c in ("key", "at", "n", "place")])
-    rest = left.join(other, "token").where((F.col("at2") < F.col("at")) & _possible(
-        F.col("n"), F.col("place"), F.col("n2"), F.col("place2"), similarity))
-    matched = matched.union(_verified(rest.select("key", "at", "key2", "at2"), docs, ranks, similarity, shingle,
-                                      id_col, text_col))
-
-    again = lines.join(sets.select("key", "at"), "key").where(F.struct("id", "row", "line") != F.col("at")).select("row", "line")
-    similar = lines.join(matched, "key", "left_semi").select("row", "line")
-    removed = again.union(similar).groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("removed"))
-    counts = lines.groupBy("row").agg(F.countDistinct("line").alias("n_lines"))
-    return (docs.select(row_key(docs, id_col, text_col).alias("row"), F.col(id_col)).join(counts, "row", "left")
-            .join(removed, "row", "left")
-            .select(id_col, F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+    python_ready(docs.sparkSession)
+    scanned = store(document_lines(docs, shingle, id_col, text_col), "lines")
+    tally = np.zeros(1 << BUCKET_BITS, np.int64)
+    for bucket, count in (scanned.where("tally is not null").select(F.posexplode("tally")).groupBy("pos")
+                          .agg(F.sum("col")).collect()):  # 2**BUCKET_BITS rows at most
+        tally[bucket] = count
+    ranks = np.argsort(np.argsort(tally, kind="stable"))
+    parts = 1 + int(tally.sum()) // _RUNS_PER_PART
+
+    met = store(meetings(prefix_index(docs, ranks, parts, similarity, shingle, id_col, text_col), parts), "met")
+    documents = scanned.where("lines is not null").dropDuplicates(["row"])
+    lines = documents.select("row", "id", F.explode(F.arrays_zip("lines", "keys")).alias("at")).select(
+        "row", "id", F.col("at.lines").alias("line"), F.col("at.keys").alias("key"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = store(pairs.where(_possible(similarity)).select("key", "key_2").distinct(), "pairs")
+        return _verified(pairs, lines, docs, ranks, similarity, shingle, id_col, text_col)
+
+    matched = verified(met.where("key != key_2"))
+    left = met.select(*_ENTRY).join(matched, "key", "left_anti").distinct()
+    other = met.select("token", *[F.col(c).alias(f"{c}_2") for c in _ENTRY[1:]]).distinct()
+    earlier = F.struct("id_2", "line_2", "key_2") < F.struct("id", "line", "key")
+    matched = matched.union(verified(left.join(other, "token").where(earlier)))
+
+    place = F.struct("id", "line", "row")
+    first = lines.groupBy("key").agg(F.min(place).alias("first"))
+    removed = (lines.join(first, "key").join(matched.distinct().withColumn("similar", F.lit(True)), "key", "left")
+               .where(F.col("similar") | (place != F.col("first")))
+               .groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("removed")))
+    return (scanned.where("lines is not null").join(removed, "row", "left")
+            .select(F.col("id").alias(id_col), F.size("lines").cast("long").alias("n_lines"),
                     F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, ranks: Column, similarity: float, shingle: int, id_col: str,
-              text_col: str) -> DataFrame:
-    """``key`` of the sets whose similarity to the second of a pair is high enough, from their whole token sets."""
-    pairs = store(pairs.dropDuplicates(["key", "key2"]), "pairs")
-    wanted = store(pairs.select("key", "at").union(pairs.select("key2", "at2")).distinct(), "wanted")
-    rows = wanted.select(F.col("at.row").alias("_row")).distinct()
+def _verified(pairs: DataFrame, lines: DataFrame, docs: DataFrame, ranks: np.ndarray, similarity: float, shingle: int,
+              id_col: str, text_col: str) -> DataFrame:
+    """``key`` of the sets whose similarity to the second of a pair is high enough, from their whole run sets."""
+    wanted = pairs.select("key").union(pairs.select("key_2")).distinct()
+    holders = store(lines.join(wanted, "key").groupBy("key").agg(F.min("row").alias("row")), "wanted")
+    rows = holders.select(F.col("row").alias("_row")).distinct()
     if rows.count() <= _BROADCAST_ROWS:  # 8 bytes each; beyond that Spark shuffles the texts
         rows = F.broadcast(rows)
-    some = docs.join(rows, row_key(docs, id_col, text_col) == F.col("_row"), "left_semi")
-    sets = line_sets(some, ranks, shingle, id_col, text_col).select(F.xxhash64("tokens").alias("key"), "tokens")
-    sets = store(sets.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]), "sets")
-    shared = F.size(F.array_intersect("tokens", "tokens2"))
-    return (pairs.join(sets, "key").join(sets.select(F.col("key").alias("key2"), F.col("tokens").alias("tokens2")), "key2")
-            .where(shared >= similarity * (F.size("tokens") + F.size("tokens2") - shared) - 1e-9)
-            .select("key").distinct())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_blocks(batch, 0):
+                _, _, counts, runs = line_runs(texts, shingle)
+                n, tokens = _rarest_first(counts, runs, ranks)
+                yield pa.RecordBatch.from_arrays([pa.array(line_keys(counts, runs).view(np.int64)), _lists(tokens, n)],
+                                                 ["key", "tokens"])
+
+    some = docs.join(rows, row_key(docs, id_col, text_col) == F.col("_row"), "left_semi").select(text_col)
+    sets = store(some.mapInArrow(scan, "key long, tokens array<long>").join(holders.select("key"), "key", "left_semi")
+                 .dropDuplicates(["key"]), "sets")
+    shared = F.size(F.array_intersect("tokens", "tokens_2"))
+    return store(pairs.join(sets, "key")
+                 .join(sets.select(F.col("key").alias("key_2"), F.col("tokens").alias("tokens_2")), "key_2")
+                 .where(shared >= similarity * (F.size("tokens") + F.size("tokens_2") - shared) - 1e-9)
+                 .select("key").distinct(), "matched")
 
 
 def without_lines(text: Column, removed: Column) -> Column:
