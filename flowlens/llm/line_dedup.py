@@ -150,12 +150,16 @@ def meetings(index: DataFrame, parts: int) -> DataFrame:
     return index.repartitionById(parts, "part").mapInArrow(scan, ", ".join(fields))
 
 
+def _needed(similarity: float) -> Column:
+    """How many runs two sets of sizes ``n`` and ``n_2`` must share."""
+    return similarity / (1 + similarity) * (F.col("n") + F.col("n_2")) - 1e-9
+
+
 def _possible(similarity: float) -> Column:
     """Length and position bounds: can two sets that share a token at these places be similar enough?"""
     n, place, other_n, other_place = map(F.col, ("n", "place", "n_2", "place_2"))
-    needed = similarity / (1 + similarity) * (n + other_n) - 1e-9
     return ((F.least(n, other_n) >= similarity * F.greatest(n, other_n) - 1e-9)
-            & (F.least(place, other_place) + F.least(n - place, other_n - other_place) >= needed))
+            & (F.least(place, other_place) + F.least(n - place, other_n - other_place) >= _needed(similarity)))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, id_col: str = "doc_id",
@@ -189,14 +193,18 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
         "row", "id", F.col("at.lines").alias("line"), F.col("at.keys").alias("key"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = store(pairs.where(_possible(similarity)).select("key", "key_2").distinct(), "pairs")
-        return _verified(pairs, lines, docs, ranks, similarity, shingle, id_col, text_col)
+        return _verified(store(pairs.select("key", "key_2").distinct(), "pairs"), lines, docs, ranks, similarity,
+                         shingle, id_col, text_col)
 
-    matched = verified(met.where("key != key_2"))
+    matched = verified(met.where((F.col("key") != F.col("key_2")) & _possible(similarity)))
     left = met.select(*_ENTRY).join(matched, "key", "left_anti").distinct()
     other = met.select("token", *[F.col(c).alias(f"{c}_2") for c in _ENTRY[1:]]).distinct()
     earlier = F.struct("id_2", "line_2", "key_2") < F.struct("id", "line", "key")
-    matched = matched.union(verified(left.join(other, "token").where(earlier)))
+    # The first run that two lines share bounds what they share in all.
+    rest = (left.join(other, "token").where(earlier & _possible(similarity)).groupBy("key", "key_2")
+            .agg(*[F.first(c).alias(c) for c in ("n", "n_2")],
+                 F.max(F.least(F.col("n") - F.col("place"), F.col("n_2") - F.col("place_2"))).alias("most")))
+    matched = matched.union(verified(rest.where(F.col("most") >= _needed(similarity))))
 
     place = F.struct("id", "line", "row")
     first = lines.groupBy("key").agg(F.min(place).alias("first"))
@@ -213,21 +221,21 @@ def _verified(pairs: DataFrame, lines: DataFrame, docs: DataFrame, ranks: np.nda
     """``key`` of the sets whose similarity to the second of a pair is high enough, from their whole run sets."""
     wanted = pairs.select("key").union(pairs.select("key_2")).distinct()
     holders = store(lines.join(wanted, "key").groupBy("key").agg(F.min("row").alias("row")), "wanted")
-    rows = holders.select(F.col("row").alias("_row")).distinct()
-    if rows.count() <= _BROADCAST_ROWS:  # 8 bytes each; beyond that Spark shuffles the texts
+    rows = holders.groupBy(F.col("row").alias("_row")).agg(F.collect_list("key").alias("_keys"))
+    if holders.count() <= _BROADCAST_ROWS:  # 8 bytes each; beyond that Spark shuffles the texts
         rows = F.broadcast(rows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_blocks(batch, 0):
+            for first, texts in text_blocks(batch, 0):
                 _, _, counts, runs = line_runs(texts, shingle)
-                n, tokens = _rarest_first(counts, runs, ranks)
-                yield pa.RecordBatch.from_arrays([pa.array(line_keys(counts, runs).view(np.int64)), _lists(tokens, n)],
-                                                 ["key", "tokens"])
+                keys = line_keys(counts, runs).view(np.int64)
+                used = np.isin(keys, batch.column(1).slice(first, len(texts)).flatten().to_numpy())
+                n, tokens = _rarest_first(counts[used], runs[np.repeat(used, counts)], ranks)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[used]), _lists(tokens, n)], ["key", "tokens"])
 
-    some = docs.join(rows, row_key(docs, id_col, text_col) == F.col("_row"), "left_semi").select(text_col)
-    sets = store(some.mapInArrow(scan, "key long, tokens array<long>").join(holders.select("key"), "key", "left_semi")
-                 .dropDuplicates(["key"]), "sets")
+    some = docs.join(rows, row_key(docs, id_col, text_col) == F.col("_row")).select(docs[text_col], "_keys")
+    sets = store(some.mapInArrow(scan, "key long, tokens array<long>").dropDuplicates(["key"]), "sets")
     shared = F.size(F.array_intersect("tokens", "tokens_2"))
     return store(pairs.join(sets, "key")
                  .join(sets.select(F.col("key").alias("key_2"), F.col("tokens").alias("tokens_2")), "key_2")

@@ -208,6 +208,21 @@ def test_lines_that_repeat_earlier_ones(docs):
     assert repeated_lines(empty(docs)).count() == 0
 
 
+def test_lines_meet_across_portions_of_the_index(spark, monkeypatch):
+    monkeypatch.setattr("flowlens.llm.line_dedup._ENTRIES_AT_ONCE", 20)
+    rng = random.Random(3)
+    base, texts = [f"w{i}" for i in range(40)], []
+    for i in range(60):  # made-up variants of one line, most with another word somewhere
+        words = list(base)
+        if i % 7:
+            words[rng.randrange(40)] = f"v{i}"
+        texts.append((i, " ".join(words) + f"\nown line {i}"))
+    rng.shuffle(texts)
+    found = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.removed for r in repeated_lines(found).collect()}
+    assert got == plain.repeated_lines(texts)
+
+
 def test_urls_follow_the_longest_rule_then_the_models(spark):
     rules = {"org/": "allow", "a.org/x": "block", "com/": "block"}
     urls = [(1, "http://A.org/x?q"), (2, "http://b.a.org/xy#z"), (3, "https://a.org/y"), (4, "no url"), (5, None),
