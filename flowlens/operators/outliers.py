@@ -1,14 +1,15 @@
 """Isolation-forest anomaly scores and the outlier cut.
 
 Fit: each tree draws ``min(256, n)`` rows without replacement -- the rows
-with the smallest seeded draws for that tree. A Bernoulli pre-filter keeps a
-few times that many candidates per tree, so the per-tree window sees about a
-thousand rows whatever the table size. Trees grow in ``applyInPandas`` (one
+with the smallest seeded draws for that tree. Each row first lists the trees
+whose draw is small enough to be a candidate there, and only candidates are
+copied, so the per-tree window sees about a thousand rows whatever the table
+size. Trees grow in ``applyInPandas`` (one
 small group per tree) with a generator seeded by (seed, tree), so the forest
 does not depend on partitioning.
 
-Score: the forest (at most trees x 511 nodes) is broadcast and every row is
-scored in Arrow batches by ``mapInPandas`` -- a shuffle-free map.
+Score: the forest (at most trees x 511 nodes) is broadcast and a pandas UDF
+adds the score to every row in place, without a shuffle or a join.
 """
 
 from __future__ import annotations
@@ -80,9 +81,10 @@ def fit_isolation_forest(df: DataFrame, features: list[str], trees: int = 100,
     cols = [F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)]
     base = df.select(F.col(key).alias("key"), *cols)
     while True:
-        tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
-        u = seeded_uniform(seed, "iforest", "tree", "key")
-        cand = base.select("*", tree).withColumn("u", u).where(F.col("u") < F.lit(p))
+        wanted = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
+                          lambda tree: seeded_uniform(seed, "iforest", tree, "key") < F.lit(p))
+        cand = (base.select("*", F.explode(wanted).alias("tree"))
+                .withColumn("u", seeded_uniform(seed, "iforest", "tree", "key")))
         ranked = cand.withColumn("r", F.row_number().over(
             Window.partitionBy("tree").orderBy("u", "key")))
         picked = ranked.where(F.col("r") <= psi).drop("u", "r")
@@ -135,31 +137,24 @@ def path_lengths(forest: dict, x: np.ndarray) -> np.ndarray:
     return forest["leaf_path"][node].mean(axis=1)
 
 
-def score_isolation(df: DataFrame, forest: dict, key: str = "row_id") -> DataFrame:
-    """(key, score) with score = 2^(-mean path / c(psi)); a shuffle-free map."""
-    spark = df.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(forest)
-    features = forest["features"]
+def score_isolation(df: DataFrame, forest: dict) -> DataFrame:
+    """``df`` with ``score`` = 2^(-mean path / c(psi)) of each row."""
+    ship_package(df.sparkSession)
+    bc = df.sparkSession.sparkContext.broadcast(forest)
     norm = average_path(forest["psi"]) or 1.0
-    data = df.select(F.col(key).alias("key"),
-                     *[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)])
-    names = [f"f{i}" for i in range(len(features))]
 
-    def score(batches):
-        fr = bc.value
-        for pdf in batches:
-            x = pdf[names].to_numpy(dtype=float)
-            s = np.power(2.0, -path_lengths(fr, x) / norm) if len(pdf) else np.array([])
-            yield pd.DataFrame({"key": pdf["key"], "score": s})
+    def score(*features: pd.Series) -> pd.Series:
+        x = np.column_stack([f.to_numpy(dtype=float) for f in features])
+        return pd.Series(np.power(2.0, -path_lengths(bc.value, x) / norm))
 
-    return data.mapInPandas(score, "key long, score double").withColumnRenamed("key", key)
+    return df.withColumn("score", F.pandas_udf(score, "double")(
+        *[F.col(f"`{c}`").cast("double") for c in forest["features"]]))
 
 
 def isolation_scores(df: DataFrame, features: list[str], trees: int = 100, sample: int = 256,
                      seed: int = 42, key: str = "row_id") -> DataFrame:
-    forest = fit_isolation_forest(df, features, trees, sample, seed, key)
-    return score_isolation(df, forest, key)
+    """``df`` with the anomaly ``score`` of each row, from a forest grown on ``df`` itself."""
+    return score_isolation(df, fit_isolation_forest(df, features, trees, sample, seed, key))
 
 
 def outlier_threshold(scores: DataFrame, contamination: float = 0.01) -> float:

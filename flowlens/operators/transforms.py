@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from flowlens.functions.numeric import positive_or
 from flowlens.operators.profile import long_values
 from flowlens.operators.selection import exact_quantiles
+from flowlens.session import ship_package
 
 
 def _divisor(v):
@@ -63,65 +65,69 @@ def apply_affine(df: DataFrame, params: dict) -> DataFrame:
         for c, (center, scale) in params.items()})
 
 
+def _transform_spread(logs: DataFrame, means: dict, grids: dict) -> dict:
+    """{column: population variance of (exp(lambda z) - 1) / lambda for each lambda of its grid}.
+
+    ``z`` is the centred logarithm. Each task sums up its rows in NumPy and
+    returns one row per column and lambda, which Spark then merges.
+    """
+    ship_package(logs.sparkSession)
+    columns = list(grids)
+
+    def moments(batches):
+        found = {}
+        for pdf in batches:
+            for c in columns:
+                z = pdf[c].to_numpy(dtype=float) - means[c]
+                z = z[~np.isnan(z)]
+                if not z.size:
+                    continue
+                lams = np.array(grids[c])[:, None]
+                with np.errstate(all="ignore"):  # a far lambda may overflow; it is skipped later
+                    y = np.where(lams == 0, z, np.expm1(lams * z) / np.where(lams == 0, 1.0, lams))
+                    mean = y.mean(axis=1)
+                    inner = ((y - mean[:, None]) ** 2).sum(axis=1)
+                    n0, mean0, inner0 = found.get(c, (0, 0.0, 0.0))
+                    n, gap = n0 + z.size, mean - mean0
+                    found[c] = (n, mean0 + gap * z.size / n, inner0 + inner + gap ** 2 * n0 * z.size / n)
+        for c, (n, mean, inner) in found.items():
+            yield pd.DataFrame({"column": c, "place": np.arange(len(mean)), "n": float(n), "mean": mean,
+                                "inner": inner})
+
+    n, mean = F.col("n"), F.col("mean")
+    between = F.sum(n * mean * mean) - F.pow(F.sum(n * mean), 2) / F.sum(n)
+    rows = (logs.select(*[F.col(f"`{c}`") for c in columns])
+            .mapInPandas(moments, "column string, place int, n double, mean double, inner double")
+            .groupBy("column", "place").agg(((F.sum("inner") + between) / F.sum(n)).alias("v")).collect())
+    out = {c: [math.nan] * len(grids[c]) for c in columns}
+    for r in rows:
+        out[r["column"]][r["place"]] = r["v"]
+    return out
+
+
 def fit_box_cox(df: DataFrame, cols: list[str], eps: float = 1e-6, bound: float = 5.0,
                 grid: int = 41, refine: int = 3) -> dict:
     """Maximum-likelihood Box-Cox lambda per column, within [-bound, bound].
 
     Working on z = ln x' - mean(ln x') the profile likelihood is, up to a
     constant, -(n/2) ln var_pop((exp(lambda z) - 1) / lambda), so each pass
-    evaluates var_pop for a grid of lambdas of every column in one
-    partial-aggregated job, and the next pass zooms in around the best one.
-    A constant column gets lambda 1.
+    over the rows evaluates a grid of lambdas of every column, and the next
+    pass zooms in around the best one. A constant column gets lambda 1.
     """
-    spark = df.sparkSession
-    pos = df.select(*[F.log(positive_or(c)).alias(c) for c in cols])
-    long = long_values(pos, cols)
-    stats = {r["column"]: (r["n"], r["m"], r["lo"], r["hi"]) for r in
-             long.groupBy("column").agg(F.count("value").alias("n"), F.avg("value").alias("m"),
-                                        F.min("value").alias("lo"), F.max("value").alias("hi"))
-             .collect()}
-    lam = {}
-    live = {}
-    for c in cols:
-        n, m, lo, hi = stats.get(c, (0, None, None, None))
-        if not n:
-            lam[c] = None
-        elif lo == hi:
-            lam[c] = 1.0
-        else:
-            live[c] = m
-    centre = {c: 0.0 for c in live}
-    half = bound
-    for step in range(refine + 1):
-        if not live:
-            break
-        grids = {}
-        for c in live:
-            a, b = max(-bound, centre[c] - half), min(bound, centre[c] + half)
-            grids[c] = [a + (b - a) * i / (grid - 1) for i in range(grid)]
-        schema = StructType([StructField("column", StringType()), StructField("m", DoubleType()),
-                             StructField("lams", ArrayType(DoubleType()))])
-        gdf = spark.createDataFrame([(c, live[c], grids[c]) for c in live], schema)
-        z, lmb = F.col("z"), F.col("lam")
-        y = F.when(lmb == 0, z).otherwise(F.expm1(lmb * z) / lmb)
-        rows = (long.join(F.broadcast(gdf), "column")
-                .select("column", (F.col("value") - F.col("m")).alias("z"),
-                        F.explode("lams").alias("lam"))
-                .groupBy("column", "lam").agg(F.var_pop(y).alias("v")).collect())
-        best = {}
-        for r in rows:
-            v = r["v"]
-            if v is None or v <= 0 or math.isnan(v) or math.isinf(v):
-                continue
-            score = -math.log(v)
-            if r["column"] not in best or score > best[r["column"]][0]:
-                best[r["column"]] = (score, r["lam"])
-        for c in live:
-            centre[c] = best[c][1] if c in best else 1.0
-        half = (half * 2) / (grid - 1)
-    for c in live:
-        lam[c] = centre[c]
-    return lam
+    logs = df.select(*[F.log(positive_or(c, eps)).alias(c) for c in cols])
+    stats = {r["column"]: r for r in long_values(logs, cols).groupBy("column").agg(
+        F.avg("value").alias("mean"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
+    lam = {c: 1.0 if c in stats else None for c in cols}
+    means = {c: r["mean"] for c, r in stats.items() if r["lo"] != r["hi"]}
+    centre, half = dict.fromkeys(means, 0.0), bound
+    for _ in range(refine + 1 if means else 0):
+        grids = {c: np.linspace(max(-bound, m - half), min(bound, m + half), grid).tolist()
+                 for c, m in centre.items()}
+        for c, spread in _transform_spread(logs, means, grids).items():
+            usable = [(v, x) for v, x in zip(spread, grids[c], strict=True) if v is not None and 0 < v < math.inf]
+            centre[c] = min(usable)[1] if usable else 1.0
+        half = half * 2 / (grid - 1)
+    return lam | centre
 
 
 def box_cox_value(c: str, lam: float | None, eps: float = 1e-6):
@@ -188,3 +194,11 @@ def index_labels(df: DataFrame, label: str = "class_id") -> DataFrame:
     d = df.select(label).distinct()
     return d.select(F.col(label).cast("int").alias(label),
                     (F.row_number().over(Window.orderBy(label)) - 1).cast("int").alias("label_index"))
+
+
+def apply_label_index(df: DataFrame, index: DataFrame, label: str = "class_id") -> DataFrame:
+    """Add ``label_index`` from ``index_labels`` of the training rows; an unseen class is an error."""
+    unseen = F.raise_error(F.concat(F.lit("class not in the label index: "),
+                                    F.coalesce(F.col(label).cast("string"), F.lit("null"))))
+    return (df.join(F.broadcast(index), label, "left")  # one row per class
+            .withColumn("label_index", F.coalesce("label_index", unseen.cast("int"))))

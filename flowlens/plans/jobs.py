@@ -436,14 +436,14 @@ def isolation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Isolation-forest score of every cleaned flow (100 trees of 256 rows, seed 42)."""
     from flowlens.operators.outliers import isolation_scores as iso
     df, names = _isolation_input(spark, tables_dir)
-    return iso(df, names)
+    return iso(df, names).select("row_id", "score")
 
 
 def drop_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flows kept after removing those scoring above the 99th percentile; removals are stored."""
     from flowlens.operators import outliers
     df, names = _isolation_input(spark, tables_dir)
-    scored = df.select("row_id", "class_id").join(outliers.isolation_scores(df, names), "row_id")
+    scored = outliers.isolation_scores(df, names).select("row_id", "class_id", "score")
     kept, removed, _ = outliers.drop_outliers(scored.checkpoint(eager=True))
     write_table(removed, f"{work_dir(spark)}/outliers_removed")
     return kept.select("row_id", "class_id", "score")
@@ -470,10 +470,9 @@ def _balanced_training_features(spark, tables_dir):
     """Training rows of the tree preparation before rebalancing and scaling."""
     from flowlens.operators import outliers
     df, names = _isolation_input(spark, tables_dir)
-    scored = df.join(outliers.isolation_scores(df, names), "row_id")
+    scored = outliers.isolation_scores(df, names).checkpoint(eager=True)
     kept, _, _ = outliers.drop_outliers(scored)
-    kept = kept.drop("score").checkpoint(eager=True)
-    train = sampling.stratified_split(kept).where(F.col("split") == sampling.TRAIN)
+    train = sampling.stratified_split(kept.drop("score")).where(F.col("split") == sampling.TRAIN)
     return train.select("row_id", "class_id", F.array(*names).alias("features")).checkpoint(eager=True)
 
 
@@ -583,7 +582,7 @@ def outlier_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flows per class removed by the isolation-forest cut, next to the class size."""
     from flowlens.operators import outliers
     df, names = _isolation_input(spark, tables_dir)
-    scored = df.select("row_id", "class_id").join(outliers.isolation_scores(df, names), "row_id")
+    scored = outliers.isolation_scores(df, names).select("row_id", "class_id", "score")
     scored = scored.checkpoint(eager=True)
     _, removed, _ = outliers.drop_outliers(scored)
     sizes = sampling.class_sizes(scored)

@@ -114,7 +114,7 @@ def prepare(flows: DataFrame, preset: Preset | str = "balanced", seed: int = 42,
     checkpoint_dir(df.sparkSession)
     forest = outliers.fit_isolation_forest(df, names, trees=trees, seed=seed)
     # Scores come from Python workers; materialize them once for the threshold passes.
-    scored = df.join(outliers.score_isolation(df, forest), "row_id").checkpoint(eager=True)
+    scored = outliers.score_isolation(df, forest).checkpoint(eager=True)
     kept, removed, threshold = outliers.drop_outliers(scored, contamination)
     kept = kept.drop("score")
 

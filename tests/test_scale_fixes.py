@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from flowlens.operators import neural, sampling, transforms
+from flowlens.operators import neural, outliers, sampling, transforms
 from flowlens.operators.selection import exact_quantiles
 
 
@@ -40,3 +41,30 @@ def test_training_batches_are_the_assigned_ones(spark):
     count = lambda df: sorted(map(tuple, df.collect()))
     assert count(stats.where("split = 'train'").select("shard", "batch", "n")) == count(
         want.groupBy("shard", "batch").count())
+
+
+def test_label_index_refuses_unseen_classes(spark):
+    index = transforms.index_labels(spark.createDataFrame([(2,), (7,), (2,)], "class_id int"))
+    rows = spark.createDataFrame([(1, 7), (2, 2)], "row_id long, class_id int")
+    found = transforms.apply_label_index(rows, index)
+    assert {r.row_id: r.label_index for r in found.collect()} == {1: 1, 2: 0}
+    unseen = spark.createDataFrame([(3, 5)], "row_id long, class_id int")
+    with pytest.raises(Exception, match="class not in the label index: 5"):
+        transforms.apply_label_index(unseen, index).collect()
+
+
+def test_outlier_scores_need_no_join(spark, capsys):
+    rows = spark.range(500).select(F.col("id").alias("row_id"), F.sqrt("id").alias("a"))
+    scored = outliers.isolation_scores(rows, ["a"], trees=10)
+    assert scored.columns == ["row_id", "a", "score"]
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "Join" not in plan and "Exchange" not in plan
+
+
+def test_box_cox_does_not_depend_on_partitions(spark):
+    values = [(float(v), None if i % 7 == 0 else float(v) ** 3, 2.0)
+              for i, v in enumerate(np.random.default_rng(3).lognormal(0.0, 1.0, 900))]
+    df = spark.createDataFrame(values, "a double, b double, c double")
+    one, many = (transforms.fit_box_cox(df.repartition(n), ["a", "b", "c"]) for n in (1, 7))
+    assert one["c"] == 1.0 and all(abs(one[c] - many[c]) < 1e-3 for c in one)
