@@ -206,9 +206,11 @@ def roc_curve_points(preds: DataFrame) -> DataFrame:
     return pts.unionByName(origin)
 
 
-def focal_loss_rows(preds: DataFrame, alpha: float = 1.0, gamma: float = 2.0) -> DataFrame:
+def focal_loss_rows(preds: DataFrame, alpha: float | dict[int, float] = 1.0, gamma: float = 2.0) -> DataFrame:
     """Per-row focal loss -alpha (1-p)^gamma ln p, p the true class's probability.
 
+    ``alpha`` is one weight for all rows or one per class id (1 for classes left out).
+
     From logits by log-softmax when present, else from the probability clipped
     to [1e-7, 1 - 1e-7]; rows with neither are skipped.
     """
@@ -218,13 +220,18 @@ def focal_loss_rows(preds: DataFrame, alpha: float = 1.0, gamma: float = 2.0) ->
                                 F.lit(CLIP_EPS)), F.lit(1 - CLIP_EPS))
     log_p = F.when(has_logits, log_p_logits).otherwise(F.log(p_prob))
     p = F.exp(log_p)
-    loss = -F.lit(alpha) * F.pow(1 - p, F.lit(gamma)) * log_p
+    if isinstance(alpha, dict):
+        by_class = F.create_map(*[F.lit(x) for c, a in alpha.items() for x in (int(c), float(a))])
+        weight = F.coalesce(F.try_element_at(by_class, F.col("class_id").cast("int")), F.lit(1.0))
+    else:
+        weight = F.lit(alpha)
+    loss = -weight * F.pow(1 - p, F.lit(gamma)) * log_p
     return (preds.where(has_logits | F.col("probability").isNotNull())
             .select("model", F.when(has_logits, "logits").otherwise("probability").alias("input"),
                     loss.alias("loss")))
 
 
-def focal_loss(preds: DataFrame, alpha: float = 1.0, gamma: float = 2.0) -> DataFrame:
+def focal_loss(preds: DataFrame, alpha: float | dict[int, float] = 1.0, gamma: float = 2.0) -> DataFrame:
     rows = focal_loss_rows(preds, alpha, gamma)
     return rows.groupBy("model").agg(
         F.when(F.max(F.col("input") == "logits"), "logits").otherwise("probability").alias("input"),

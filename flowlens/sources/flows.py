@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from flowlens.schema import FLOW_COLUMNS
 
@@ -86,17 +86,25 @@ def check_catalog(catalog: DataFrame, flow_columns: list[str]) -> list[str]:
 
 def read_flow_csv(spark: SparkSession, paths: list[str], names: list[str],
                   header: bool = False) -> DataFrame:
-    """Headerless CSV shards named by the catalog, all shards in one scan.
+    """Headerless CSV shards named by the catalog.
 
     Each path is a file or a folder of part files; ``shard`` is the 1-based
     position of its path in ``paths`` (arrival order). ``header=True`` skips
     each file's first line.
     """
-    schema = flow_schema(names)
-    df = (spark.read.schema(schema).option("header", header)
-          .option("mode", "PERMISSIVE").csv(paths)
-          .withColumn("_file", F.input_file_name()))
-    shard = F.lit(None).cast(IntegerType())
-    for i, p in reversed(list(enumerate(paths))):
-        shard = F.when(F.col("_file").contains(os.path.abspath(p).rstrip("/")), F.lit(i + 1)).otherwise(shard)
-    return df.withColumn("shard", shard).drop("_file")
+    reader = spark.read.schema(flow_schema(names)).option("header", header).option("mode", "PERMISSIVE")
+    return reduce(DataFrame.unionByName, [reader.csv(path).withColumn("shard", F.lit(i))
+                                          for i, path in enumerate(paths, start=1)])
+
+
+def import_flow_csv(spark: SparkSession, paths: list[str], names: list[str], table_dir: str,
+                    header: bool = False) -> DataFrame:
+    """Store CSV shards as a flow record table at ``table_dir``, which must not exist yet.
+
+    CSV exports carry no record numbers, so every line gets a ``flow_id`` of its
+    own here; once written it stays, however the table is read later. The result
+    has the layout of ``flow_records`` and is ready for cleaning.
+    """
+    numbered = read_flow_csv(spark, paths, names, header).withColumn("flow_id", F.monotonically_increasing_id())
+    numbered.select("flow_id", "shard", *names).write.parquet(table_dir)
+    return spark.read.parquet(table_dir)

@@ -165,6 +165,8 @@ def test_autoencoder_is_independent_of_sharding(spark):
         assert np.allclose(a.weights["params"][k], b.weights["params"][k], rtol=1e-9, atol=1e-12)
     errs = sorted((r.epoch, r.mse) for r in a.errors.where("split = 'train'").collect())
     assert errs[2][1] < errs[0][1]
+    per_row = neural.reconstruction_error(df.where("split = 'train'"), a.weights)
+    assert np.isclose(per_row.agg(F.avg("reconstruction_mse")).first()[0], errs[2][1])
 
 
 def test_box_cox_lambda_maximizes_likelihood(spark):
@@ -198,6 +200,25 @@ def test_csv_shards_round_trip(spark):
     expected = stored.drop("flow_id")
     assert back.count() == expected.count()
     assert back.select(*expected.columns).exceptAll(expected).count() == 0
+    many = read_flow_csv(spark, paths[:1] * 9 + [paths[1]], names)  # flows_1 stands in ten places
+    assert many.select("shard").distinct().count() == 10
+
+
+def test_imported_csv_cleans_like_the_stored_records(spark):
+    from flowlens.operators.clean import clean_flows
+    from flowlens.sources.flows import catalog_names, import_flow_csv, read_catalog, read_flow_records
+    src = tables_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="flowlens-import-")
+    stored = read_flow_records(spark, src).dropDuplicates(["flow_id"])
+    names = catalog_names(read_catalog(spark, src))
+    paths = [os.path.join(out, f"flows_{s}") for s in (1, 2, 3, 4)]
+    for s, path in enumerate(paths, start=1):
+        (stored.where(F.col("shard") == s).select(*names).write.option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
+    imported = import_flow_csv(spark, paths, names, os.path.join(out, "table"))
+    assert imported.select("flow_id").distinct().count() == stored.count()
+    got, want = (clean_flows(df).typed.drop("row_id") for df in (imported, stored))
+    assert want.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
 
 
 def test_catalog_mismatch_is_an_error(spark):

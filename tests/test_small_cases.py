@@ -101,6 +101,9 @@ def test_score_metrics(predictions, spark):
     assert [round(auc[c], 6) for c in range(3)] == [0.888889, 0.6875, 1.0]
     loss = metrics.focal_loss(predictions).first()
     assert loss.input == "probability" and round(loss.mean_loss, 6) == 0.299480
+    by_class = [metrics.focal_loss(predictions, alpha={c: 1.0 if c == k else 0.0 for c in range(3)}).first().sum_loss
+                for k in range(3)]
+    assert abs(sum(by_class) - loss.sum_loss) < 1e-12 and min(by_class) > 0
     weights = {r.class_id: r.weight for r in profile.class_weights(predictions).collect()}
     assert [round(weights[c], 6) for c in range(3)] == [0.666667, 1.0, 2.0]
 
