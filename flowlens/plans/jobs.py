@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowlens import schema
 from flowlens.operators import clean as clean_ops
 from flowlens.operators import sampling
-from flowlens.session import work_dir
+from flowlens.session import results_dir, work_dir
 from flowlens.sources import flows as src
 from flowlens.sources.reports import write_table
 
@@ -55,7 +55,7 @@ def ingest_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     src.check_catalog(src.read_catalog(spark, tables_dir),
                       [c for c in raw.columns if c not in ("flow_id", "shard")])
     distinct = clean_ops.distinct_flows(raw)
-    path = f"{work_dir(spark)}/flows"
+    path = f"{results_dir(spark, src.table_path(tables_dir, 'flow_records'))}/flows"
     write_table(distinct, path)
     return spark.read.parquet(path)
 
@@ -69,7 +69,7 @@ def label_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw label texts with their frequency and the class each maps to."""
     from flowlens.operators.profile import label_spellings as spellings
     labelled = clean_ops.label_flows(clean_ops.distinct_flows(src.read_flow_records(spark, tables_dir)))
-    write_table(clean_ops.quarantine(labelled), f"{work_dir(spark)}/quarantine")
+    write_table(clean_ops.quarantine(labelled), f"{results_dir(spark, src.table_path(tables_dir, 'flow_records'))}/quarantine")
     return spellings(labelled)
 
 
@@ -394,7 +394,7 @@ def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = _pairs(spark, tables_dir).persist()
     reports = {"report": m.classification_report(pairs), "confusion": m.confusion_matrix(pairs),
                "roc_labels": m.roc_from_labels(pairs)}
-    root = f"{work_dir(spark)}/reports/by_model"
+    root = f"{results_dir(spark, src.table_path(tables_dir, 'flow_predictions'))}/by_model"
     models = [r["model"] for r in pairs.select("model").distinct().collect()]
     counts = None
     for model in models:
@@ -410,7 +410,7 @@ def training_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-epoch loss and accuracy from batch statistics; the curve table is stored."""
     from flowlens.operators.metrics import training_curves as tc
     curves = tc(src.read_table(spark, tables_dir, "batch_stats"))
-    path = f"{work_dir(spark)}/curves"
+    path = f"{results_dir(spark, src.table_path(tables_dir, 'batch_stats'))}/curves"
     write_table(curves, path)
     return spark.read.parquet(path)
 
@@ -445,7 +445,7 @@ def drop_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     df, names = _isolation_input(spark, tables_dir)
     scored = outliers.isolation_scores(df, names).select("row_id", "class_id", "score")
     kept, removed, _ = outliers.drop_outliers(scored.checkpoint(eager=True))
-    write_table(removed, f"{work_dir(spark)}/outliers_removed")
+    write_table(removed, f"{results_dir(spark, src.table_path(tables_dir, 'flow_records'))}/outliers_removed")
     return kept.select("row_id", "class_id", "score")
 
 
@@ -494,7 +494,7 @@ def rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = out.checkpoint(eager=True)
     write_table(sampling.class_sizes(train).withColumn("stage", F.lit("before"))
                 .unionByName(after.withColumn("stage", F.lit("after"))),
-                f"{work_dir(spark)}/rebalance_counts")
+                f"{results_dir(spark, src.table_path(tables_dir, 'flow_records'))}/rebalance_counts")
     return out
 
 
@@ -508,12 +508,16 @@ def _prepared(spark, tables_dir, preset, with_names=False, reuse=False):
     """Run one preparation preset and store its rows, removals and class counts.
 
     With ``reuse``, a preparation already stored for the same input is read
-    back instead (model jobs use this; the preparation jobs always rerun).
+    back instead (model jobs use this; the preparation jobs always rerun). A
+    rerun gets a folder of its own, so earlier results stay readable.
     """
     from flowlens.plans.prepare import prepare
-    from flowlens.session import path_exists
+    from flowlens.session import path_exists, scratch_path
     base = _prepared_base(spark, tables_dir, preset)
-    if not (reuse and path_exists(spark, f"{base}/names/_SUCCESS")):
+    known = path_exists(spark, f"{base}/names/_SUCCESS")
+    if known and not reuse:
+        base = scratch_path(spark, preset)
+    if not (known and reuse):
         result = prepare(cleaned(spark, tables_dir).flows, preset)
         write_table(result.rows, f"{base}/rows")
         write_table(result.removed_per_class, f"{base}/outliers_removed")
@@ -557,8 +561,7 @@ def prepare_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shards (4 up to 8 million rows) and mini-batches of 512 rows of the neural preparation,
-    for epochs 0 and 1."""
+    """Shards and mini-batches of 512 rows of the neural preparation, for epochs 0 and 1."""
     return sampling.assign_batches(stored_preparation(spark, tables_dir, "neural"))
 
 

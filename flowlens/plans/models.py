@@ -1,8 +1,8 @@
 """Model jobs: train on a preparation preset, predict, evaluate, store models and timings.
 
-Fitted models are saved under ``work_dir/models/<name>`` and reloaded for
-scoring, so a later job (or another cluster) scores with exactly the stored
-model. Fit and predict seconds go to ``work_dir/run_log/<name>``.
+Fitted models and their results are saved under ``work_dir/models/<input>`` and
+reloaded for scoring, so a later job (or another cluster) scores with exactly the
+stored model, and inputs never mix. Fit and predict seconds go to ``work_dir/run_log/<name>``.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def train_and_predict(spark: SparkSession, prepared: DataFrame, name: str,
     start = time.time()
     test = prepared.where(F.col("split") == TEST).select("row_id", "split", "class_id", "features")
     out = trees.predict(reloaded, test).drop("features")
-    stored = write_table(out, f"{work_dir(spark)}/predictions/{name}")
+    stored = write_table(out, f"{path}-predictions")
     record_timings(spark, name, {("fit", 0): fit_s, ("evaluate", 0): time.time() - start})
     return spark.read.parquet(stored)
 
@@ -74,14 +74,13 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The tree is trained and stored first when no stored model exists yet.
     """
+    from flowlens.session import path_exists
     prepared = jobs.stored_preparation(spark, tables_dir, "balanced")
     path = _model_path(spark, tables_dir, "decision_tree")
-    try:
-        model = trees.load("decision_tree", path)
-    except Exception:
+    if not path_exists(spark, f"{path}/data/_SUCCESS"):
         fitted, _ = trees.fit(trees.decision_tree(), prepared.where(F.col("split") == TRAIN))
-        model = trees.load("decision_tree", trees.save(fitted, path))
-    return trees.predict(model, prepared).drop("features")
+        trees.save(fitted, path)
+    return trees.predict(trees.load("decision_tree", path), prepared).drop("features")
 
 
 def run_experiment(spark: SparkSession, tables_dir: str, model: str = "decision_tree") -> DataFrame:
@@ -93,7 +92,7 @@ def run_experiment(spark: SparkSession, tables_dir: str, model: str = "decision_
                               _model_path(spark, tables_dir, model))
     preds = preds.withColumn("model", F.lit(model))
     pairs = metrics.pair_counts(preds)
-    root = f"{work_dir(spark)}/reports/experiments"
+    root = _model_path(spark, tables_dir, "experiments")
     write_report(metrics.confusion_matrix(pairs), root, model, "confusion")
     path = write_report(metrics.classification_report(pairs), root, model, "report")
     return spark.read.parquet(path).select(F.lit(model).alias("model"), "row", "precision",
@@ -105,11 +104,11 @@ def dense_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from flowlens.operators import neural
     prepared = jobs.stored_preparation(spark, tables_dir, "neural")
     result = neural.train_dense_classifier(prepared, epochs=100)
-    neural.save_weights(spark, result.weights, _model_path(spark, tables_dir, "dense_classifier"))
+    model = neural.save_weights(spark, result.weights, _model_path(spark, tables_dir, "dense_classifier"))
     record_timings(spark, "dense_mlp", result.timings)
     preds = neural.predict_dense(prepared.where(F.col("split") == TEST), result.weights)
-    write_table(preds, f"{work_dir(spark)}/predictions/dense_classifier")
-    path = write_table(result.batch_stats, f"{work_dir(spark)}/batch_stats/dense_classifier")
+    write_table(preds, f"{model}-predictions")
+    path = write_table(result.batch_stats, f"{model}-batches")
     return spark.read.parquet(path)
 
 
@@ -118,8 +117,8 @@ def autoencoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     from flowlens.operators import neural
     prepared = jobs.stored_preparation(spark, tables_dir, "base")
     result = neural.train_autoencoder(prepared, epochs=3)
-    neural.save_weights(spark, result.weights, _model_path(spark, tables_dir, "autoencoder"))
-    path = write_table(result.errors, f"{work_dir(spark)}/autoencoder_errors")
+    model = neural.save_weights(spark, result.weights, _model_path(spark, tables_dir, "autoencoder"))
+    path = write_table(result.errors, f"{model}-errors")
     return spark.read.parquet(path)
 
 

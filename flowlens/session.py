@@ -104,6 +104,11 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
 
 
+def results_dir(spark: SparkSession, table_path: str) -> str:
+    """Folder for results computed from one table, apart from those of any other input."""
+    return f"{work_dir(spark)}/results/{input_fingerprint(spark, table_path)}"
+
+
 _SHIPPED: set = set()
 
 
