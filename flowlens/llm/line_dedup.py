@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ _KEPT_BITS = 49    # of a hash, below its bucket's rank
 _BROADCAST_ROWS = 5_000_000
 _RUNS_PER_PART = 4_000_000    # of the corpus, for each part of the index
 _ENTRIES_AT_ONCE = 4_000_000  # of the index in the memory of one task
-_ENTRY = ("token", "key", "id", "line", "n", "place")
+_ENTRY = ("token", "key", "n", "place")
 
 
 def _lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -71,15 +70,13 @@ def _rarest_first(counts: np.ndarray, runs: np.ndarray, ranks: np.ndarray) -> tu
     return np.bincount(line[new], minlength=len(counts)), tokens[new]
 
 
-def prefix_index(docs: DataFrame, ranks: np.ndarray, parts: int, similarity: float, shingle: int, id_col: str,
+def prefix_index(docs: DataFrame, ranks: np.ndarray, parts: int, similarity: float, shingle: int,
                  text_col: str) -> DataFrame:
     """The rarest runs of every line, packed into one row for each block of texts and part of the index."""
-    kind = docs.schema[id_col].dataType.simpleString()
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_blocks(batch, 1, 1 << 22):
-                text, line, counts, runs = line_runs(texts, shingle)
+            for _, texts in text_blocks(batch, 0, 1 << 22):
+                _, _, counts, runs = line_runs(texts, shingle)
                 n, tokens = _rarest_first(counts, runs, ranks)
                 of = np.repeat(np.arange(len(n)), n)
                 place = np.arange(len(tokens)) - np.repeat(np.cumsum(n) - n, n)
@@ -88,50 +85,41 @@ def prefix_index(docs: DataFrame, ranks: np.ndarray, parts: int, similarity: flo
                 prefix = prefix[np.argsort(part, kind="stable")]
                 of, sizes = of[prefix], np.bincount(part, minlength=parts)
                 used = np.flatnonzero(sizes)
-                columns = [tokens[prefix], line_keys(counts, runs).view(np.int64)[of],
-                           batch.column(0).take(pa.array(first + text[of])), line[of].astype(np.int32),
-                           n[of].astype(np.int32), place[prefix].astype(np.int32)]
+                columns = [tokens[prefix], line_keys(counts, runs).view(np.int64)[of], n[of].astype(np.int32),
+                           place[prefix].astype(np.int32)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(used, pa.int32()), *[_lists(c, sizes[used]) for c in columns]], ["part", *_ENTRY])
 
-    return docs.select(id_col, text_col).mapInArrow(
-        scan, f"part int, token array<long>, key array<long>, id array<{kind}>, line array<int>, n array<int>, "
-              "place array<int>")
+    return docs.select(text_col).mapInArrow(
+        scan, "part int, token array<long>, key array<long>, n array<int>, place array<int>")
 
 
-def meetings(index: DataFrame, parts: int) -> DataFrame:
-    """Entries whose run stands in the prefix of other lines too, each with the earliest such line (``_2``).
+def shared_entries(index: DataFrame, parts: int) -> DataFrame:
+    """Distinct entries whose run stands in the prefix of several different lines.
 
-    A task holds one entry for each distinct run of its part and a bounded
-    number of others, however many lines share a run.
+    A task merges its part in portions.  It carries on one entry for each
+    distinct run, so it holds a bounded number of others however many lines
+    share a run, and every entry that meets another leaves the task.
     """
-    kind = index.schema["id"].dataType.elementType.simpleString()
-    names = [*_ENTRY, *[f"{c}_2" for c in _ENTRY[1:]]]
-
     def merge(entries: pa.Table) -> tuple[pa.Table, pa.Table]:
-        """The earliest entry of each run, and the shared entries beside theirs."""
+        """One entry of each run, and all entries of the runs that different lines share."""
         token = entries["token"].to_numpy()
         order = np.argsort(token)
         same = token[order][1:] == token[order][:-1]
-        shared = np.zeros(len(token), bool)
-        shared[order[1:][same]] = shared[order[:-1][same]] = True
-        single, entries = entries.filter(pa.array(~shared)), entries.filter(pa.array(shared)).combine_chunks()
-        token, key, line = (entries[c].to_numpy() for c in ("token", "key", "line"))
-        rank = pc.rank(entries["id"], sort_keys="ascending", null_placement="at_start", tiebreaker="min").to_numpy()
-        order = np.lexsort((line, rank, key, token))
-        new = np.ones(len(order), bool)  # equal lines meet once
-        new[1:] = (token[order][1:] != token[order][:-1]) | (key[order][1:] != key[order][:-1])
-        order = order[new]
-        order = order[np.lexsort((key[order], line[order], rank[order], token[order]))]
+        often = np.zeros(len(token), bool)
+        often[order[1:][same]] = often[order[:-1][same]] = True
+        single, entries = entries.filter(pa.array(~often)), entries.filter(pa.array(often)).combine_chunks()
+        token, key = entries["token"].to_numpy(), entries["key"].to_numpy()
+        order = np.lexsort((key, token))
+        token, key = token[order], key[order]
+        new = np.ones(len(order), bool)  # equal lines count once
+        new[1:] = (token[1:] != token[:-1]) | (key[1:] != key[:-1])
+        order, token = order[new], token[new]
         new = np.ones(len(order), bool)
-        new[1:] = token[order][1:] != token[order][:-1]
-        leaders = order[new]
+        new[1:] = token[1:] != token[:-1]
         met = np.diff(np.append(np.flatnonzero(new), len(order)))
-        several = np.repeat(met > 1, met)
-        rows = entries.take(pa.array(order[several]))
-        beside = entries.take(pa.array(np.repeat(leaders, met)[several]))
-        return (pa.concat_tables([single, entries.take(pa.array(leaders))]),
-                pa.table([*rows.columns, *beside.columns[1:]], names))
+        return (pa.concat_tables([single, entries.take(pa.array(order[new]))]),
+                entries.take(pa.array(order[np.repeat(met > 1, met)])))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, waiting, size = [], [], 0
@@ -145,9 +133,8 @@ def meetings(index: DataFrame, parts: int) -> DataFrame:
         if waiting:
             yield from merge(pa.concat_tables([*known, *waiting]))[1].to_batches(100_000)
 
-    types = ("long", kind, "int", "int", "int")
-    fields = [f"{c} {t}" for c, t in zip(names, ("long", *types, *types), strict=True)]
-    return index.repartitionById(parts, "part").mapInArrow(scan, ", ".join(fields))
+    return (index.repartitionById(parts, "part").mapInArrow(scan, "token long, key long, n int, place int")
+            .distinct())  # portions can repeat an entry
 
 
 def _needed(similarity: float) -> Column:
@@ -162,15 +149,25 @@ def _possible(similarity: float) -> Column:
             & (F.least(place, other_place) + F.least(n - place, other_n - other_place) >= _needed(similarity)))
 
 
+def candidate_pairs(entries: DataFrame, similarity: float) -> DataFrame:
+    """``key`` < ``key_2`` of all different lines that their shared prefix runs allow to be similar enough."""
+    other = entries.select("token", *[F.col(c).alias(f"{c}_2") for c in _ENTRY[1:]])
+    # What two lines share is in both prefixes or stands behind the last run that both prefixes have.
+    behind = F.min(F.least(F.col("n") - F.col("place"), F.col("n_2") - F.col("place_2"))) - 1
+    return (entries.join(other, "token").where((F.col("key") < F.col("key_2")) & _possible(similarity))
+            .groupBy("key", "key_2").agg(F.first("n").alias("n"), F.first("n_2").alias("n_2"),
+                                         (F.count("*") + behind).alias("most"))
+            .where(F.col("most") >= _needed(similarity)).select("key", "key_2"))
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Lines to remove because an earlier line is equal or has a Jaccard similarity of ``similarity`` or more.
 
     Lines are compared as sets of runs of ``shingle`` words.  Two similar sets
     share a run among their rarest, so lines meet in an index of these prefixes.
-    A line is first compared with the earliest under each of its prefix runs;
-    only lines without a match there are compared with all others, so a passage
-    with very many variants does not emit its pairs.
+    Every two different lines that can be similar are compared whole; which of
+    them is earlier is decided by their first occurrences in the whole corpus.
 
     One row per document: ``id_col``, ``n_lines`` (with a word) and ``removed``
     (ascending line numbers from 0).  Earlier means a smaller id (null first),
@@ -187,28 +184,20 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
     ranks = np.argsort(np.argsort(tally, kind="stable"))
     parts = 1 + int(tally.sum()) // _RUNS_PER_PART
 
-    met = store(meetings(prefix_index(docs, ranks, parts, similarity, shingle, id_col, text_col), parts), "met")
     documents = scanned.where("lines is not null").dropDuplicates(["row"])
     lines = documents.select("row", "id", F.explode(F.arrays_zip("lines", "keys")).alias("at")).select(
         "row", "id", F.col("at.lines").alias("line"), F.col("at.keys").alias("key"))
+    place = F.struct("id", "line", "row")
+    firsts = store(lines.groupBy("key").agg(F.min(place).alias("first")), "firsts")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(store(pairs.select("key", "key_2").distinct(), "pairs"), lines, docs, ranks, similarity,
-                         shingle, id_col, text_col)
-
-    matched = verified(met.where((F.col("key") != F.col("key_2")) & _possible(similarity)))
-    left = met.select(*_ENTRY).join(matched, "key", "left_anti").distinct()
-    other = met.select("token", *[F.col(c).alias(f"{c}_2") for c in _ENTRY[1:]]).distinct()
-    earlier = F.struct("id_2", "line_2", "key_2") < F.struct("id", "line", "key")
-    # The first run that two lines share bounds what they share in all.
-    rest = (left.join(other, "token").where(earlier & _possible(similarity)).groupBy("key", "key_2")
-            .agg(*[F.first(c).alias(c) for c in ("n", "n_2")],
-                 F.max(F.least(F.col("n") - F.col("place"), F.col("n_2") - F.col("place_2"))).alias("most")))
-    matched = matched.union(verified(rest.where(F.col("most") >= _needed(similarity))))
+    entries = store(shared_entries(prefix_index(docs, ranks, parts, similarity, shingle, text_col), parts), "entries")
+    pairs = store(candidate_pairs(entries, similarity), "pairs")
+    links = similar_pairs(pairs, firsts, docs, ranks, similarity, shingle, id_col, text_col)
 
-    place = F.struct("id", "line", "row")
-    first = lines.groupBy("key").agg(F.min(place).alias("first"))
-    removed = (lines.join(first, "key").join(matched.distinct().withColumn("similar", F.lit(True)), "key", "left")
+    matched = (links.join(firsts, "key").join(firsts.select(F.col("key").alias("key_2"), F.col("first").alias("first_2")), "key_2")
+               .select(F.when(F.struct("first.id", "first.line", "key") < F.struct("first_2.id", "first_2.line", "key_2"),
+                              F.col("key_2")).otherwise(F.col("key")).alias("key")).distinct())
+    removed = (lines.join(firsts, "key").join(matched.withColumn("similar", F.lit(True)), "key", "left")
                .where(F.col("similar") | (place != F.col("first")))
                .groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("removed")))
     return (scanned.where("lines is not null").join(removed, "row", "left")
@@ -216,11 +205,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
                     F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, docs: DataFrame, ranks: np.ndarray, similarity: float, shingle: int,
-              id_col: str, text_col: str) -> DataFrame:
-    """``key`` of the sets whose similarity to the second of a pair is high enough, from their whole run sets."""
+def similar_pairs(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, ranks: np.ndarray, similarity: float,
+                  shingle: int, id_col: str, text_col: str) -> DataFrame:
+    """The pairs of lines whose whole run sets are similar enough."""
     wanted = pairs.select("key").union(pairs.select("key_2")).distinct()
-    holders = store(lines.join(wanted, "key").groupBy("key").agg(F.min("row").alias("row")), "wanted")
+    holders = store(firsts.join(wanted, "key").select("key", "first.row"), "wanted")
     rows = holders.groupBy(F.col("row").alias("_row")).agg(F.collect_list("key").alias("_keys"))
     if holders.count() <= _BROADCAST_ROWS:  # 8 bytes each; beyond that Spark shuffles the texts
         rows = F.broadcast(rows)
@@ -240,7 +229,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, docs: DataFrame, ranks: np.nda
     return store(pairs.join(sets, "key")
                  .join(sets.select(F.col("key").alias("key_2"), F.col("tokens").alias("tokens_2")), "key_2")
                  .where(shared >= similarity * (F.size("tokens") + F.size("tokens_2") - shared) - 1e-9)
-                 .select("key").distinct(), "matched")
+                 .select("key", "key_2"), "links")
 
 
 def without_lines(text: Column, removed: Column) -> Column:

@@ -223,6 +223,20 @@ def test_lines_meet_across_portions_of_the_index(spark, monkeypatch):
     assert got == plain.repeated_lines(texts)
 
 
+def test_first_copy_stays_when_similar_lines_arrive_in_several_portions(spark, monkeypatch):
+    monkeypatch.setattr("flowlens.llm.line_dedup._ENTRIES_AT_ONCE", 1)
+    base = [f"w{i}" for i in range(40)]
+    line, similar = " ".join(base), " ".join([*base[:-1], "other"])
+    texts = [(3, line), (2, similar), (1, line)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        found = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+        assert {r.doc_id: r.removed for r in repeated_lines(found).collect()} == {1: [], 2: [0], 3: [0]}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_urls_follow_the_longest_rule_then_the_models(spark):
     rules = {"org/": "allow", "a.org/x": "block", "com/": "block"}
     urls = [(1, "http://A.org/x?q"), (2, "http://b.a.org/xy#z"), (3, "https://a.org/y"), (4, "no url"), (5, None),
