@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.common import python_ready, row_key, store
+from flowlens.llm.components import connected_components
 from flowlens.llm.line_runs import line_keys, line_runs, text_blocks
 
 BUCKET_BITS = 14   # rarity is counted in 2**14 buckets of hashes, whatever the corpus
@@ -169,8 +170,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
     Every two different lines that can be similar are compared whole; which of
     them is earlier is decided by their first occurrences in the whole corpus.
 
-    One row per document: ``id_col``, ``n_lines`` (with a word) and ``removed``
-    (ascending line numbers from 0).  Earlier means a smaller id (null first),
+    One row per document: ``id_col``, ``n_lines`` (with a word), ``removed``
+    (ascending line numbers from 0), ``n_links`` (for each of its lines, how many
+    different lines of the corpus are similar to it) and ``class_id`` (the smallest
+    id that equal or similar lines lead to, its own included).  Earlier means a smaller id (null first),
     then a smaller line number, then a smaller hash.  Null and blank texts have
     no lines; rows that repeat id and text are one document, so they get the
     same result each.
@@ -194,15 +197,34 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
     pairs = store(candidate_pairs(entries, similarity), "pairs")
     links = similar_pairs(pairs, firsts, docs, ranks, similarity, shingle, id_col, text_col)
 
-    matched = (links.join(firsts, "key").join(firsts.select(F.col("key").alias("key_2"), F.col("first").alias("first_2")), "key_2")
-               .select(F.when(F.struct("first.id", "first.line", "key") < F.struct("first_2.id", "first_2.line", "key_2"),
-                              F.col("key_2")).otherwise(F.col("key")).alias("key")).distinct())
-    removed = (lines.join(firsts, "key").join(matched.withColumn("similar", F.lit(True)), "key", "left")
-               .where(F.col("similar") | (place != F.col("first")))
-               .groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("removed")))
-    return (scanned.where("lines is not null").join(removed, "row", "left")
+    ends = store(links.join(firsts, "key").join(firsts.select(F.col("key").alias("key_2"), F.col("first").alias("first_2")),
+                                                "key_2"), "ends")
+    turned = ends.select(F.col("key_2").alias("key"), F.col("first_2").alias("first"), F.col("key").alias("key_2"),
+                         F.col("first").alias("first_2"))
+    earlier = F.struct("first_2.id", "first_2.line", "key_2") < F.struct("first.id", "first.line", "key")
+    linked = ends.select(turned.columns).union(turned).groupBy("key").agg(
+        F.count("*").alias("links"), F.max(earlier).alias("similar"))
+
+    again = place != F.col("first")
+    marked = store(lines.join(firsts, "key").join(linked, "key", "left").where(again | F.col("links").isNotNull())
+                   .groupBy("row").agg(F.array_sort(F.collect_set(F.when(again | F.col("similar"), F.col("line")))).alias("removed"),
+                                       F.sum("links").alias("n_links"),
+                                       F.collect_set(F.when(again, F.col("first.row"))).alias("copied")), "marked")
+    classes = document_classes(documents.select("row", "id"), marked.select("row", F.explode("copied")).union(
+        ends.select("first.row", "first_2.row")).toDF("a", "b"))
+    return (scanned.where("lines is not null").join(marked, "row", "left").join(classes, "row", "left")
             .select(F.col("id").alias(id_col), F.size("lines").cast("long").alias("n_lines"),
-                    F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
+                    F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
+                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("class_id", "id").alias("class_id")))
+
+
+def document_classes(documents: DataFrame, edges: DataFrame) -> DataFrame:
+    """``row`` and ``class_id``, the smallest id that links lead to, of every document with a link to another."""
+    groups = store(connected_components(edges), "classes")
+    members = groups.join(documents, groups["node"] == documents["row"])
+    smallest = members.groupBy("component").agg(F.min("id").alias("class_id"))
+    return groups.join(smallest, "component").select(F.col("node").alias("row"), "class_id")
 
 
 def similar_pairs(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, ranks: np.ndarray, similarity: float,

@@ -110,6 +110,7 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of each document that nearly repeat an earlier line of the corpus."""
+    """Lines of each document that nearly repeat an earlier line of the corpus, and the class that such lines join."""
     found = repeated_lines(table(spark, tables_dir, "documents"))
-    return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
+    return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed",
+                        "n_links", "class_id")

@@ -74,3 +74,20 @@ def repeated_lines(rows, similarity=0.8, shingle=5):
                     out[key].append(i)
                 seen.append(runs)
     return out
+
+
+def line_links(rows, similarity=0.8, shingle=5):
+    """Links of its lines to different lines, and the smallest linked id, per distinct id."""
+    held = {}
+    for key, text in rows:
+        held[key] = []
+        for words in map(SPACED.findall, (text or "").split("\n")):
+            if words:
+                held[key].append(frozenset(tuple(words[k:k + shingle]) for k in range(max(1, len(words) - shingle + 1))))
+    owners = {}
+    for key, sets in held.items():
+        for s in sets:
+            owners.setdefault(s, []).append(key)
+    near = {s: [o for o in owners if o != s and len(o & s) >= similarity * len(o | s) - 1e-9] for s in owners}
+    found = groups(held, [(owners[s][0], k) for s in owners for o in [s, *near[s]] for k in owners[o]])
+    return {key: (sum(len(near[s]) for s in sets), found[key]) for key, sets in held.items()}

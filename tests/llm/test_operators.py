@@ -237,6 +237,16 @@ def test_first_copy_stays_when_similar_lines_arrive_in_several_portions(spark, m
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
+def test_lines_keep_all_links_to_different_lines(spark):
+    base = [f"w{i}" for i in range(60)]
+    texts = [(9, "alone"), (8, "a line of its own\nshared by two"), (7, "shared by two"), (6, None)]
+    for i in range(12):  # made-up variants that are similar to some of the others
+        texts.append((20 + i, " ".join([*base[i:], *[f"v{k}" for k in range(i)]])))
+    found = repeated_lines(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
+    got = {r.doc_id: (r.n_links, r.class_id) for r in found.collect()}
+    assert got == plain.line_links(texts) and max(n for n, _ in got.values()) > 2
+
+
 def test_urls_follow_the_longest_rule_then_the_models(spark):
     rules = {"org/": "allow", "a.org/x": "block", "com/": "block"}
     urls = [(1, "http://A.org/x?q"), (2, "http://b.a.org/xy#z"), (3, "https://a.org/y"), (4, "no url"), (5, None),
