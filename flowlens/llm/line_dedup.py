@@ -31,33 +31,35 @@ def _lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 def document_lines(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
-    """``row``, ``id``, ``lines`` (numbers of those with a word) and ``keys`` (a hash of each) per document.
+    """``copy``, ``row``, ``id``, ``lines`` (numbers of those with a word) and ``keys`` (a hash of each) per document.
 
+    ``copy`` tells all rows apart; rows that repeat id and text share ``row``.
     One more row for each task, without ``lines``, holds in ``tally`` how many
     runs fell into each bucket of hashes.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, names = np.zeros(1 << BUCKET_BITS, np.int64), ["row", "id", "lines", "keys", "tally"]
+        tally, names = np.zeros(1 << BUCKET_BITS, np.int64), ["copy", "row", "id", "lines", "keys", "tally"]
         id_type = pa.null()
         for batch in batches:
-            id_type = batch.schema.field(1).type
-            for first, texts in text_blocks(batch, 2):
+            id_type = batch.schema.field(2).type
+            for first, texts in text_blocks(batch, 3):
                 text, line, counts, runs = line_runs(texts, shingle)
                 tally += np.bincount((runs >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(tally))
                 per_text = np.bincount(text, minlength=len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), batch.column(1).slice(first, len(texts)),
+                    [*[batch.column(i).slice(first, len(texts)) for i in range(3)],
                      _lists(line.astype(np.int32), per_text), _lists(line_keys(counts, runs).view(np.int64), per_text),
                      pa.nulls(len(texts), pa.list_(pa.int64()))], names)
         if tally.any():
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(1, pa.int64()), pa.nulls(1, id_type), pa.nulls(1, pa.list_(pa.int32())),
+                [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, id_type), pa.nulls(1, pa.list_(pa.int32())),
                  pa.nulls(1, pa.list_(pa.int64())), _lists(tally, np.array([len(tally)]))], names)
 
-    return (docs.select(row_key(docs, id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col))
-            .mapInArrow(scan, f"row long, id {kind}, lines array<int>, keys array<long>, tally array<long>"))
+    return (docs.select(F.monotonically_increasing_id().alias("copy"), row_key(docs, id_col, text_col).alias("row"),
+                        F.col(id_col).alias("id"), F.col(text_col))
+            .mapInArrow(scan, f"copy long, row long, id {kind}, lines array<int>, keys array<long>, tally array<long>"))
 
 
 def _rarest_first(counts: np.ndarray, runs: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,8 +177,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
     different lines of the corpus are similar to it) and ``class_id`` (the smallest
     id that equal or similar lines lead to, its own included).  Earlier means a smaller id (null first),
     then a smaller line number, then a smaller hash.  Null and blank texts have
-    no lines; rows that repeat id and text are one document, so they get the
-    same result each.
+    no lines.  Of rows that repeat id and text, one counts as the earliest.
     """
     python_ready(docs.sparkSession)
     scanned = store(document_lines(docs, shingle, id_col, text_col), "lines")
@@ -187,10 +188,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
     ranks = np.argsort(np.argsort(tally, kind="stable"))
     parts = 1 + int(tally.sum()) // _RUNS_PER_PART
 
-    documents = scanned.where("lines is not null").dropDuplicates(["row"])
-    lines = documents.select("row", "id", F.explode(F.arrays_zip("lines", "keys")).alias("at")).select(
-        "row", "id", F.col("at.lines").alias("line"), F.col("at.keys").alias("key"))
-    place = F.struct("id", "line", "row")
+    documents = scanned.where("lines is not null")
+    lines = documents.select("copy", "row", "id", F.explode(F.arrays_zip("lines", "keys")).alias("at")).select(
+        "copy", "row", "id", F.col("at.lines").alias("line"), F.col("at.keys").alias("key"))
+    place = F.struct("id", "line", "row", "copy")
     firsts = store(lines.groupBy("key").agg(F.min(place).alias("first")), "firsts")
 
     entries = store(shared_entries(prefix_index(docs, ranks, parts, similarity, shingle, text_col), parts), "entries")
@@ -207,12 +208,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
 
     again = place != F.col("first")
     marked = store(lines.join(firsts, "key").join(linked, "key", "left").where(again | F.col("links").isNotNull())
-                   .groupBy("row").agg(F.array_sort(F.collect_set(F.when(again | F.col("similar"), F.col("line")))).alias("removed"),
+                   .groupBy("copy").agg(F.array_sort(F.collect_set(F.when(again | F.col("similar"), F.col("line")))).alias("removed"),
                                        F.sum("links").alias("n_links"),
-                                       F.collect_set(F.when(again, F.col("first.row"))).alias("copied")), "marked")
-    classes = document_classes(documents.select("row", "id"), marked.select("row", F.explode("copied")).union(
-        ends.select("first.row", "first_2.row")).toDF("a", "b"))
-    return (scanned.where("lines is not null").join(marked, "row", "left").join(classes, "row", "left")
+                                       F.collect_set(F.when(again, F.col("first.copy"))).alias("copied")), "marked")
+    classes = document_classes(documents.select("copy", "id"), marked.select("copy", F.explode("copied")).union(
+        ends.select("first.copy", "first_2.copy")).toDF("a", "b"))
+    return (documents.join(marked, "copy", "left").join(classes, "copy", "left")
             .select(F.col("id").alias(id_col), F.size("lines").cast("long").alias("n_lines"),
                     F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
@@ -220,11 +221,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
 
 
 def document_classes(documents: DataFrame, edges: DataFrame) -> DataFrame:
-    """``row`` and ``class_id``, the smallest id that links lead to, of every document with a link to another."""
+    """``copy`` and ``class_id``, the smallest id that links lead to, of every document with a link to another."""
     groups = store(connected_components(edges), "classes")
-    members = groups.join(documents, groups["node"] == documents["row"])
+    members = groups.join(documents, groups["node"] == documents["copy"])
     smallest = members.groupBy("component").agg(F.min("id").alias("class_id"))
-    return groups.join(smallest, "component").select(F.col("node").alias("row"), "class_id")
+    return groups.join(smallest, "component").select(F.col("node").alias("copy"), "class_id")
 
 
 def similar_pairs(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, ranks: np.ndarray, similarity: float,

@@ -247,6 +247,13 @@ def test_lines_keep_all_links_to_different_lines(spark):
     assert got == plain.line_links(texts) and max(n for n, _ in got.values()) > 2
 
 
+def test_one_of_several_equal_rows_keeps_its_lines(spark):
+    texts = [(1, "a b c\nd e f")] * 3 + [(None, "g h i")] * 2
+    found = repeated_lines(spark.createDataFrame(texts, "doc_id long, text string").repartition(2))
+    assert sorted((r.doc_id or 0, r.removed) for r in found.collect()) == [
+        (0, []), (0, [0]), (1, []), (1, [0, 1]), (1, [0, 1])]
+
+
 def test_urls_follow_the_longest_rule_then_the_models(spark):
     rules = {"org/": "allow", "a.org/x": "block", "com/": "block"}
     urls = [(1, "http://A.org/x?q"), (2, "http://b.a.org/xy#z"), (3, "https://a.org/y"), (4, "no url"), (5, None),
