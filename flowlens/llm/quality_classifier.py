@@ -59,14 +59,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     Rows with a null label are left out; an id with several labels counts with
-    each.  Labels without a document are ignored.
+    each.  Labels without a document are ignored.  Repeated labels count once,
+    and of the rows that share an id one is used, so none can crowd out others.
     """
-    chosen = (labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("_label"))
+    chosen = (labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("_label")).distinct()
               .orderBy(F.xxhash64(id_col), id_col, "_label").limit(max_rows))
     python_ready(docs.sparkSession)
     known = docs.join(F.broadcast(chosen), id_col)  # no more than max_rows pairs of numbers
-    rows = (known.select("_label", features(F.col(text_col)).alias("features"))
-            .orderBy("_label", "features").limit(4 * max_rows).toArrow())
+    rows = (known.select(id_col, "_label", F.xxhash64(text_col).alias("_text"), features(F.col(text_col)).alias("features"))
+            .groupBy(id_col, "_label").agg(F.min_by("features", "_text").alias("features"))
+            .select("_label", "features").orderBy("_label", "features").toArrow())
     y = np.array(rows["_label"].to_pylist(), float)
     x = np.array(rows["features"].to_pylist(), float).reshape(len(y), len(FEATURES))
     return AdditiveModel.fit(x, y)

@@ -169,6 +169,16 @@ def test_quality_scores_part_held_out_documents(spark):
     assert all(0 <= r[0] <= 1 for r in odd.select(quality_score(F.col("text"), model)).collect())
 
 
+def test_a_repeated_id_crowds_no_label_out(spark):
+    good, bad = "Some plain words make a sentence, and it ends here. ", "# $ % # $ % <> | "
+    texts = [(i, (bad if i % 2 else good) * (1 + i % 7)) for i in range(200)] + [(1, bad)] * 1000  # made up
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)] + [(1, 0)] * 1000, "doc_id long, quality int")
+    model = train_quality_model(docs, labels, max_rows=200)
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", quality_score(F.col("text"), model).alias("score")).collect()}
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_rule_counts_and_votes(docs):
     counts = quality_rules.text_counts(docs)
     got = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in counts.collect()}
