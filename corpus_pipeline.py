@@ -43,12 +43,13 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target sizes."""
-    keyed = docs.withColumn("_key", row_key(docs, "doc_id", "text"))
+    keyed = docs.withColumn("_key", F.xxhash64(row_key(docs, "doc_id", "text"), "source"))
     sized = keyed.select(F.col("_key").alias("key"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                          .cast("long").alias("size"))
     copies = (mix_sources(sized, by_turns(docs.select("source").distinct())).where("copies > 0")
-              .groupBy(F.col("key").alias("_key")).agg(F.max("copies").alias("_copies")))
-    repeated = keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+              .select(F.col("key").alias("_key"), F.col("copies").alias("_copies")))  # one for each row, equal ones too
+    repeated = (keyed.dropDuplicates(["_key"]).join(copies, "_key")
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))))
     return repeated.select(docs.columns)
 
 

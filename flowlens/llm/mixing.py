@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.common import let, store
 
 BLOCK = 256  # documents that one fold handles
+_COPIES = 1000  # of one row that are dealt out together
 
 
 def ordered_ranks(values: DataFrame, column: str) -> DataFrame:
@@ -83,7 +84,7 @@ def round_dependently(items: DataFrame, seed: int = 0) -> DataFrame:
     """Round each fraction ``p`` to 0 or 1 so that each group's sum of ``w * p`` stays.
 
     ``items``: ``group``, ``n`` (about how many items the group has), ``key`` (a
-    distinct long), ``w`` > 0 and 0 <= ``p`` <= 1.  Returns ``key`` and ``up``.
+    distinct long), ``w`` > 0 and 0 <= ``p`` <= 1.  Returns ``group``, ``key`` and ``up``.
     Blocks of about 256 items are folded: two fractions trade mass until one is
     whole, and the other meets the next item.  What each block has left over
     forms the next level, 256 times smaller, until one is left in each group and
@@ -98,16 +99,30 @@ def round_dependently(items: DataFrame, seed: int = 0) -> DataFrame:
                                        F.pmod(F.xxhash64("key", F.lit(seed + level)), blocks).alias("block"))
                        .agg(members.alias("members")).select("group", "blocks", _fold(F.col("members"), seed).alias("f")),
                        "rounding")
-        whole.append(folded.select(F.explode("f.done").alias("d")).select("d.key", "d.up"))
+        whole.append(folded.select("group", F.explode("f.done").alias("d")).select("group", "d.key", "d.up"))
         current = folded.select("group", F.col("blocks").alias("n"), "f.carried.key", "f.carried.w", "f.carried.p")
         level, most = level + 1, -(-most // BLOCK)
         if most <= 1:
             break
     drawn = F.pmod(F.xxhash64("key", F.lit(seed + level)), F.lit(1 << 53)) / F.lit(float(1 << 53)) < F.col("p")
-    whole.append(current.select("key", drawn.cast("double").alias("up")))
+    whole.append(current.select("group", "key", drawn.cast("double").alias("up")))
     return reduce(DataFrame.union, whole)
 
 
+def _single_rows(docs: DataFrame) -> DataFrame:
+    """The same rows, each with a long ``_item`` of its own that does not depend on their order.
+
+    Equal rows are counted and dealt out again in blocks, so that no task holds
+    all copies of a row that is repeated very often.
+    """
+    counted = docs.groupBy(*docs.columns).agg(F.count("*").alias("_rows"))
+    first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_rows") - 1, F.lit(_COPIES).cast("long")))
+    blocks = counted.withColumn("_first", first).repartition("key", "_first")
+    last = F.least(F.col("_first") + _COPIES, "_rows") - 1
+    return (blocks.withColumn("_number", F.explode(F.sequence("_first", last)))
+            .withColumn("_item", F.xxhash64(*docs.columns, "_number")).drop("_rows", "_first", "_number"))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_repeat: float = 2.0,
                 seed: int = 0) -> DataFrame:
     """How often the mix takes each document.
@@ -117,11 +132,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_rep
     between 0 and ``max_repeat``, rounded up).  Every document of a source has
     the same expected copies, ``target / source_size``; their fractions are
     rounded together, so what a source yields differs from its target by less
-    than its largest document.  A null source is a source of its own; rows with
-    an equal key are taken together and equally often; documents of size 0 get
-    the whole part of the expected copies.  Equal input gives equal results.
+    than its largest document.  A null source is a source of its own; equal
+    rows are rounded one by one; documents of size 0 get the whole part of the
+    expected copies.  Equal input gives equal results.
     """
-    docs = store(docs, "sizes")
+    docs = store(_single_rows(docs), "sizes")
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     same = sources["source"].eqNullSafe(weights["source"])
     targets = store(source_targets(sources.join(weights, same).select(sources["*"], "weight"), share, max_repeat),
@@ -129,9 +144,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_rep
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     placed = (docs.join(targets, docs["source"].eqNullSafe(targets["_source"])).drop("_source")
               .withColumn("base", F.floor(copies)).withColumn("p", copies - F.col("base")))
-    items = (placed.where("size > 0 and p > 0")
-             .groupBy(F.col("source").alias("group"), "n", "key", "p").agg(F.sum("size").cast("double").alias("w")))
-    rounded = round_dependently(items, seed)
-    return (placed.join(rounded, "key", "left")
+    items = placed.where("size > 0 and p > 0").select(
+        F.col("source").alias("group"), "n", F.col("_item").alias("key"), "p", F.col("size").cast("double").alias("w"))
+    rounded = round_dependently(items, seed).withColumnRenamed("key", "_key")
+    return (placed.join(rounded, (F.col("_item") == F.col("_key")) & F.col("source").eqNullSafe(F.col("group")), "left")
             .withColumn("copies", F.col("base") + F.coalesce("up", F.lit(0)).cast("long"))
-            .drop("base", "p", "up", "n", "weight"))
+            .drop("base", "p", "up", "n", "weight", "group", "_key", "_item"))

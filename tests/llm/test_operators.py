@@ -150,6 +150,17 @@ def test_sources_meet_their_targets(spark):
     assert mix_sources(empty(sized), weights).count() == 0
 
 
+def test_equal_rows_are_mixed_one_by_one(spark):
+    data = [(1, "a", 10)] * 1500 + [(1, "b", 10)] * 2 + [(i, "a", 10) for i in range(2, 1000)] + [(7, None, 10)] * 3
+    sized = spark.createDataFrame(data, "key long, source string, size long")
+    weights = spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "source string, weight int")
+    found = mix_sources(sized, weights, share=0.5).collect()
+    assert sorted((r.key, r.source or "", r["size"]) for r in found) == sorted((k, s or "", n) for k, s, n in data)
+    for source in ("a", "b", None):
+        mine = [r for r in found if r.source == source]
+        assert abs(sum(r.copies * r["size"] for r in mine) - mine[0].target) <= 10
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(0).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
