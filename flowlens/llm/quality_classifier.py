@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,12 +28,11 @@ def text_features(text: str | None) -> list[float]:
     size = sum(map(len, words))
     share = lambda chars: (len(data) - len(data.translate(None, chars))) / size
     lines = [line for line in data.split(b"\n") if line.strip()]
-    distinct = set(words)
-    # The most frequent of the first few distinct words is enough to see one word fill a text.
+    counts = Counter(words)
     return [float(np.log1p(n)), size / n, share(_SIGNS), share(_STOPS), data.count(b"!") / n, share(_UPPER),
-            share(_DIGITS), data.count(b"|") / n, len(distinct) / n, len(set(zip(words, words[1:]))) / n,
+            share(_DIGITS), data.count(b"|") / n, len(counts) / n, len(set(zip(words, words[1:]))) / n,
             len(set(lines)) / len(lines), min(n / len(lines), 1000.0),
-            1 - len(data.decode("ascii", "ignore")) / len(data), words.count(words[n // 2]) / n]
+            1 - len(data.decode("ascii", "ignore")) / len(data), max(counts.values()) / n]
 
 
 def features(text: Column) -> Column:

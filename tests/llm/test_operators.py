@@ -21,7 +21,7 @@ from flowlens.llm.license_templates import NOTICES, PHRASES
 from flowlens.llm.line_dedup import repeated_lines, without_lines
 from flowlens.llm.mixing import mix_sources, ordered_ranks
 from flowlens.llm.perfect_hash import PerfectHash
-from flowlens.llm.quality_classifier import quality_score, train_quality_model
+from flowlens.llm.quality_classifier import FEATURES, quality_score, text_features, train_quality_model
 from flowlens.llm.simhash import fingerprint_links, near_duplicate_groups, spanning_links
 from flowlens.llm.token_counts import document_lengths, length_histogram, truncated_total
 from flowlens.llm.token_shards import find_documents, read_digests, write_shards
@@ -180,6 +180,10 @@ def test_quality_scores_part_held_out_documents(spark):
     assert all(0 <= r[0] <= 1 for r in odd.select(quality_score(F.col("text"), model)).collect())
 
 
+def test_top_word_is_the_most_frequent_one():
+    assert text_features("same " * 4 + "other " + "same " * 5)[FEATURES.index("top_word")] == 0.9
+
+
 def test_a_repeated_id_crowds_no_label_out(spark):
     good, bad = "Some plain words make a sentence, and it ends here. ", "# $ % # $ % <> | "
     texts = [(i, (bad if i % 2 else good) * (1 + i % 7)) for i in range(200)] + [(1, bad)] * 1000  # made up
