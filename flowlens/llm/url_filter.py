@@ -39,55 +39,59 @@ def runs(text: Column) -> Column:
 
 
 def run_scores(counts: DataFrame, smoothing: float) -> DataFrame:
-    """``run`` and ``gain``: how much likelier the accepted model finds its last character.
+    """``model``, ``run`` and ``gain``: how much likelier the accepted texts make its last character.
 
-    ``counts`` has ``run``, ``good`` and ``bad``.  A model of each order adds its
+    ``counts`` has ``model``, ``run``, ``good`` and ``bad``.  A model of each order adds its
     counts to ``smoothing`` times the estimate of the next shorter one; the
     shortest adds to an even chance among 256.  Where a context is rare the short
     orders decide, so the order varies with what has been seen.
     """
-    tails = counts.select("run", "good", "bad", F.explode(F.sequence(F.lit(1), F.lit(ORDER))).alias("n")).select(
-        "run", "good", "bad", "n", F.expr("right(run, n)").alias("tail"),
+    tails = counts.select("model", "run", "good", "bad", F.explode(F.sequence(F.lit(1), F.lit(ORDER))).alias("n")).select(
+        "model", "run", "good", "bad", "n", F.expr("right(run, n)").alias("tail"),
         F.expr(f"substring(run, {ORDER} - n + 1, n - 1)").alias("context"))
-    sums = lambda key, name: tails.groupBy("n", key).agg(F.sum("good").alias(f"{name}_good"), F.sum("bad").alias(f"{name}_bad"))
-    seen = (tails.select("run", "n", "tail", "context").join(sums("tail", "hit"), ["n", "tail"])
-            .join(sums("context", "all"), ["n", "context"])
-            .groupBy("run").agg(F.sort_array(F.collect_list(F.struct("n", "hit_good", "hit_bad", "all_good", "all_bad")))
+    sums = lambda key, name: tails.groupBy("model", "n", key).agg(F.sum("good").alias(f"{name}_good"), F.sum("bad").alias(f"{name}_bad"))
+    seen = (tails.select("model", "run", "n", "tail", "context").join(sums("tail", "hit"), ["model", "n", "tail"])
+            .join(sums("context", "all"), ["model", "n", "context"])
+            .groupBy("model", "run").agg(F.sort_array(F.collect_list(F.struct("n", "hit_good", "hit_bad", "all_good", "all_bad")))
                                 .alias("orders")))
 
     def chance(kind: str) -> Column:
         return F.aggregate("orders", F.lit(1 / 256), lambda p, o: (
             (o[f"hit_{kind}"] + smoothing * p) / (o[f"all_{kind}"] + smoothing)))
 
-    return seen.select("run", (F.ln(chance("good")) - F.ln(chance("bad"))).alias("gain"))
+    return seen.select("model", "run", (F.ln(chance("good")) - F.ln(chance("bad"))).alias("gain"))
 
 
 def score_texts(texts: DataFrame, smoothing: float) -> DataFrame:
     """``text``, ``class`` and ``score``, the mean gain over a text's characters.
 
     ``texts``: distinct ``text`` and ``class`` (1 accepted, 0 rejected, null not
-    known).  Half of the known texts, by hash, teach and the others do not, so
-    their scores are honest for setting a threshold.
+    known).  Each half of the known texts, by hash, is scored by what the other
+    half teaches, so their scores are honest for setting a threshold; all known
+    texts teach the model for the others.
     """
-    teach = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-    placed = store(texts.select("text", "class", (teach & F.col("class").isNotNull()).alias("teach"),
-                                F.explode(runs(F.col("text"))).alias("run"))
-                   .groupBy("text", "class", "teach", "run").agg(F.count("*").alias("times")), "runs")
-    counts = placed.groupBy("run").agg(
-        F.sum(F.when(F.col("teach") & (F.col("class") == 1), F.col("times")).otherwise(0)).alias("good"),
-        F.sum(F.when(F.col("teach") & (F.col("class") == 0), F.col("times")).otherwise(0)).alias("bad"))
-    gains = store(run_scores(store(counts, "run_counts"), smoothing), "gains")
-    return (placed.join(gains, "run").groupBy("text", "class", "teach")
+    half = F.when(F.col("class").isNull(), 2).otherwise(F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
+    placed = store(texts.select("text", "class", half.alias("model"), F.explode(runs(F.col("text"))).alias("run"))
+                   .groupBy("text", "class", "model", "run").agg(F.count("*").alias("times")), "runs")
+    times = lambda model, kind: F.sum(F.when((F.col("model") == model) & (F.col("class") == kind), F.col("times")).otherwise(0))
+    halves = placed.groupBy("run").agg(times(0, 1).alias("good_0"), times(0, 0).alias("bad_0"),
+                                       times(1, 1).alias("good_1"), times(1, 0).alias("bad_1"))
+    taught = lambda model, good, bad: F.struct(F.lit(model).alias("model"), good.alias("good"), bad.alias("bad"))
+    good_0, bad_0, good_1, bad_1 = map(F.col, ("good_0", "bad_0", "good_1", "bad_1"))
+    counts = halves.select("run", F.explode(F.array(taught(0, good_1, bad_1), taught(1, good_0, bad_0),
+                                                    taught(2, good_0 + good_1, bad_0 + bad_1))).alias("of"))
+    gains = store(run_scores(store(counts.select("run", "of.*"), "run_counts"), smoothing), "gains")
+    return (placed.join(gains, ["model", "run"]).groupBy("text", "class")
             .agg((F.sum(F.col("gain") * F.col("times")) / F.sum("times")).alias("score")))
 
 
 def calibrated_threshold(scores: DataFrame, steps: int = 200) -> float:
-    """The score that best parts accepted from rejected texts that taught nothing.
+    """The score that best parts accepted from rejected texts, each scored without itself.
 
     Scores are counted in ``steps`` bins; both classes weigh the same.  Without
     texts of both classes it is 0, where both models find a text equally likely.
     """
-    known = scores.where("class is not null and not teach")
+    known = scores.where("class is not null")
     low, high = known.agg(F.min("score"), F.max("score")).first()
     if low is None or low == high:
         return 0.0
@@ -113,7 +117,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url", s
     The longest fitting rule decides.  The others are allowed if the mean
     log-likelihood difference of two character models, one learnt from the urls
     that rules allow and one from those they block, reaches a threshold that is
-    set on urls that neither has seen.  Urls are scored once per distinct host
+    set on urls scored by models that have not seen them.  Urls are scored once per distinct host
     and path.  Null urls and those without a host have empty texts and are
     judged as such.  Columns of ``pages`` with one of the new names are replaced.
     """

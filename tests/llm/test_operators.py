@@ -25,7 +25,7 @@ from flowlens.llm.quality_classifier import FEATURES, quality_score, text_featur
 from flowlens.llm.simhash import fingerprint_links, near_duplicate_groups, spanning_links
 from flowlens.llm.token_counts import document_lengths, length_histogram, truncated_total
 from flowlens.llm.token_shards import find_documents, read_digests, write_shards
-from flowlens.llm.url_filter import filter_urls
+from flowlens.llm.url_filter import filter_urls, score_texts
 from flowlens.session import scratch_path
 
 from . import plain, rows
@@ -292,6 +292,14 @@ def test_urls_follow_the_longest_rule_then_the_models(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_every_known_url_teaches(spark):
+    known = [(f"{word}.org/{word}", kind) for kind, words in enumerate((["bbbb", "cccc", "dddd", "eeee"], ["vvvv", "wwww", "xxxx", "yyyy"]))
+             for word in words]
+    asked = [(f"{text}/more", None) for text, _ in known]
+    scores = {r.text: r.score for r in score_texts(spark.createDataFrame(known + asked, "text string, class int"), 5.0).collect()}
+    assert all((scores[f"{text}/more"] > 0.1) == bool(kind) and abs(scores[f"{text}/more"]) > 0.1 for text, kind in known)
+
+
 def test_row_key_tells_null_from_empty(spark):
     found = spark.createDataFrame([(1, None), (1, ""), (None, ""), (None, None)], "doc_id long, text string")
     assert found.select(row_key(found, "doc_id", "text")).distinct().count() == 4
