@@ -54,8 +54,8 @@ def document_lines(docs: DataFrame, shingle: int, id_col: str, text_col: str) ->
                      pa.nulls(len(texts), pa.list_(pa.int64()))], names)
         if tally.any():
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, id_type), pa.nulls(1, pa.list_(pa.int32())),
-                 pa.nulls(1, pa.list_(pa.int64())), _lists(tally, np.array([len(tally)]))], names)
+                [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, id_type),
+                 pa.nulls(1, pa.list_(pa.int32())), pa.nulls(1, pa.list_(pa.int64())), _lists(tally, np.array([len(tally)]))], names)
 
     return (docs.select(F.monotonically_increasing_id().alias("copy"), row_key(docs, id_col, text_col).alias("row"),
                         F.col(id_col).alias("id"), F.col(text_col))
@@ -208,9 +208,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, i
 
     again = place != F.col("first")
     marked = store(lines.join(firsts, "key").join(linked, "key", "left").where(again | F.col("links").isNotNull())
-                   .groupBy("copy").agg(F.array_sort(F.collect_set(F.when(again | F.col("similar"), F.col("line")))).alias("removed"),
-                                       F.sum("links").alias("n_links"),
-                                       F.collect_set(F.when(again, F.col("first.copy"))).alias("copied")), "marked")
+                   .groupBy("copy").agg(
+                       F.array_sort(F.collect_set(F.when(again | F.col("similar"), F.col("line")))).alias("removed"),
+                       F.sum("links").alias("n_links"), F.collect_set(F.when(again, F.col("first.copy"))).alias("copied")), "marked")
     classes = document_classes(documents.select("copy", "id"), marked.select("copy", F.explode("copied")).union(
         ends.select("first.copy", "first_2.copy")).toDF("a", "b"))
     return (documents.join(marked, "copy", "left").join(classes, "copy", "left")
