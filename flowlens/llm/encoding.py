@@ -68,7 +68,7 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
@@ -106,6 +106,8 @@ class TextEncoder:
         """Packed ids of a whole text; null and empty texts have none."""
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return self._direct(text)  # an added token is one id wherever it stands, inside words too
         first, *rest = text.replace("\n", " \n").split(" ")
         try:
             if not first or first.strip() != first:

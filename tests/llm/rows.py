@@ -22,7 +22,7 @@ def texts(n=60, seed=3):
             lines = [" ".join(rng.choice(words) for _ in range(rng.randint(3, 40))) for _ in range(rng.randint(1, 4))]
             out.append("\n".join([*lines, lines[0]] if i % 7 == 0 else lines))
     return [*out, None, "", " \n\t ", "one", "One", "two words", "a b c", "x  y", "ÀB cd\r\nef",
-            "same " * 3000, "| | |", "end."]
+            "same " * 3000, "| | |", "end.", "ab<|endoftext|>cd <|endoftext|> e"]
 
 
 def documents(spark, extra=()):

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from flowlens.llm import quality_rules
 from flowlens.llm.additive_model import AdditiveModel
@@ -45,13 +46,17 @@ def encoder():
         return TextEncoder(source.read(), max_words=500)
 
 
+def library_tokenizer():
+    return Tokenizer.from_file(default_tokenizer())
+
+
 def test_encoding_by_words_equals_encoding_whole_texts():
     rng = random.Random(5)
     signs = " \n\t.a B'é1\r &́日s\x85"
     texts = [t for t in rows.texts() if t] + ["".join(rng.choice(signs) for _ in range(rng.randint(0, 12))) for _ in range(5000)]
-    known = encoder()
-    for text, ids in zip(texts, known.encode_all(texts), strict=True):
-        assert known.tokenizer.encode(text, add_special_tokens=False).ids == list(np.frombuffer(ids, "<u2")), repr(text)
+    plain_tokenizer = library_tokenizer()
+    for text, ids in zip(texts, encoder().encode_all(texts), strict=True):
+        assert plain_tokenizer.encode(text, add_special_tokens=False).ids == list(np.frombuffer(ids, "<u2")), repr(text)
 
 
 def test_shards_return_every_document_by_key(spark, docs):
@@ -60,7 +65,7 @@ def test_shards_return_every_document_by_key(spark, docs):
     manifest = write_shards(more, out, default_tokenizer(), 2)
     got = sorted((r.start, -1 if r.doc_id is None else r.doc_id, r.n_tokens, r.ids_crc32)
                  for r in read_digests(find_documents(more, out), out).collect())
-    known, start, want = encoder().tokenizer, 0, []
+    known, start, want = library_tokenizer(), 0, []
     for r in sorted(more.collect(), key=lambda r: -1 if r.doc_id is None else r.doc_id):
         ids = [*known.encode(r.text or "", add_special_tokens=False).ids, 2]
         want.append((start, -1 if r.doc_id is None else r.doc_id, len(ids), zlib.crc32(np.array(ids, "<u4"))))
