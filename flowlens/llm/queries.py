@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import row_key, table
+from flowlens.llm.common import python_ready, row_key, table
 from flowlens.llm.decontamination import find_windows
 from flowlens.llm.encoding import default_tokenizer
+from flowlens.llm.filter_audit import filter_interactions, marked_documents
 from flowlens.llm.license_scan import scan_licenses
 from flowlens.llm.license_templates import NOTICES, PHRASES
 from flowlens.llm.line_dedup import repeated_lines
 from flowlens.llm.mixing import mix_sources, ordered_ranks
 from flowlens.llm.quality_classifier import quality_score, train_quality_model
 from flowlens.llm.quality_rules import judge_quality, text_counts
+from flowlens.llm.secret_scan import ACCESS, ASSIGN, HEX, NOVEL, secret_spans
 from flowlens.llm.simhash import near_duplicate_groups
 from flowlens.llm.token_counts import document_lengths, length_histogram
 from flowlens.llm.token_shards import find_documents, read_digests, write_shards
 from flowlens.llm.url_filter import filter_urls
+from flowlens.llm.vector_codes import compress_vectors
 from flowlens.session import scratch_path
 
 END_ID = 2
@@ -114,3 +117,34 @@ def repeated_line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeated_lines(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed",
                         "n_links", "class_id")
+
+
+# Each is true where a document fails.
+FILTERS = {"A": "words < 100", "B": "100 * distinct_words < 80 * words", "C": "100 * capitals > 10 * characters",
+           "D": "symbols > 0", "E": "repeats"}
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five document filters removes, by language, in every order of the filters."""
+    rows = marked_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    rows = rows.select("part", "n", "good", "toxic", *[F.expr(rule).alias(f"fails_{f}") for f, rule in FILTERS.items()])
+    return filter_interactions(rows, {f: f"fails_{f}" for f in FILTERS}, {"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, fitted on all of them."""
+    return compress_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def secret_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    python_ready(spark)
+    found = table(spark, tables_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in (ASSIGN, ACCESS, HEX)]
+    known = written(F.filter("found", lambda s: s["kind"] != NOVEL))
+    return found.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
