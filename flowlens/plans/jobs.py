@@ -16,7 +16,7 @@ from flowlens.operators import clean as clean_ops
 from flowlens.operators import sampling
 from flowlens.session import results_dir, work_dir
 from flowlens.sources import flows as src
-from flowlens.sources.reports import write_table
+from flowlens.sources.reports import write_table, write_version
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> clean_ops.CleanResult:
@@ -48,16 +48,14 @@ def cleaned(spark: SparkSession, tables_dir: str) -> clean_ops.CleanResult:
 def ingest_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the catalog against the flow columns, then store each distinct flow once.
 
-    The stored table is keyed by row_id (= flow_id) and overwritten as a whole,
-    so a stopped run is repaired by running again.
+    The stored table is keyed by row_id (= flow_id) and written as a whole, so a
+    stopped run is repaired by running again.
     """
     raw = src.read_flow_records(spark, tables_dir)
     src.check_catalog(src.read_catalog(spark, tables_dir),
                       [c for c in raw.columns if c not in ("flow_id", "shard")])
     distinct = clean_ops.distinct_flows(raw)
-    path = f"{results_dir(spark, src.table_path(tables_dir, 'flow_records'))}/flows"
-    write_table(distinct, path)
-    return spark.read.parquet(path)
+    return write_version(distinct, f"{results_dir(spark, src.table_path(tables_dir, 'flow_records'))}/flows")
 
 
 def clean_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,9 +408,7 @@ def training_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-epoch loss and accuracy from batch statistics; the curve table is stored."""
     from flowlens.operators.metrics import training_curves as tc
     curves = tc(src.read_table(spark, tables_dir, "batch_stats"))
-    path = f"{results_dir(spark, src.table_path(tables_dir, 'batch_stats'))}/curves"
-    write_table(curves, path)
-    return spark.read.parquet(path)
+    return write_version(curves, f"{results_dir(spark, src.table_path(tables_dir, 'batch_stats'))}/curves")
 
 
 def run_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,19 +473,17 @@ def _balanced_training_features(spark, tables_dir):
 
 
 def smote(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows plus synthetic rows that bring small classes to the target size."""
+    """Training rows plus synthetic rows that bring small classes to the median size of these rows."""
     from flowlens.operators.smote import smote as grow
     train = _balanced_training_features(spark, tables_dir)
-    plan = rebalance_plan(spark, tables_dir).collect()
+    plan = sampling.rebalance_plan(sampling.class_sizes(train)).collect()
     return grow(train, {r["class_id"]: r["target"] for r in plan})
 
 
 def rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows with every class at the target size; class counts before and after are stored."""
     from flowlens.plans.prepare import rebalance_rows
-    df, names = _isolation_input(spark, tables_dir)
-    train = (sampling.stratified_split(df).where(F.col("split") == sampling.TRAIN)
-             .select("row_id", "class_id", F.array(*names).alias("features")).checkpoint(eager=True))
+    train = _balanced_training_features(spark, tables_dir)
     out, after = rebalance_rows(train)
     out = out.checkpoint(eager=True)
     write_table(sampling.class_sizes(train).withColumn("stage", F.lit("before"))
@@ -597,9 +591,7 @@ def outlier_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebalance_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows per class before and after rebalancing (stage 'before' / 'after')."""
     from flowlens.plans.prepare import rebalance_rows
-    df, names = _isolation_input(spark, tables_dir)
-    train = (sampling.stratified_split(df).where(F.col("split") == sampling.TRAIN)
-             .select("row_id", "class_id", F.array(*names).alias("features")).checkpoint(eager=True))
+    train = _balanced_training_features(spark, tables_dir)
     _, after = rebalance_rows(train)
     return (sampling.class_sizes(train).withColumn("stage", F.lit("before"))
             .unionByName(after.withColumn("stage", F.lit("after")))

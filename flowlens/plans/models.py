@@ -8,15 +8,16 @@ stored model, and inputs never mix. Fit and predict seconds go to ``work_dir/run
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators import metrics, trees
+from flowlens.operators import boosting, metrics, trees
 from flowlens.operators.sampling import TEST, TRAIN
 from flowlens.plans import jobs
 from flowlens.session import work_dir
-from flowlens.sources.reports import write_report, write_table
+from flowlens.sources.reports import write_table, write_version
 
 
 def record_timings(spark: SparkSession, model: str, phases: dict) -> str:
@@ -34,21 +35,31 @@ def _model_path(spark, tables_dir, name):
     return f"{work_dir(spark)}/models/{key}/{name}"
 
 
+LEAST_SPLIT = 50  # rows that a node of the decision tree needs to be split
+
+
+def _fit_and_store(spark: SparkSession, train: DataFrame, name: str, path: str):
+    """Fit a model, store it and read it back; returns what predicts with it."""
+    if name == "boosted_trees":
+        boosting.save(spark, boosting.fit(train), path)
+        return partial(boosting.predict, boosting.load(spark, path))
+    estimator = {"decision_tree": trees.decision_tree, "random_forest": trees.random_forest}[name]()
+    model, _ = trees.fit(estimator, train, weighted=(name == "random_forest"))
+    trees.save(model, path, LEAST_SPLIT if name == "decision_tree" else 0)
+    return partial(trees.predict, trees.load(name, path))
+
+
 def train_and_predict(spark: SparkSession, prepared: DataFrame, name: str,
                       model_path: str | None = None) -> DataFrame:
     """Fit a tree model on the 'train' rows, save and reload it, predict the 'test' rows."""
-    estimator = {"decision_tree": trees.decision_tree, "random_forest": trees.random_forest,
-                 "boosted_trees": trees.boosted_trees}[name]()
-    train = prepared.where(F.col("split") == TRAIN)
-    model, fit_s = trees.fit(estimator, train, weighted=(name == "random_forest"))
-    path = trees.save(model, model_path or f"{work_dir(spark)}/models/{name}")
-    reloaded = trees.load(name, path)
+    path = model_path or f"{work_dir(spark)}/models/{name}"
     start = time.time()
+    predict_rows = _fit_and_store(spark, prepared.where(F.col("split") == TRAIN), name, path)
+    fitted = time.time()
     test = prepared.where(F.col("split") == TEST).select("row_id", "split", "class_id", "features")
-    out = trees.predict(reloaded, test).drop("features")
-    stored = write_table(out, f"{path}-predictions")
-    record_timings(spark, name, {("fit", 0): fit_s, ("evaluate", 0): time.time() - start})
-    return spark.read.parquet(stored)
+    out = write_version(predict_rows(test).drop("features"), f"{path}-predictions")
+    record_timings(spark, name, {("fit", 0): fitted - start, ("evaluate", 0): time.time() - fitted})
+    return out
 
 
 def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +75,7 @@ def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-vs-rest boosted trees (100 rounds, depth 6, rate 0.3) on the neural preparation."""
+    """Boosted trees for all classes (100 rounds, depth 6, rate 0.3) on the neural preparation."""
     return train_and_predict(spark, jobs.stored_preparation(spark, tables_dir, "neural"), "boosted_trees",
                              _model_path(spark, tables_dir, "boosted_trees"))
 
@@ -78,12 +89,11 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = jobs.stored_preparation(spark, tables_dir, "balanced")
     path = _model_path(spark, tables_dir, "decision_tree")
     if not path_exists(spark, f"{path}/data/_SUCCESS"):
-        fitted, _ = trees.fit(trees.decision_tree(), prepared.where(F.col("split") == TRAIN))
-        trees.save(fitted, path)
+        _fit_and_store(spark, prepared.where(F.col("split") == TRAIN), "decision_tree", path)
     return trees.predict(trees.load("decision_tree", path), prepared).drop("features")
 
 
-def run_experiment(spark: SparkSession, tables_dir: str, model: str = "decision_tree") -> DataFrame:
+def run_experiment(spark: SparkSession, tables_dir: str, model: str = "random_forest") -> DataFrame:
     """Train, predict the test rows and return the classification report of one model.
 
     The predictions, the confusion matrix and the report are stored per model.
@@ -92,11 +102,10 @@ def run_experiment(spark: SparkSession, tables_dir: str, model: str = "decision_
                               _model_path(spark, tables_dir, model))
     preds = preds.withColumn("model", F.lit(model))
     pairs = metrics.pair_counts(preds)
-    root = _model_path(spark, tables_dir, "experiments")
-    write_report(metrics.confusion_matrix(pairs), root, model, "confusion")
-    path = write_report(metrics.classification_report(pairs), root, model, "report")
-    return spark.read.parquet(path).select(F.lit(model).alias("model"), "row", "precision",
-                                           "recall", "f1", "support")
+    root = _model_path(spark, tables_dir, f"experiments/{model}")
+    write_version(metrics.confusion_matrix(pairs), f"{root}/confusion")
+    report = write_version(metrics.classification_report(pairs), f"{root}/report")
+    return report.select(F.lit(model).alias("model"), "row", "precision", "recall", "f1", "support")
 
 
 def dense_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,9 +116,8 @@ def dense_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = neural.save_weights(spark, result.weights, _model_path(spark, tables_dir, "dense_classifier"))
     record_timings(spark, "dense_mlp", result.timings)
     preds = neural.predict_dense(prepared.where(F.col("split") == TEST), result.weights)
-    write_table(preds, f"{model}-predictions")
-    path = write_table(result.batch_stats, f"{model}-batches")
-    return spark.read.parquet(path)
+    write_version(preds, f"{model}-predictions")
+    return write_version(result.batch_stats, f"{model}-batches")
 
 
 def autoencoder(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +126,7 @@ def autoencoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = jobs.stored_preparation(spark, tables_dir, "base")
     result = neural.train_autoencoder(prepared, epochs=3)
     model = neural.save_weights(spark, result.weights, _model_path(spark, tables_dir, "autoencoder"))
-    path = write_table(result.errors, f"{model}-errors")
-    return spark.read.parquet(path)
+    return write_version(result.errors, f"{model}-errors")
 
 
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:

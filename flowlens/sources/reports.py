@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -11,6 +13,11 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Store a table in a new folder under ``path`` and read it back; what earlier runs returned stays readable."""
+    return df.sparkSession.read.parquet(write_table(df, f"{path}/{uuid.uuid4().hex[:12]}"))
+
+
 def write_report(df: DataFrame, root: str, model: str, report: str) -> str:
     """Store one evaluation report under ``root/model=<model>/report=<report>``.
 

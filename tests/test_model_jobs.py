@@ -23,6 +23,27 @@ def test_stored_tree_scores_every_prepared_row(spark):
     assert tested.select(columns).exceptAll(scored.where("split = 'test'").select(columns)).count() == 0
 
 
+def test_boosting_beats_the_largest_class(spark):
+    where = tables_dir("sf0.001")
+    tested = models.boosted_trees(spark, where)
+    right, largest, n = tested.agg(F.sum((F.col("prediction") == F.col("class_id")).cast("int")),
+                                   F.sum((F.col("class_id") == 6).cast("int")), F.count("*")).first()
+    assert n == jobs.prepare_neural(spark, where).where("split = 'test'").count()
+    assert right > largest
+
+
+def test_latent_boosting_scores_both_splits_after_every_epoch(spark):
+    from flowlens.operators import neural
+    prepared = jobs.stored_preparation(spark, tables_dir("sf0.001"), "neural")
+    rows, timings = neural.latent_boosting(prepared, epochs=3, rounds=5)
+    found = {(r.epoch, r.split): r for r in rows.collect()}
+    assert set(found) == {(e, s) for e in range(3) for s in ("train", "test")}
+    assert all(0 <= r.accuracy <= 1 for r in found.values())
+    errors = [found[e, "train"].reconstruction_mse for e in range(3)]
+    assert errors == sorted(errors, reverse=True) and len(set(errors)) == 3
+    assert {phase for phase, _ in timings} == {"fit", "encode", "boost", "evaluate"}
+
+
 def test_experiment_report_counts_the_test_rows(spark):
     where = tables_dir("sf0.001")
     report = {r.row: r for r in models.run_experiment(spark, where).collect()}
