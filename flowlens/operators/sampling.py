@@ -162,20 +162,45 @@ def shuffle_rows(df: DataFrame, seed: int = 42, key: str = "row_id") -> DataFram
 SHARDS = 4
 
 
-def assign_batches(prepared: DataFrame, epochs=(0, 1), batch_size: int = 512,
+def permuted(df: DataFrame, place: str, size: str, keys: list[str], seed: int, steps: int = 8) -> DataFrame:
+    """Reorder the places 0 to ``size`` - 1 of each group by a permutation that ``keys`` choose.
+
+    Each step pairs every place with its mirror image around a keyed point and swaps
+    the pair if a keyed bit says so. That is a permutation whatever the size, and
+    each row finds its new place by itself: no sort, no shuffle.
+    """
+    for step in range(steps):
+        point = F.pmod(seeded_hash(seed, f"mirror-{step}", *keys), F.col(size))
+        df = df.withColumn("_image", F.pmod(point - F.col(place), F.col(size)))
+        df = df.withColumn("_pair", F.greatest(place, "_image"))
+        swap = seeded_hash(seed, f"swap-{step}", "_pair", *keys) % 2 != 0
+        df = df.withColumn(place, F.when(swap, F.col("_image")).otherwise(F.col(place)))
+    return df.drop("_image", "_pair")
+
+
+def in_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 42) -> DataFrame:
+    """``rows`` with their ``shard``, their place ``_pos`` in a seeded order of their split and shard, and its size ``_n``."""
+    shard = F.pmod(seeded_hash(seed, "shard", "row_id"), F.lit(shards)).cast("int")
+    keyed = rows.withColumns({"shard": shard, "_k": seeded_hash(seed, "batch", "row_id")})
+    placed = positions(keyed, ["_k", "row_id"], ["split", "shard"], "_pos").drop("_k")
+    sizes = placed.groupBy("split", "shard").agg(F.count("*").alias("_n"))
+    return placed.join(F.broadcast(sizes), ["split", "shard"])  # one row for each split and shard
+
+
+def in_epoch(rows: DataFrame, seed: int = 42) -> DataFrame:
+    """Rows of ``in_shards`` with an ``epoch`` and their ``place`` in it: permuted for training, the same for test rows."""
+    moved = permuted(rows.withColumn("place", F.col("_pos")), "place", "_n", ["epoch", "split", "shard"], seed)
+    return moved.withColumn("place", F.when(F.col("split") == TRAIN, F.col("place")).otherwise(F.col("_pos")))
+
+
+def assign_batches(prepared: DataFrame, epochs=range(100), batch_size: int = 512,
                    shards: int = SHARDS, seed: int = 42) -> DataFrame:
     """Shard and mini-batch of every row for each epoch of distributed training.
 
     The shard is a seeded hash of row_id (fixed across epochs and cluster
-    sizes). Within (epoch, split, shard), training rows are ordered by a key
-    salted with the epoch and test rows by a fixed key; batch = position // size.
+    sizes). Rows are sorted once, for all epochs; an epoch's batches do not depend
+    on the others asked for.
     """
-    ep = F.explode(F.array(*[F.lit(int(e)) for e in epochs])).alias("epoch")
-    rows = prepared.select("row_id", "split", ep)
-    shard = F.pmod(seeded_hash(seed, "shard", "row_id"), F.lit(shards)).cast("int")
-    order = F.when(F.col("split") == TRAIN, seeded_hash(seed, "batch", "epoch", "row_id")) \
-        .otherwise(seeded_hash(seed, "batch", "row_id"))
-    keyed = rows.withColumn("shard", shard).withColumn("_k", order)
-    placed = positions(keyed, ["_k", "row_id"], ["epoch", "split", "shard"], "_pos")
-    return placed.select(F.col("epoch").cast("int"), "row_id", "split", "shard",
-                         F.floor(F.col("_pos") / batch_size).cast("int").alias("batch"))
+    placed = in_shards(prepared.select("row_id", "split"), shards, seed)
+    rows = in_epoch(placed.withColumn("epoch", F.explode(F.array(*[F.lit(int(e)) for e in epochs]))), seed)
+    return rows.select("epoch", "row_id", "split", "shard", F.floor(F.col("place") / batch_size).cast("int").alias("batch"))

@@ -555,10 +555,17 @@ def prepare_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shards and mini-batches of 512 rows of the neural preparation, for epochs 0 and 1."""
+    """Shards and mini-batches of 512 rows of the neural preparation, for all 100 epochs of a training run."""
     return sampling.assign_batches(stored_preparation(spark, tables_dir, "neural"))
 
 
+def export_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense labels, 32-bit features, shard and first batch of the neural preparation, written for a training run."""
+    from flowlens.plans.export import export_training_set as export
+    rows = stored_preparation(spark, tables_dir, "neural")
+    return export(rows, f"{results_dir(spark, src.table_path(tables_dir, 'flow_records'))}/training_set")
+
+
 def to_tensor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neural-preparation features as float32 arrays, flat and with a leading unit axis."""
     from flowlens.functions.arrays import to_float_array, to_sequence

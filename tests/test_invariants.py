@@ -230,3 +230,37 @@ def test_catalog_mismatch_is_an_error(spark):
         check_catalog(catalog, FLOW_COLUMNS[:-1])
     with pytest.raises(ValueError):
         check_catalog(catalog, ["sport", "srcip"] + FLOW_COLUMNS[2:])
+
+
+def test_every_epoch_has_full_batches_of_its_own(spark):
+    prepared = spark.range(3000).select(F.col("id").alias("row_id"), F.when(F.col("id") % 5 == 0, "test").otherwise("train").alias("split"))
+    found = sampling.assign_batches(prepared, batch_size=64).cache()
+    assert found.count() == 100 * 3000 == found.select("epoch", "row_id").distinct().count()
+    sizes = found.groupBy("epoch", "split", "shard", "batch").count().groupBy("epoch", "split", "shard").agg(
+        F.sort_array(F.collect_list(F.struct("batch", "count"))).alias("batches"))
+    for r in sizes.collect():
+        numbers, counts = zip(*r.batches)
+        assert numbers == tuple(range(len(numbers))) and set(counts[:-1]) <= {64} and counts[-1] <= 64
+    held = found.groupBy("row_id", "split").agg(F.count_distinct("batch").alias("n"), F.count_distinct("shard").alias("shards"))
+    assert held.where("shards > 1 or (split = 'test' and n > 1)").count() == 0
+    assert held.where("split = 'train'").agg(F.min("n")).first()[0] > 5
+    # Two rows that share a batch once share it about as often as any two rows do.
+    mates = found.where("split = 'train' and shard = 0")
+    first = mates.where("epoch = 0 and batch = 0").select("row_id")
+    again = mates.join(first, "row_id").where("epoch > 0").groupBy("epoch", "batch").count().agg(F.max("count")).first()[0]
+    assert again < 30
+    some = sampling.assign_batches(prepared, epochs=(7,), batch_size=64)
+    assert some.exceptAll(found.where("epoch = 7")).count() == 0
+
+
+def test_exported_training_set(spark, tmp_path):
+    from flowlens.plans.export import export_training_set
+    rows = [(i, "test" if i % 4 == 0 else "train", (2, 5, 9)[i % 3], [i / 3, 1.0]) for i in range(90)]
+    prepared = spark.createDataFrame(rows, "row_id long, split string, class_id int, features array<double>")
+    found = {r.row_id: r for r in export_training_set(prepared, str(tmp_path / "set"), batch_size=8).collect()}
+    assert {(r.class_id, r.label) for r in found.values()} == {(2, 0), (5, 1), (9, 2)}
+    assert all(r.features == [float(np.float32(i / 3)), 1.0] for i, r in found.items()) and len(found) == 90
+    unseen = prepared.union(spark.createDataFrame([(200, "test", 7, [0.0, 0.0])], prepared.schema))
+    with pytest.raises(ValueError, match="without training rows: 7"):
+        export_training_set(unseen, str(tmp_path / "other"))
+    assert not (tmp_path / "other").exists()
