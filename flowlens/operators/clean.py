@@ -53,9 +53,13 @@ def quarantine(labelled: DataFrame) -> DataFrame:
             .select("row_id", "shard", F.col(LABEL_TEXT).alias("raw_label")))
 
 
-def type_flows(labelled: DataFrame) -> DataFrame:
-    """Keep labelled records; zero-fill, parse numbers; clean column order."""
-    kept = labelled.where(F.col("class_id").isNotNull())
+def type_flows(labelled: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Keep labelled records; zero-fill, parse numbers; clean column order after the ``keep`` columns."""
+    return typed_flows(labelled.where(F.col("class_id").isNotNull()), (*keep, F.col("class_id").cast("int").alias("class_id")))
+
+
+def typed_flows(kept: DataFrame, keep: tuple = ()) -> DataFrame:
+    """``row_id``, the ``keep`` columns and the zero-filled, parsed flow columns of all records."""
     out = []
     for c in FLOW_COLUMNS:
         if c == LABEL_TEXT:
@@ -66,7 +70,7 @@ def type_flows(labelled: DataFrame) -> DataFrame:
             out.append(F.coalesce(F.col(c), F.lit(0.0)).alias(c))
         else:
             out.append(F.col(c))
-    return kept.select(F.col("row_id"), F.col("class_id").cast("int").alias("class_id"), *out)
+    return kept.select("row_id", *keep, *out)
 
 
 def fit_means(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
@@ -95,17 +99,20 @@ class CleanResult:
             self.cached.unpersist()
 
 
-def clean_flows(raw: DataFrame, persist: bool = True) -> CleanResult:
+def clean_flows(raw: DataFrame, persist: bool = True, repeats: bool = True, keep: tuple = ()) -> CleanResult:
     """Raw flow records -> typed, labelled, imputed rows (the shared prefix).
 
+    Without ``repeats`` every ``flow_id`` is known to be there once. ``keep`` names
+    further columns of the result.
+
     The labelled distinct rows are persisted because the mean fit, the
     quarantine and the final rows all read them; a lost block is recomputed
     from the scan.
     """
-    labelled = label_flows(distinct_flows(raw))
+    labelled = label_flows(distinct_flows(raw) if repeats else raw.withColumnRenamed("flow_id", "row_id"))
     if persist:
         labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-    typed = type_flows(labelled)
+    typed = type_flows(labelled, keep)
     means = fit_means(typed, DIRTY_NUMERIC)
     return CleanResult(apply_means(typed, means), typed, quarantine(labelled), means,
                        labelled if persist else None)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from flowlens.schema import FLOW_COLUMNS
+from flowlens.session import scratch_path
 
 # Stored types of the 49 flow columns (lenient columns stay text until cleaning).
 _STRING = {"srcip", "sport", "dstip", "dsport", "proto", "state", "service",
@@ -84,27 +85,59 @@ def check_catalog(catalog: DataFrame, flow_columns: list[str]) -> list[str]:
     return names
 
 
-def read_flow_csv(spark: SparkSession, paths: list[str], names: list[str],
-                  header: bool = False) -> DataFrame:
-    """Headerless CSV shards named by the catalog.
+# Stands for an unquoted empty field while a line is parsed, so that quoted empty text stays text.
+_NO_VALUE = "\x00"
+
+
+def read_csv_records(spark: SparkSession, paths: list[str], names: list[str], header: bool = False) -> DataFrame:
+    """CSV shards as text columns, with ``shard``, ``_broken`` and ``_file``.
 
     Each path is a file or a folder of part files; ``shard`` is the 1-based
-    position of its path in ``paths`` (arrival order). ``header=True`` skips
-    each file's first line.
+    position of its path in ``paths`` (arrival order). Quoted text may hold commas,
+    doubled quotes, line breaks and outer blanks. An unquoted empty field is null.
+    ``_broken`` is the text of a record with another number of fields, else null.
     """
-    reader = spark.read.schema(flow_schema(names)).option("header", header).option("mode", "PERMISSIVE")
-    return reduce(DataFrame.unionByName, [reader.csv(path).withColumn("shard", F.lit(i))
+    schema = StructType([StructField(n, StringType()) for n in [*names, "_broken"]])
+    options = {"header": header, "multiLine": True, "lineSep": "\n", "quote": '"', "escape": '"', "nullValue": _NO_VALUE,
+               "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken", "columnPruning": False, "maxCharsPerColumn": -1}
+    reader = spark.read.schema(schema).options(**options)
+    return reduce(DataFrame.unionByName, [reader.csv(path).withColumns({"shard": F.lit(i), "_file": F.col("_metadata.file_path")})
                                           for i, path in enumerate(paths, start=1)])
 
 
+def check_records(records: DataFrame, names: list[str]) -> None:
+    """Raise if any record has not one field for each name; the message quotes the first one found."""
+    broken = records.where(F.col("_broken").isNotNull()).select(names[0], "_broken", "_file").head(1)
+    if broken:
+        raise ValueError(f"expected {len(names)} fields in {broken[0]['_file']}: {broken[0]['_broken'][:200]!r}")
+
+
+def read_flow_csv(spark: SparkSession, paths: list[str], names: list[str], header: bool = False) -> DataFrame:
+    """Typed flow columns and ``shard`` of headerless CSV shards named by the catalog; a bad record is an error."""
+    records = read_csv_records(spark, paths, names, header)
+    check_records(records, names)
+    return records.select(*[F.col(n).cast(flow_type(n)).alias(n) for n in names], "shard")
+
+
 def import_flow_csv(spark: SparkSession, paths: list[str], names: list[str], table_dir: str,
                     header: bool = False) -> DataFrame:
     """Store CSV shards as a flow record table at ``table_dir``, which must not exist yet.
 
-    CSV exports carry no record numbers, so every line gets a ``flow_id`` of its
-    own here; once written it stays, however the table is read later. The result
-    has the layout of ``flow_records`` and is ready for cleaning.
+    All records are checked before anything is stored. CSV exports carry no record
+    numbers, so each record gets a ``flow_id`` here: records are numbered file by
+    file, in the order of shards and file names, so the same files give the same
+    ids. The result has the layout of ``flow_records`` and is ready for cleaning.
     """
-    numbered = read_flow_csv(spark, paths, names, header).withColumn("flow_id", F.monotonically_increasing_id())
-    numbered.select("flow_id", "shard", *names).write.parquet(table_dir)
+    records = read_csv_records(spark, paths, names, header)
+    check_records(records, names)
+    # One task reads a whole file, so numbers that rise within a task rise within each file.
+    staged = scratch_path(spark, "csv-records")
+    typed = [F.col(n).cast(flow_type(n)).alias(n) for n in names]
+    records.select("shard", "_file", F.monotonically_increasing_id().alias("_place"), *typed).write.parquet(staged)
+    numbered = spark.read.parquet(staged)
+    files = numbered.groupBy("shard", "_file").agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    before = Window.orderBy("shard", "_file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    files = files.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    flow_id = F.col("_before") + F.col("_place") - F.col("_first")
+    numbered.join(files, ["shard", "_file"]).select(flow_id.alias("flow_id"), "shard", *names).write.parquet(table_dir)
     return spark.read.parquet(table_dir)
