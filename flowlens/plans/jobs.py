@@ -519,8 +519,9 @@ def _prepared(spark, tables_dir, preset, with_names=False, reuse=False):
             write_table(result.counts_before.withColumn("stage", F.lit("before"))
                         .unionByName(result.counts_after.withColumn("stage", F.lit("after"))),
                         f"{base}/class_counts")
-        names = spark.createDataFrame([(i, n) for i, n in enumerate(result.feature_names)],
-                                      "position int, name string")
+        names = spark.createDataFrame([(i, n, *map(float, fitted)) for i, (n, fitted) in
+                                       enumerate(zip(result.feature_names, result.scaling))],
+                                      "position int, name string, center double, scale double")
         write_table(names, f"{base}/names")
     rows = spark.read.parquet(f"{base}/rows")
     if with_names:
@@ -529,6 +530,13 @@ def _prepared(spark, tables_dir, preset, with_names=False, reuse=False):
     return rows
 
 
+def stored_scaling(spark: SparkSession, tables_dir: str, preset: str) -> dict:
+    """{feature: (center, scale)} of a stored preparation, in feature order."""
+    _prepared(spark, tables_dir, preset, reuse=True)
+    rows = spark.read.parquet(f"{_prepared_base(spark, tables_dir, preset)}/names").orderBy("position").collect()
+    return {r["name"]: (r["center"], r["scale"]) for r in rows}
+
+
 def stored_preparation(spark: SparkSession, tables_dir: str, preset: str) -> DataFrame:
     """Prepared rows of a preset, reusing the stored preparation of the same input."""
     return _prepared(spark, tables_dir, preset, reuse=True)

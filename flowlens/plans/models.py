@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from flowlens.operators import boosting, metrics, trees
 from flowlens.operators.sampling import TEST, TRAIN
 from flowlens.plans import jobs
-from flowlens.session import work_dir
+from flowlens.session import path_exists, work_dir
 from flowlens.sources.reports import write_table, write_version
+from flowlens.streaming.detect import Detector, read_detector, write_fitted
 
 
 def record_timings(spark: SparkSession, model: str, phases: dict) -> str:
@@ -85,7 +86,6 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The tree is trained and stored first when no stored model exists yet.
     """
-    from flowlens.session import path_exists
     prepared = jobs.stored_preparation(spark, tables_dir, "balanced")
     path = _model_path(spark, tables_dir, "decision_tree")
     if not path_exists(spark, f"{path}/data/_SUCCESS"):
@@ -93,6 +93,19 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trees.predict(trees.load("decision_tree", path), prepared).drop("features")
 
 
+def attack_detector(spark: SparkSession, tables_dir: str) -> Detector:
+    """The stored decision tree of these flows with the means and scaling it was trained with, all read from disk.
+
+    The tree is trained and stored first when no stored model exists yet.
+    """
+    predict(spark, tables_dir)
+    path = _model_path(spark, tables_dir, "decision_tree")
+    if not path_exists(spark, f"{path}-fitted/_SUCCESS"):
+        means = jobs.cleaned(spark, tables_dir).means
+        write_fitted(spark, means, jobs.stored_scaling(spark, tables_dir, "balanced"), f"{path}-fitted")
+    return read_detector(spark, path, f"{path}-fitted")
+
+
 def run_experiment(spark: SparkSession, tables_dir: str, model: str = "random_forest") -> DataFrame:
     """Train, predict the test rows and return the classification report of one model.
 
@@ -136,7 +149,6 @@ def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     input has none yet.
     """
     from flowlens.operators import neural
-    from flowlens.session import path_exists
     prepared = jobs.stored_preparation(spark, tables_dir, "base")
     path = _model_path(spark, tables_dir, "autoencoder")
     if path_exists(spark, f"{path}/_SUCCESS"):
@@ -182,7 +194,6 @@ def score_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from flowlens.operators import neural
     from flowlens.operators.scoring import score_network as score
-    from flowlens.session import path_exists
     prepared = jobs.stored_preparation(spark, tables_dir, "neural")
     path = _model_path(spark, tables_dir, "dense_classifier")
     if not path_exists(spark, f"{path}/_SUCCESS"):

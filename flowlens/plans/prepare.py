@@ -60,7 +60,7 @@ class Prepared:
     counts_before: DataFrame | None = None   # training class counts before rebalancing
     counts_after: DataFrame | None = None
     threshold: float | None = None
-    extras: dict = field(default_factory=dict)
+    scaling: list = field(default_factory=list)   # (center, scale) of each feature
 
 
 def logged_with_derived(flows: DataFrame, log: bool = True, derived: bool = True,
@@ -79,11 +79,11 @@ def logged_with_derived(flows: DataFrame, log: bool = True, derived: bool = True
     return df
 
 
-def _scale(rows: DataFrame, names: list[str], scaler: str) -> DataFrame:
+def _fit_scaling(rows: DataFrame, names: list[str], scaler: str) -> dict:
     train = rows.where(F.col("split") == sampling.TRAIN)
     fit = {"minmax": transforms.fit_minmax, "robust": transforms.fit_robust}.get(
         scaler, transforms.fit_standard)
-    return transforms.apply_affine(rows, fit(train, names))
+    return fit(train, names)
 
 
 def feature_columns(df: DataFrame) -> list[str]:
@@ -134,10 +134,11 @@ def prepare(flows: DataFrame, preset: Preset | str = "balanced", seed: int = 42,
                .unionByName(test_rows.withColumn("split", F.lit(sampling.TEST))))
         split = arr.select("row_id", "class_id", "split",
                            *[F.col("features")[i].alias(c) for i, c in enumerate(names)])
-    scaled = _scale(split, names, p.scaler)
+    scaling = _fit_scaling(split, names, p.scaler)
+    scaled = transforms.apply_affine(split, scaling)
     rows = scaled.select("row_id", "split", F.col("class_id").cast("int"),
                          F.array(*[F.col(f"`{c}`") for c in names]).alias("features"))
-    return Prepared(rows, [shown.get(c, c) for c in names], removed, before, after, threshold)
+    return Prepared(rows, [shown.get(c, c) for c in names], removed, before, after, threshold, list(scaling.values()))
 
 
 def rebalance_rows(train: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:

@@ -95,3 +95,18 @@ def test_stream_ingest_survives_restart_and_redelivery(spark):
     expected = clean.distinct_flows(redelivered)
     assert stored.select(*expected.columns).exceptAll(expected).count() == 0
     assert expected.exceptAll(stored.select(*expected.columns)).count() == 0
+    # Flow ids repeat with other contents here; each counts in the class of the record that is kept.
+    counts = clean.label_flows(expected).groupBy("class_id").count()
+    assert sorted(ingest.class_counts(spark, table).collect(), key=str) == sorted(counts.collect(), key=str)
+
+
+def test_detector_scores_what_arrives_by_the_record_alone(spark):
+    from flowlens.plans import models
+    from flowlens.streaming.detect import flagged
+    where = tables_dir("sf0.001")
+    flows = clean.distinct_flows(read_flow_records(spark, where))
+    detector = models.attack_detector(spark, where)
+    found = {r.row_id: (r.prediction, r.is_attack) for r in flagged(detector(flows)).collect()}
+    assert len(found) == flows.count() and all(attack == (p != 6) for p, attack in found.values())
+    relabelled = flows.where("row_id % 3 = 0").withColumns({"attack_cat": F.lit("?"), "Label": F.lit(1).cast("long")})
+    assert all(found[r.row_id] == (r.prediction, r.is_attack) for r in flagged(detector(relabelled)).collect())
