@@ -35,19 +35,40 @@ def template_grams(spark: SparkSession, templates: dict[str, str], length: int,
             .select("template", "label", "exact", "size", F.col("g.place").alias("offset"), "g.gram"))
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str], id_col: str = "doc_id",
+def runs_in_order(span: Column) -> Column:
+    """Length of the longest series of places in a span at which a template's runs stand in the template's order.
+
+    A span is a list of diagonals with the offsets that vote for them; it holds at
+    most as many places as there are diagonals times runs.
+    """
+    places = F.array_sort(F.flatten(F.transform(span, lambda d: F.transform(
+        d["offsets"], lambda o: F.struct((d["diagonal"] + o).alias("place"), o.alias("offset"))))))
+    # For every place, the longest series that ends there: one more than the best that it continues.
+    kind = "array<struct<place:int,offset:int,length:int>>"
+
+    def longer(done: Column, here: Column) -> Column:
+        before = F.filter(done, lambda p: (p["place"] < here["place"]) & (p["offset"] < here["offset"]))
+        length = F.coalesce(F.array_max(F.transform(before, lambda p: p["length"])), F.lit(0)) + 1
+        return F.concat(done, F.array(F.struct(here["place"].alias("place"), here["offset"].alias("offset"), length.alias("length"))))
+
+    series = F.aggregate(places, F.array().cast(kind), longer)
+    return F.array_max(F.transform(series, lambda p: p["length"]))
+
+
+def scan_licenses(docs: DataFrame, phrases: dict[str, str], notices: dict[str, tuple[str, ...]], id_col: str = "doc_id",
                   text_col: str = "text", slack: int = 8, least_match: float = 0.6) -> DataFrame:
     """Licence phrases and notices of every document.
 
     ``phrases`` (text to label) count where all their words stand in a row;
-    ``notices`` (label to text) where at least ``least_match`` of their word runs
-    stand about in order, so changed or missing words do not hide them.
+    ``notices`` (label to texts) where at least ``least_match`` of a text's word runs
+    stand in order, so changed or missing words do not hide them.
 
     Each place of a text where a template's run stands votes for a diagonal, its
     place less the run's offset.  A phrase needs every vote on one diagonal.  For
-    notices, diagonals no more than ``slack`` words apart are merged, as an
-    inserted word moves the rest to the next diagonal, and the merged span is
-    kept if it holds enough different runs of the notice.
+    notices, diagonals within ``slack`` words are merged, as an inserted word moves
+    the rest to the next diagonal. Such a span can be no more than ``slack`` words
+    longer than the notice. It is verified by the longest series of the notice's
+    runs that stand in the notice's order in it.
 
     One row per document: ``id_col``, ``n_words``, ``places`` (starts of phrases,
     ascending), ``phrase_labels``, ``labels`` (of both, sorted) and ``score`` (the
@@ -56,7 +77,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str], notices: dict[str, s
     """
     spark = docs.sparkSession
     templates = template_grams(spark, phrases, PHRASE_GRAM, True).union(
-        template_grams(spark, {text: label for label, text in notices.items()}, NOTICE_GRAM, False))
+        template_grams(spark, {text: label for label, texts in notices.items() for text in texts}, NOTICE_GRAM, False))
     # The templates are an argument of this program, a few hundred rows whatever the corpus.
     templates = F.broadcast(templates)
     key = row_key(docs, id_col, text_col).alias("row")
@@ -69,13 +90,12 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str], notices: dict[str, s
                       .agg(F.collect_set("offset").alias("offsets")), "diagonals")
 
     whole = diagonals.where("exact and size(offsets) = size").select("row", "label", F.col("diagonal").alias("place"))
-    order = Window.partitionBy("row", "template").orderBy("diagonal")
-    gap = F.col("diagonal") - F.lag("diagonal").over(order) > slack
-    spans = (diagonals.where(~F.col("exact")).withColumn("new", F.coalesce(gap, F.lit(True)).cast("int"))
-             .withColumn("span", F.sum("new").over(order))
-             .groupBy("row", "template", "label", "size", "span")
-             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("offsets")))).alias("matched"))
-             .withColumn("share", F.col("matched") / F.col("size")).where(F.col("share") >= least_match))
+    near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, slack)
+    enough = F.col("size") * least_match
+    spans = (diagonals.where(~F.col("exact")).withColumn("votes", F.sum(F.size("offsets")).over(near))
+             .withColumn("span", F.when(F.col("votes") >= enough, F.collect_list(F.struct("diagonal", "offsets")).over(near)))
+             .where(F.col("span").isNotNull()).withColumn("share", runs_in_order(F.col("span")) / F.col("size"))
+             .where(F.col("share") >= least_match))
     found = (whole.select("row", "label", "place", F.lit(1.0).alias("share"))
              .union(spans.select("row", "label", F.lit(None).cast("int"), "share"))
              .groupBy("row").agg(

@@ -91,3 +91,16 @@ def line_links(rows, similarity=0.8, shingle=5):
     near = {s: [o for o in owners if o != s and len(o & s) >= similarity * len(o | s) - 1e-9] for s in owners}
     found = groups(held, [(owners[s][0], k) for s in owners for o in [s, *near[s]] for k in owners[o]])
     return {key: (sum(len(near[s]) for s in sets), found[key]) for key, sets in held.items()}
+
+
+def quoted_share(text, notice, slack=8, run=4):
+    """Share of a notice's word runs that stand in order in a text, with at most ``slack`` words put in or left out."""
+    words, wanted = NOTICE.findall(lower_ascii(text)), NOTICE.findall(lower_ascii(notice))
+    size, best = len(wanted) - run + 1, 0
+    met = [(i, o) for i in range(len(words) - run + 1) for o in range(size) if words[i:i + run] == wanted[o:o + run]]
+    for first in {i - o for i, o in met}:
+        series = []
+        for i, o in sorted(m for m in met if first <= m[0] - m[1] <= first + slack):
+            series.append((i, o, 1 + max((n for j, p, n in series if j < i and p < o), default=0)))
+        best = max(best, *(n for _, _, n in series))
+    return best / size

@@ -218,7 +218,7 @@ def test_accuracies_tell_a_random_rule_from_good_ones():
 
 
 def test_licence_phrases_and_changed_notices(spark, docs):
-    changed = NOTICES["bsd"].replace("binary forms", "compiled binary forms").replace("permitted", "allowed")
+    changed = NOTICES["bsd"][0].replace("binary forms", "compiled binary forms").replace("permitted", "allowed")
     texts = ["Under the MIT-License; mit license", "APACHE\nLicense and CC by, GNU General Public License", changed,
              "gnu general license public", "cc", None, "lİcense mit lİcense"]
     found = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -229,6 +229,26 @@ def test_licence_phrases_and_changed_notices(spark, docs):
     assert scan_licenses(empty(docs), PHRASES, NOTICES).count() == 0
 
 
+def test_notices_are_verified_like_a_plain_search(spark):
+    rng = random.Random(9)
+    pieces = [NOTICES["bsd"][0].split()[i:i + 4] for i in range(0, 24, 4)]
+    texts = [" ".join(w for p in reversed(pieces) for w in p), " ".join(w for p in pieces for w in [*p, *"put in by the test".split()])]
+    for paragraph in [t for texts in NOTICES.values() for t in texts]:
+        for changes in (0, 2, 5, 9):  # made-up changes: words replaced, left out, put in or moved
+            words = paragraph.split()
+            for _ in range(changes):
+                i = rng.randrange(len(words))
+                words[i:i + 1] = rng.choice([["other"], [], [words[i], "more"], [words[i], *words[:3]]])
+            texts.append("Some file. " + " ".join(words) + " The end.")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(rows, {}, NOTICES).collect()}
+    for i, text in enumerate(texts):
+        shares = {label: max(plain.quoted_share(text, t) for t in paragraphs) for label, paragraphs in NOTICES.items()}
+        want = {label: share for label, share in shares.items() if share >= 0.6}
+        assert got[i] == (sorted(want), pytest.approx(max(want.values(), default=0))), text
+    assert got[0][0] == got[1][0] == []
+
+
 def test_lines_that_repeat_earlier_ones(docs):
     texts = [(r.doc_id, r.text) for r in docs.collect()]
     got = {r.doc_id: r.removed for r in repeated_lines(docs).collect()}
