@@ -6,7 +6,7 @@ one gets as ``docs``.  All but the last keep the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.common import row_key, store, table
@@ -26,31 +26,39 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return docs.where(quality_score(F.col("text"), model) >= 0.5)
 
 
+def keyed(docs: DataFrame, key: Column) -> DataFrame:
+    """Whole documents as one column ``doc`` beside their ``key``, so that no column names can clash."""
+    return docs.select(key.alias("key"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
+
+
 def keep_first_of_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near duplicates."""
-    keyed = docs.withColumn("_key", row_key(docs, "doc_id", "text"))
-    groups = near_duplicate_groups(keyed.select(F.struct("doc_id", "_key").alias("_id"), "text"), id_col="_id")
-    first = groups.where("_id = component_id or (_id.doc_id is null and _id._key = component_id._key)").select("_id._key")
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    """Keep one document, that of the smallest id, of each group of near duplicates.
+
+    Of rows that share id and text, the smallest record stays.
+    """
+    rows = keyed(docs, row_key(docs, "doc_id", "text"))
+    groups = near_duplicate_groups(rows.select(F.struct("doc.doc_id", "key").alias("_id"), "doc.text"), id_col="_id")
+    first = groups.where("_id = component_id or (_id.doc_id is null and _id.key = component_id.key)").select("_id.key")
+    return rows.join(first, "key", "left_semi").groupBy("key").agg(F.min("doc").alias("doc")).select("doc.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
     found = find_windows(docs, table(spark, tables_dir, "benchmark")).where("n_hit > 0")
-    return (docs.withColumn("_key", row_key(docs, "doc_id", "text"))
-            .join(found.select(F.col("row").alias("_key")), "_key", "left_anti").select(docs.columns))
+    rows = keyed(docs, row_key(docs, "doc_id", "text"))
+    return rows.join(found.select(F.col("row").alias("key")), "key", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target sizes."""
-    keyed = docs.withColumn("_key", F.xxhash64(row_key(docs, "doc_id", "text"), "source"))
-    sized = keyed.select(F.col("_key").alias("key"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                         .cast("long").alias("size"))
-    copies = (mix_sources(sized, by_turns(docs.select("source").distinct())).where("copies > 0")
-              .select(F.col("key").alias("_key"), F.col("copies").alias("_copies")))  # one for each row, equal ones too
-    repeated = (keyed.dropDuplicates(["_key"]).join(copies, "_key")
-                .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))))
-    return repeated.select(docs.columns)
+    # Hashes pass over nulls, so which columns are null counts too.
+    everything = F.xxhash64(*[docs[f"`{c}`"].isNull() for c in docs.columns], *[docs[f"`{c}`"] for c in docs.columns])
+    rows = keyed(docs, everything)
+    sized = rows.select("key", "doc.source", F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    copies = mix_sources(sized, by_turns(docs.select("source").distinct())).where("copies > 0").select("key", "copies")
+    # One row of copies for each document, equal ones too, meets one of the equal documents.
+    repeated = rows.dropDuplicates(["key"]).join(copies, "key")
+    return repeated.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
