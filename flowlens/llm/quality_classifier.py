@@ -31,7 +31,7 @@ def text_features(text: str | None) -> list[float]:
     counts = Counter(words)
     return [float(np.log1p(n)), size / n, share(_SIGNS), share(_STOPS), data.count(b"!") / n, share(_UPPER),
             share(_DIGITS), data.count(b"|") / n, len(counts) / n, len(set(zip(words, words[1:]))) / n,
-            len(set(lines)) / len(lines), min(n / len(lines), 1000.0),
+            len(set(lines)) / len(lines), n / len(lines),
             1 - len(data.decode("ascii", "ignore")) / len(data), max(counts.values()) / n]
 
 

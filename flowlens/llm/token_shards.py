@@ -157,9 +157,12 @@ def find_documents(keys: DataFrame, out_dir: str, id_col: str = "doc_id") -> Dat
 
     asked = (keys.select(F.col(id_col).alias("key")).distinct().select("key", *_hashes(F.col("key")))
              .withColumn("part", F.pmod(F.col("h2"), F.lit(len(manifest["index"])))))
+    # Places come out in blocks, as one key may have very many documents.
+    last = F.col("first") + F.col("documents") - 1
     return (asked.groupBy("part").applyInArrow(resolve, f"key {kind}, first long, documents long")
-            .select(F.col("key").alias(id_col),
-                    F.explode(F.sequence("first", F.col("first") + F.col("documents") - 1)).alias("place"))
+            .select(F.col("key").alias(id_col), last.alias("last"),
+                    F.explode(F.sequence("first", last, F.lit(1000).cast("long"))).alias("block"))
+            .select(id_col, F.explode(F.sequence("block", F.least("last", F.col("block") + 999))).alias("place"))
             .withColumn("shard", F.pandas_udf(shard_of, "long")("place")))
 
 

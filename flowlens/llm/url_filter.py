@@ -50,8 +50,10 @@ def run_scores(counts: DataFrame, smoothing: float) -> DataFrame:
         "model", "run", "good", "bad", "n", F.expr("right(run, n)").alias("tail"),
         F.expr(f"substring(run, {ORDER} - n + 1, n - 1)").alias("context"))
     sums = lambda key, name: tails.groupBy("model", "n", key).agg(F.sum("good").alias(f"{name}_good"), F.sum("bad").alias(f"{name}_bad"))
-    seen = (tails.select("model", "run", "n", "tail", "context").join(sums("tail", "hit"), ["model", "n", "tail"])
-            .join(sums("context", "all"), ["model", "n", "context"])
+    hits = tails.select("model", "run", "n", "tail", "context").join(sums("tail", "hit"), ["model", "n", "tail"])
+    # Every run of a model has the same, empty context at order 1: one row for each of the three models.
+    first = hits.where("n = 1").join(F.broadcast(sums("context", "all").where("n = 1")), ["model", "n", "context"])
+    seen = (hits.where("n > 1").join(sums("context", "all").where("n > 1"), ["model", "n", "context"]).union(first)
             .groupBy("model", "run").agg(F.sort_array(F.collect_list(F.struct("n", "hit_good", "hit_bad", "all_good", "all_bad")))
                                 .alias("orders")))
 
