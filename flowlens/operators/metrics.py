@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.arrays import argmax, log_softmax_at, softmax
 from flowlens.functions.labels import decode_label
+from flowlens.schema import NORMAL_CLASS
 from flowlens.session import checkpoint_dir
 
 CLIP_EPS = 1e-7
@@ -227,7 +228,7 @@ def focal_loss_rows(preds: DataFrame, alpha: float | dict[int, float] = 1.0, gam
         weight = F.lit(alpha)
     loss = -weight * F.pow(1 - p, F.lit(gamma)) * log_p
     return (preds.where(has_logits | F.col("probability").isNotNull())
-            .select("model", F.when(has_logits, "logits").otherwise("probability").alias("input"),
+            .select("model", "class_id", F.when(has_logits, "logits").otherwise("probability").alias("input"),
                     loss.alias("loss")))
 
 
@@ -239,6 +240,75 @@ def focal_loss(preds: DataFrame, alpha: float | dict[int, float] = 1.0, gamma: f
         F.sum("loss").alias("sum_loss"))
 
 
+def weighted_focal_loss(preds: DataFrame, train_sizes: DataFrame, gamma: float = 2.0) -> DataFrame:
+    """Focal loss per model and true class, each class weighted by ``alpha`` = N / (K N_c).
+
+    ``train_sizes`` has the training rows ``train`` of each ``class_id``; K classes have
+    some, N in all. A class without any has null ``alpha`` and losses, and the model's
+    own row (null ``class_id``) leaves it out. Means divide by rows, not by weights.
+    """
+    classes = Window.partitionBy()  # one row for each class
+    alpha = F.sum("train").over(classes) / (F.count("*").over(classes) * F.col("train"))
+    alphas = train_sizes.where(F.col("train") > 0).select(F.col("class_id").cast("int"), alpha.alias("alpha"))
+    by_class = (focal_loss_rows(preds, gamma=gamma).groupBy("model", F.col("class_id").cast("int").alias("class_id"))
+                .agg(F.count("*").alias("rows"), F.sum("loss").alias("_loss"))
+                .join(F.broadcast(alphas), "class_id", "left")  # one row for each class
+                .withColumn("sum_loss", F.col("alpha") * F.col("_loss")))
+    used = F.when(F.col("alpha").isNotNull(), F.col("rows")).otherwise(0)
+    overall = by_class.groupBy("model").agg(
+        F.lit(None).cast("int").alias("class_id"), F.sum(used).alias("rows"), F.lit(None).cast("double").alias("alpha"),
+        F.sum("sum_loss").alias("sum_loss"))
+    mean = F.try_divide("sum_loss", "rows").alias("mean_loss")
+    return by_class.drop("_loss").unionByName(overall).select("model", "class_id", "rows", "alpha", mean, "sum_loss")
+
+
+def errors_by_service(preds: DataFrame, flows: DataFrame) -> DataFrame:
+    """Missed attacks, attacks taken for another class and false alarms per model and service.
+
+    ``flows`` has ``row_id`` and ``service``. Predictions of unrecorded flows count under a
+    null service; a rate over nothing is null.
+    """
+    service = flows.select(F.col("row_id").alias("flow_id"), "service")
+    attack, alarm = F.col("class_id") != NORMAL_CLASS, F.col("prediction") != NORMAL_CLASS
+    counts = preds.join(service, "flow_id", "left").groupBy("model", "service").agg(
+        F.count("*").alias("rows"), F.count_if(attack).alias("attacks"), F.count_if(attack & ~alarm).alias("missed"),
+        F.count_if(attack & alarm & (F.col("class_id") != F.col("prediction"))).alias("confused"),
+        F.count_if(~attack & alarm).alias("false_alarms"))
+    return counts.select("*", F.try_divide("missed", "attacks").alias("miss_rate"),
+                         F.try_divide("false_alarms", F.col("rows") - F.col("attacks")).alias("false_alarm_rate"))
+
+
+def leakage_check(preds: DataFrame, flows: DataFrame, compared: list[str]) -> DataFrame:
+    """Accuracy on scored flows that have an exact copy in the model's training data, and on the rest.
+
+    A model's training flows are those in ``flows`` that it has no prediction for. Copies
+    are equal in all ``compared`` columns; null equals null and NaN equals NaN. ``copy``
+    is 'training', 'none', or 'unrecorded' for predictions of flows that are not there.
+
+    Flows are compared by a digest of their values. A content has training copies for a
+    model if more flows have it than the model scored, so copies are only ever
+    counted and never paired, however often a flow repeats.
+    """
+    # Adding 0.0 turns -0.0 into 0.0, which equals it.
+    values = [(F.col(c) + 0.0 if t == "double" else F.col(c)).alias(c) for c, t in flows.select(*compared).dtypes]
+    content = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    keyed = flows.select(F.col("row_id").alias("flow_id"), content.alias("content"))
+    recorded = keyed.groupBy("content").agg(F.count("*").alias("recorded"))
+    right = F.count_if(F.col("prediction") == F.col("class_id"))
+    scored = (preds.join(keyed, "flow_id", "left").groupBy("model", "content", "class_id")
+              .agg(F.count("*").alias("rows"), right.alias("correct")))
+    per_content = Window.partitionBy("model", "content")  # one row for each class
+    known = scored.where(F.col("content").isNotNull()).withColumn("scored", F.sum("rows").over(per_content))
+    copy = F.when(F.col("recorded") > F.col("scored"), "training").otherwise("none")
+    judged = (known.join(recorded, "content").withColumn("copy", copy).select("model", "class_id", "copy", "rows", "correct")
+              .unionByName(scored.where(F.col("content").isNull())
+                           .select("model", "class_id", F.lit("unrecorded").alias("copy"), "rows", "correct")))
+    each_and_all = F.explode(F.array(F.col("class_id").cast("int"), F.lit(None)))
+    return (judged.withColumn("class_id", each_and_all).groupBy("model", "class_id", "copy")
+            .agg(F.sum("rows").alias("rows"), F.sum("correct").alias("correct"))
+            .withColumn("accuracy", F.col("correct") / F.col("rows")))
+
+
 def softmax_scores(preds: DataFrame) -> DataFrame:
     p = softmax("logits")
     return (preds.where(F.col("logits").isNotNull())

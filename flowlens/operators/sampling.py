@@ -96,6 +96,15 @@ def stratified_split(clean: DataFrame, test_fraction: float = 0.2, seed: int = 4
     return clean.withColumn("split", F.when(in_test, F.lit(TEST)).otherwise(F.lit(TRAIN)))
 
 
+def stratified_folds(clean: DataFrame, folds: int = 5, seed: int = 42, label: str = "class_id",
+                     key: str = "row_id") -> DataFrame:
+    """Add ``fold``, 0 to ``folds`` - 1, by seeded draws; within a class, fold sizes differ by at most one."""
+    sizes = {r[label]: r["n"] for r in class_sizes(clean, label).collect()}
+    later = [~_cut_below(clean, {c: n * i // folds for c, n in sizes.items()}, seed, "fold", label, key)
+             for i in range(1, folds)]
+    return clean.withColumn("fold", sum((x.cast("int") for x in later), F.lit(0)))
+
+
 def rebalance_plan(train_sizes: DataFrame, label: str = "class_id") -> DataFrame:
     """Target = floor(median class size); grow smaller classes, shrink larger ones.
 

@@ -411,3 +411,86 @@ INGEST_FLOWS_SQL = f"""WITH {CLEAN_FLOWS_CTE},
 copies AS (SELECT flow_id, count(*) AS n_copies FROM flow_records GROUP BY flow_id)
 SELECT d.flow_id AS row_id, d.shard, c.n_copies, {', '.join(f'd.{_q(x)}' for x in FLOW_COLUMNS)}
 FROM distinct_flows d JOIN copies c USING (flow_id)"""
+
+ATTACK_INCIDENTS_SQL = f"""WITH {CLEAN_FLOWS_CTE},
+t AS (SELECT srcip, dstip, class_id, flow_id, coalesce(Stime, Ltime) AS s, greatest(coalesce(Stime, Ltime), coalesce(Ltime, Stime)) AS e
+      FROM labelled WHERE class_id <> 6),
+o AS (SELECT *, max(e) OVER (PARTITION BY srcip ORDER BY s NULLS FIRST, flow_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM t),
+i AS (SELECT *, sum(CASE WHEN s IS NOT NULL AND (latest IS NULL OR s > latest + 3600) THEN 1 ELSE 0 END)
+                OVER (PARTITION BY srcip ORDER BY s NULLS FIRST, flow_id ROWS UNBOUNDED PRECEDING) AS incident FROM o)
+SELECT srcip, min(s) AS first_seen, max(e) AS last_seen, count(*) AS flows, count(DISTINCT dstip) AS targets,
+       list_sort(list(DISTINCT class_id)) AS classes
+FROM i GROUP BY srcip, incident"""
+
+
+def _recent(*same: str) -> str:
+    equal = " AND ".join(f"b.{c} = a.{c}" for c in same)
+    known = " AND ".join(f"a.{c} IS NOT NULL" for c in ("Ltime", *same))
+    return f"CASE WHEN {known} THEN count(*) FILTER (WHERE {equal}) END"
+
+
+CONNECTION_COUNTERS_SQL = f"""WITH {CLEAN_FLOWS_CTE},
+o AS (SELECT *, CASE WHEN Ltime IS NOT NULL THEN row_number() OVER (ORDER BY Ltime NULLS LAST, flow_id) END AS place FROM distinct_flows)
+SELECT a.flow_id AS row_id, {_recent('service', 'srcip')} AS ct_srv_src, {_recent('service', 'dstip')} AS ct_srv_dst,
+       {_recent('dstip')} AS ct_dst_ltm, {_recent('srcip')} AS ct_src_ltm, {_recent('srcip', 'dsport')} AS ct_src_dport_ltm,
+       {_recent('dstip', 'sport')} AS ct_dst_sport_ltm, {_recent('srcip', 'dstip')} AS ct_dst_src_ltm
+FROM o a LEFT JOIN o b ON b.place BETWEEN a.place - 99 AND a.place
+GROUP BY a.flow_id, a.Ltime, a.service, a.srcip, a.dstip, a.sport, a.dsport"""
+
+_MOVING = [c for c in FLOW_COLUMNS if c not in ("srcip", "dstip", "Stime", "Ltime")]
+_NAMED = ["proto", "state", "service", "attack_cat"]
+
+
+def _drift_values(c: str) -> str:
+    text = "CAST(class_id AS VARCHAR)" if c == "attack_cat" else _q(c) if c in _NAMED else "NULL"
+    number = "NULL" if c in _NAMED else _parsed(c)
+    return f"SELECT shard, '{c}' AS \"column\", CAST({text} AS VARCHAR) AS t, CAST({number} AS DOUBLE) AS x FROM labelled"
+
+
+FEATURE_DRIFT_SQL = f"""WITH {CLEAN_FLOWS_CTE},
+v AS ({' UNION ALL '.join(_drift_values(c) for c in _MOVING)}),
+shards AS (SELECT DISTINCT shard AS s FROM labelled),
+pairs AS (SELECT s, "column", t, x, CAST(shard = s AS INTEGER) AS new, CAST(shard < s AS INTEGER) AS old FROM v JOIN shards ON shard <= s),
+sizes AS (SELECT s, "column", count(*) FILTER (WHERE new = 1 AND coalesce(t, CAST(x AS VARCHAR)) IS NOT NULL) AS n,
+                 count(*) FILTER (WHERE old = 1 AND coalesce(t, CAST(x AS VARCHAR)) IS NOT NULL) AS n_before FROM pairs GROUP BY 1, 2),
+named AS (SELECT s, "column", sum(abs(a / n - b / n_before)) / 2 AS distance
+          FROM (SELECT s, "column", t, sum(new) AS a, sum(old) AS b FROM pairs WHERE t IS NOT NULL GROUP BY 1, 2, 3)
+          JOIN sizes USING (s, "column") WHERE n > 0 AND n_before > 0 GROUP BY 1, 2),
+upto AS (SELECT s, "column", sum(new) OVER w AS a, sum(old) OVER w AS b FROM pairs WHERE x IS NOT NULL WINDOW w AS (PARTITION BY s, "column" ORDER BY x)),
+numbers AS (SELECT s, "column", max(abs(a / n - b / n_before)) AS distance
+            FROM upto JOIN sizes USING (s, "column") WHERE n > 0 AND n_before > 0 GROUP BY 1, 2)
+SELECT s AS shard, "column", n, n_before, distance
+FROM sizes LEFT JOIN (SELECT * FROM named UNION ALL SELECT * FROM numbers) USING (s, "column")
+WHERE s > (SELECT min(s) FROM shards)"""
+
+ERRORS_BY_SERVICE_SQL = f"""WITH {CLEAN_FLOWS_CTE}, {_PRED},
+c AS (SELECT p.model, f.service, count(*) AS rows, count(*) FILTER (WHERE p.class_id <> 6) AS attacks,
+             count(*) FILTER (WHERE p.class_id <> 6 AND prediction = 6) AS missed,
+             count(*) FILTER (WHERE p.class_id <> 6 AND prediction <> 6 AND prediction <> p.class_id) AS confused,
+             count(*) FILTER (WHERE p.class_id = 6 AND prediction <> 6) AS false_alarms
+      FROM preds p LEFT JOIN distinct_flows f USING (flow_id) GROUP BY 1, 2)
+SELECT *, missed / nullif(attacks, 0) AS miss_rate, false_alarms / nullif(rows - attacks, 0) AS false_alarm_rate FROM c"""
+
+_COMPARED = " AND ".join(f"a.{_q(c)} IS NOT DISTINCT FROM b.{_q(c)}" for c in FLOW_COLUMNS if c not in ("attack_cat", "Label"))
+
+LEAKAGE_CHECK_SQL = f"""WITH {CLEAN_FLOWS_CTE}, {_PRED},
+twins AS (SELECT a.flow_id, b.flow_id AS twin FROM distinct_flows a JOIN distinct_flows b ON {_COMPARED}),
+trained AS (SELECT DISTINCT p.model, p.flow_id FROM preds p JOIN twins t USING (flow_id)
+            WHERE NOT EXISTS (SELECT 1 FROM preds q WHERE q.model = p.model AND q.flow_id = t.twin)),
+j AS (SELECT p.model, p.class_id, CAST(p.prediction = p.class_id AS INTEGER) AS correct,
+             CASE WHEN f.flow_id IS NULL THEN 'unrecorded' WHEN t.flow_id IS NULL THEN 'none' ELSE 'training' END AS copy
+      FROM preds p LEFT JOIN distinct_flows f USING (flow_id) LEFT JOIN trained t ON t.model = p.model AND t.flow_id = p.flow_id)
+SELECT model, class_id, copy, count(*) AS rows, sum(correct) AS correct, sum(correct) / count(*) AS accuracy
+FROM j GROUP BY GROUPING SETS ((model, class_id, copy), (model, copy))"""
+
+WEIGHTED_FOCAL_LOSS_SQL = SPLIT_DISTRIBUTION_SQL.split("all_classes AS")[0] + f"""{_PRED},
+alphas AS (SELECT class_id, sum(train) OVER () / (count(*) OVER () * train) AS alpha FROM quota WHERE train > 0),
+r AS (
+  SELECT model, class_id,
+    CASE WHEN logits IS NOT NULL
+         THEN logits[class_id + 1] - (list_max(logits) + ln(list_sum([exp(x - list_max(logits)) FOR x IN logits])))
+         ELSE ln(least(greatest(probability[class_id + 1], 1e-7), 1 - 1e-7)) END AS log_p
+  FROM preds WHERE logits IS NOT NULL OR probability IS NOT NULL),
+l AS (SELECT model, r.class_id, alpha, -alpha * pow(1 - exp(log_p), 2) * log_p AS loss FROM r LEFT JOIN alphas USING (class_id))
+SELECT model, class_id, count(*) AS rows, any_value(alpha) AS alpha, avg(loss) AS mean_loss, sum(loss) AS sum_loss FROM l GROUP BY 1, 2
+UNION ALL SELECT model, NULL, count(loss), NULL, avg(loss), sum(loss) FROM l GROUP BY 1"""

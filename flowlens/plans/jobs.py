@@ -43,6 +43,21 @@ def cleaned(spark: SparkSession, tables_dir: str) -> clean_ops.CleanResult:
     return clean_ops.CleanResult(flows, None, spark.read.parquet(parts["quarantine"]), means)
 
 
+def recorded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct flow record under its row_id, stored once per input; readers take only the columns they use."""
+    from flowlens.session import path_exists
+    source = src.table_path(tables_dir, "flow_records")
+    path = f"{results_dir(spark, source)}/recorded"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_table(clean_ops.distinct_flows(src.read_flow_records(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flows of ``cleaned`` before missing values are filled, for jobs that fit the means themselves."""
+    return clean_ops.type_flows(clean_ops.label_flows(recorded(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- ingest and clean
 
 def ingest_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,6 +363,26 @@ def focal_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fl(_predictions(spark, tables_dir))
 
 
+def weighted_focal_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Focal loss per stored model and true class, with the balanced weights of the training split."""
+    from flowlens.operators.metrics import weighted_focal_loss as wfl
+    sizes = sampling.split_quotas(sampling.class_sizes(cleaned(spark, tables_dir).flows))
+    return wfl(_predictions(spark, tables_dir), sizes)
+
+
+def errors_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missed attacks, wrongly named attacks and false alarms of each stored model per service."""
+    from flowlens.operators.metrics import errors_by_service as errors
+    return errors(_predictions(spark, tables_dir), recorded(spark, tables_dir))
+
+
+def leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of each stored model on flows with and without an exact copy in its training data."""
+    from flowlens.operators.metrics import leakage_check as check
+    compared = [c for c in schema.FLOW_COLUMNS if c not in (schema.LABEL_TEXT, schema.BINARY_LABEL)]
+    return check(_predictions(spark, tables_dir), recorded(spark, tables_dir), compared)
+
+
 def label_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     from flowlens.operators.metrics import label_mse as mse
     return mse(_predictions(spark, tables_dir))
@@ -505,14 +540,17 @@ def _prepared(spark, tables_dir, preset, with_names=False, reuse=False):
     back instead (model jobs use this; the preparation jobs always rerun). A
     rerun gets a folder of its own, so earlier results stay readable.
     """
-    from flowlens.plans.prepare import prepare
+    from flowlens.plans.prepare import prepare, prepare_holdout
     from flowlens.session import path_exists, scratch_path
     base = _prepared_base(spark, tables_dir, preset)
     known = path_exists(spark, f"{base}/names/_SUCCESS")
     if known and not reuse:
         base = scratch_path(spark, preset)
     if not (known and reuse):
-        result = prepare(cleaned(spark, tables_dir).flows, preset)
+        if preset == "holdout":
+            result = prepare_holdout(sampling.stratified_split(typed(spark, tables_dir)))
+        else:
+            result = prepare(cleaned(spark, tables_dir).flows, preset)
         write_table(result.rows, f"{base}/rows")
         write_table(result.removed_per_class, f"{base}/outliers_removed")
         if result.counts_before is not None:
@@ -547,6 +585,11 @@ def prepare_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _prepared(spark, tables_dir, "balanced")
 
 
+def prepare_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree-model input for an honest test: everything is fitted on training rows, and no test flow is removed."""
+    return _prepared(spark, tables_dir, "holdout")
+
+
 def prepare_neural(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neural-network input: log-scaled, derived features, outlier cut, split, standardized."""
     return _prepared(spark, tables_dir, "neural")
@@ -582,6 +625,26 @@ def to_tensor(spark: SparkSession, tables_dir: str) -> DataFrame:
                        to_sequence("features").alias("sequence"))
 
 
+# ---------------------------------------------------------------- traffic over time
+
+def attack_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attack flows grouped into incidents per source host, an hour of silence apart."""
+    from flowlens.operators.incidents import attack_incidents as incidents
+    return incidents(recorded(spark, tables_dir))
+
+
+def connection_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven recent-connection features, recounted over the last 100 flows."""
+    from flowlens.operators.connections import connection_counters as counters
+    return counters(recorded(spark, tables_dir))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of every flow column in each shard from all earlier shards."""
+    from flowlens.operators.drift import feature_drift as drift
+    return drift(recorded(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- review tables
 
 def quarantined_flows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,15 +8,18 @@ stored model, and inputs never mix. Fit and predict seconds go to ``work_dir/run
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators import boosting, metrics, trees
+from flowlens.operators import boosting, metrics, sampling, trees
 from flowlens.operators.sampling import TEST, TRAIN
 from flowlens.plans import jobs
-from flowlens.session import path_exists, work_dir
+from flowlens.plans.prepare import prepare_holdout
+from flowlens.session import path_exists, scratch_path, work_dir
 from flowlens.sources.reports import write_table, write_version
 from flowlens.streaming.detect import Detector, read_detector, write_fitted
 
@@ -121,6 +124,50 @@ def run_experiment(spark: SparkSession, tables_dir: str, model: str = "random_fo
     return report.select(F.lit(model).alias("model"), "row", "precision", "recall", "f1", "support")
 
 
+def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5, at_once: int = 3) -> DataFrame:
+    """Both tree classifiers on every cleaned flow: each fold is predicted by models that never saw it.
+
+    Each fold is prepared on its own by ``prepare_holdout``, as test rows against all
+    others. ``at_once`` folds run side by side. Accuracy and macro F-score per model and
+    fold are stored as a report.
+    """
+    root = scratch_path(spark, "folds")
+    flows = sampling.stratified_folds(jobs.typed(spark, tables_dir), folds)
+
+    def judge(fold: int) -> None:
+        split = F.when(F.col("fold") == fold, TEST).otherwise(TRAIN)
+        rows = prepare_holdout(flows.withColumn("split", split).drop("fold")).rows
+        prepared = spark.read.parquet(write_table(rows, f"{root}/rows/{fold}"))
+        for name in ("decision_tree", "random_forest"):
+            predict_rows = _fit_and_store(spark, prepared.where(F.col("split") == TRAIN), name, f"{root}/models/{name}-{fold}")
+            found = predict_rows(prepared.where(F.col("split") == TEST))
+            write_table(found.select(F.lit(name).alias("model"), "row_id", F.lit(fold).alias("fold"), "class_id", "prediction"),
+                        f"{root}/predictions/{name}-{fold}")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(inheritable_thread_target(spark)(judge), range(folds)))
+    predictions = spark.read.parquet(f"{root}/predictions/*")
+    report = metrics.compare_models(predictions.withColumn("model", F.concat_ws("/", "model", "fold")))
+    name_and_fold = F.split("model", "/")
+    write_version(report.select(name_and_fold[0].alias("model"), name_and_fold[1].cast("int").alias("fold"), "accuracy", "macro_f1"),
+                  _model_path(spark, tables_dir, "cross_validation"))
+    return predictions
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the stored random forest loses on the test rows when one feature is reordered, for each feature.
+
+    The forest is trained and stored first when no stored model exists yet.
+    """
+    from flowlens.operators.importance import feature_importance as importance
+    prepared = jobs.stored_preparation(spark, tables_dir, "balanced")
+    path = _model_path(spark, tables_dir, "random_forest")
+    if not path_exists(spark, f"{path}/data/_SUCCESS"):
+        _fit_and_store(spark, prepared.where(F.col("split") == TRAIN), "random_forest", path)
+    names = list(jobs.stored_scaling(spark, tables_dir, "balanced"))
+    return importance(trees.load("random_forest", path), prepared.where(F.col("split") == TEST), names)
+
+
 def dense_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-parallel dense network with focal loss on the neural preparation; batch statistics."""
     from flowlens.operators import neural
@@ -142,21 +189,28 @@ def autoencoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_version(result.errors, f"{model}-errors")
 
 
+def _stored_autoencoder(spark: SparkSession, tables_dir: str, prepared: DataFrame) -> dict:
+    """Weights of the stored autoencoder; it is trained (3 full-batch steps) and stored first if this input has none yet."""
+    from flowlens.operators import neural
+    path = _model_path(spark, tables_dir, "autoencoder")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        neural.save_weights(spark, neural.train_autoencoder(prepared, epochs=3).weights, path)
+    return neural.load_weights(spark, path)
+
+
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latent features of every base-prepared flow from the stored autoencoder's encoder.
+    """Latent features of every base-prepared flow from the stored autoencoder's encoder."""
+    from flowlens.operators import neural
+    prepared = jobs.stored_preparation(spark, tables_dir, "base")
+    return neural.encode(prepared, _stored_autoencoder(spark, tables_dir, prepared))
 
-    The autoencoder is trained (3 full-batch steps) and stored first if this
-    input has none yet.
-    """
+
+def reconstruction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How badly the stored autoencoder reproduces each base-prepared flow; large errors are traffic unlike the rest."""
     from flowlens.operators import neural
     prepared = jobs.stored_preparation(spark, tables_dir, "base")
-    path = _model_path(spark, tables_dir, "autoencoder")
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        weights = neural.load_weights(spark, path)
-    else:
-        weights = neural.train_autoencoder(prepared, epochs=3).weights
-        neural.save_weights(spark, weights, path)
-    return neural.encode(prepared, weights)
+    errors = neural.reconstruction_error(prepared, _stored_autoencoder(spark, tables_dir, prepared))
+    return errors.select("row_id", "split", "class_id", F.col("reconstruction_mse").alias("error"))
 
 
 def latent_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from flowlens import schema
 from flowlens.functions.numeric import derived_feature_columns, log1p_or_null
-from flowlens.operators import outliers, sampling, transforms
+from flowlens.operators import clean, outliers, sampling, transforms
 from flowlens.operators.smote import smote
 from flowlens.session import checkpoint_dir
 
@@ -119,6 +119,12 @@ def prepare(flows: DataFrame, preset: Preset | str = "balanced", seed: int = 42,
     kept = kept.drop("score")
 
     split = sampling.stratified_split(kept, test_fraction, seed)
+    return _finished(split, names, p, seed, removed, threshold, [shown.get(c, c) for c in names])
+
+
+def _finished(split: DataFrame, names: list[str], p: Preset, seed: int, removed: DataFrame, threshold: float,
+              shown: list[str]) -> Prepared:
+    """The last stages: rebalance the training rows, if the preset says so, then scale both splits by them."""
     before = after = None
     if p.rebalance:
         train = split.where(F.col("split") == sampling.TRAIN)
@@ -138,7 +144,30 @@ def prepare(flows: DataFrame, preset: Preset | str = "balanced", seed: int = 42,
     scaled = transforms.apply_affine(split, scaling)
     rows = scaled.select("row_id", "split", F.col("class_id").cast("int"),
                          F.array(*[F.col(f"`{c}`") for c in names]).alias("features"))
-    return Prepared(rows, [shown.get(c, c) for c in names], removed, before, after, threshold, list(scaling.values()))
+    return Prepared(rows, shown, removed, before, after, threshold, list(scaling.values()))
+
+
+def prepare_holdout(rows: DataFrame, seed: int = 42, trees: int = 100, contamination: float = 0.01) -> Prepared:
+    """The balanced preset with Box-Cox for an honest test: all that is fitted comes from training rows.
+
+    ``rows`` are typed flows before imputation, with their ``split``. Means for missing
+    values, Box-Cox powers, the outlier cut, rebalancing and scaling are fitted in this
+    order on the training rows. The cut removes training rows only, so every test row
+    is kept, and what a test row holds changes no other row.
+    """
+    in_train = F.col("split") == sampling.TRAIN
+    rows = clean.apply_means(rows, clean.fit_means(rows.where(in_train), schema.DIRTY_NUMERIC))
+    rows = transforms.apply_box_cox(rows, transforms.fit_box_cox(rows.where(in_train), schema.DIRTY_NUMERIC))
+    rows = logged_with_derived(rows, log=False).drop(*schema.ADDRESS_AND_CATEGORY, schema.BINARY_LABEL)
+    names = feature_columns(rows)
+    rows = rows.select("row_id", "class_id", "split", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
+
+    checkpoint_dir(rows.sparkSession)
+    forest = outliers.fit_isolation_forest(rows.where(in_train), names, trees=trees, seed=seed)
+    scored = outliers.score_isolation(rows, forest).checkpoint(eager=True)
+    kept, removed, threshold = outliers.drop_outliers(scored.where(in_train), contamination)
+    split = kept.unionByName(scored.where(~in_train)).drop("score")
+    return _finished(split, names, PRESETS["balanced"], seed, removed, threshold, names)
 
 
 def rebalance_rows(train: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:

@@ -24,6 +24,9 @@ KEYS = {
     "argmax_prediction": ["model", "flow_id"], "decode_label": ["model", "flow_id"],
     "training_curves": ["model", "epoch", "split"], "run_timings": ["model", "phase", "epoch", "level"],
     "quarantined_flows": ["row_id"], "null_census": ["stage", "column"], "ingest_flows": ["row_id"],
+    "attack_incidents": ["srcip", "first_seen"], "connection_counters": ["row_id"], "feature_drift": ["shard", "column"],
+    "errors_by_service": ["model", "service"], "leakage_check": ["model", "class_id", "copy"],
+    "weighted_focal_loss": ["model", "class_id"],
 }
 
 
