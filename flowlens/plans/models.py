@@ -132,7 +132,7 @@ def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5, at_once
     fold are stored as a report.
     """
     root = scratch_path(spark, "folds")
-    flows = sampling.stratified_folds(jobs.typed(spark, tables_dir), folds)
+    flows = spark.read.parquet(write_table(sampling.stratified_folds(jobs.typed(spark, tables_dir), folds), f"{root}/flows"))
 
     def judge(fold: int) -> None:
         split = F.when(F.col("fold") == fold, TEST).otherwise(TRAIN)
