@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.operators import neural, outliers, sampling, transforms
+from flowlens.functions.numeric import parse_decimal
+from flowlens.operators import clean, neural, outliers, sampling, transforms
 from flowlens.operators.selection import exact_quantiles
+from flowlens.streaming.ingest import flow_record_schema
 
 
 def test_quotas_are_exact_for_large_classes(spark):
@@ -68,3 +72,17 @@ def test_box_cox_does_not_depend_on_partitions(spark):
     df = spark.createDataFrame(values, "a double, b double, c double")
     one, many = (transforms.fit_box_cox(df.repartition(n), ["a", "b", "c"]) for n in (1, 7))
     assert one["c"] == 1.0 and all(abs(one[c] - many[c]) < 1e-3 for c in one)
+
+
+def test_cleaning_runs_as_compiled_code(spark, tmp_path, capsys):
+    """Java never compiles methods of more than 8,000 bytes, and cleaning is several times slower without."""
+    spark.createDataFrame([], flow_record_schema()).withColumnRenamed("flow_id", "row_id").write.parquet(f"{tmp_path}/flows")
+    clean.type_flows(clean.label_flows(spark.read.parquet(f"{tmp_path}/flows"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_text_numbers_with_outer_blanks_are_read(spark):
+    texts = [" 12 ", "\t1.5e2\n", ".5", "-3.", "", " ", "NaN", "Infinity", "1e999", "0x10", "1d", "1 2", None]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_decimal("t").alias("x"))
+    assert {r.i: r.x for r in found.collect() if r.x is not None} == {0: 12.0, 1: 150.0, 2: 0.5, 3: -3.0}
