@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,14 @@ def test_neighbours_equal_exhaustive_search_and_skip_far_blocks(placed):
     assert looked < 0.3 * sum(cells[0][1])
 
 
+def test_needed_blocks_take_eight_bytes_each(spark):
+    cells = {0: (np.array([1.0, 1.0, 1.0]), np.array([2, 0, 300]))}
+    needed = smote.needed_blocks({0: np.array([[0.0], [50.0], [4.0]])}, cells).func
+    found = needed(pd.Series([0, 0]), pd.Series([[0.0], [5.0]]), pd.Series([1, (2 << 32) + 7]), pd.Series([1.0, 2.0]))
+    assert [b.tolist() for b in found] == [[0], [(2 << 32) + k for k in range(300) if k != 7]]
+    assert sum(b.nbytes for b in found) == 8 * 300
+
+
 def test_registered_rows_come_after_the_outlier_cut(spark):
     from support import tables_dir
     where = tables_dir("sf0.001")
