@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.numeric import parse_decimal
 from flowlens.operators import clean, neural, outliers, sampling, transforms
 from flowlens.operators.selection import exact_quantiles
-from flowlens.streaming.ingest import flow_record_schema
+from flowlens.streaming.ingest import flow_record_schema, stored_flows
 
 
 def test_quotas_are_exact_for_large_classes(spark):
@@ -86,3 +86,16 @@ def test_text_numbers_with_outer_blanks_are_read(spark):
     texts = [" 12 ", "\t1.5e2\n", ".5", "-3.", "", " ", "NaN", "Infinity", "1e999", "0x10", "1d", "1 2", None]
     found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_decimal("t").alias("x"))
     assert {r.i: r.x for r in found.collect() if r.x is not None} == {0: 12.0, 1: 150.0, 2: 0.5, 3: -3.0}
+
+
+@pytest.mark.parametrize(("given", "kept"), [(65535, "8000"), (4000, "4000")])
+def test_ingested_flows_are_merged_by_compiled_code(spark, tmp_path, given, kept):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.createDataFrame([(1, 1, 1, "a")], "row_id long, shard int, n_copies long, state string").write.parquet(f"{tmp_path}/flows/batch_id=0")
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, given)
+    try:
+        assert stored_flows(spark, f"{tmp_path}/flows").count() == 1
+        assert spark.conf.get(limit) == kept
+    finally:
+        spark.conf.set(limit, before)
