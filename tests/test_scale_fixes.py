@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.numeric import parse_decimal
 from flowlens.operators import clean, neural, outliers, sampling, transforms
+from flowlens.operators.clean import distinct_flows
 from flowlens.operators.selection import exact_quantiles
 from flowlens.streaming.ingest import flow_record_schema, stored_flows
 
@@ -99,3 +100,12 @@ def test_ingested_flows_are_merged_by_compiled_code(spark, tmp_path, given, kept
         assert spark.conf.get(limit) == kept
     finally:
         spark.conf.set(limit, before)
+
+
+def test_flows_recorded_once_are_not_grouped(spark):
+    raw = spark.createDataFrame([(1, 2, "b"), (1, 1, "c"), (2, 1, "x"), (None, 3, "y"), (None, 3, "z")],
+                                "flow_id long, shard int, srcip string")
+    flows = distinct_flows(raw)
+    assert sorted(tuple(r) for r in flows.select("srcip", "row_id", "shard", "n_copies").collect()) == [
+        ("c", 1, 1, 2), ("x", 2, 1, 1), ("y", None, 3, 2)]
+    assert "LeftAnti" in flows._jdf.queryExecution().optimizedPlan().toString()
