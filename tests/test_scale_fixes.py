@@ -109,3 +109,30 @@ def test_flows_recorded_once_are_not_grouped(spark):
     assert sorted(tuple(r) for r in flows.select("srcip", "row_id", "shard", "n_copies").collect()) == [
         ("c", 1, 1, 2), ("x", 2, 1, 1), ("y", None, 3, 2)]
     assert "LeftAnti" in flows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_isolation_forest_reads_the_rows_for_its_samples_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def value(key):
+        seen.add(1)
+        return float(key % 17)
+
+    rows = spark.range(500).select(F.col("id").alias("row_id"), F.udf(value, "double")("id").alias("x"))
+    outliers.fit_isolation_forest(rows, ["x"], trees=3, sample=8)
+    assert seen.value == 500
+
+
+def test_path_lengths_follow_each_tree_to_its_leaf():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 4))
+    nodes = outliers._grow(x[:64], rng, 6)
+    names = ("node", "feature", "threshold", "left", "right", "size", "depth")
+    forest = {n: np.array(v) for n, v in zip(names, zip(*nodes))} | {"roots": np.array([0]), "max_depth": 6}
+    forest["leaf_path"] = forest["depth"] + np.array([outliers.average_path(s) for s in forest["size"]])
+
+    def walk(row, node=0):
+        _, feature, threshold, left, right, _, _ = nodes[node]
+        return node if feature < 0 else walk(row, left if row[feature] < threshold else right)
+
+    assert outliers.path_lengths(forest, x).tolist() == [forest["leaf_path"][walk(row)] for row in x]
