@@ -12,6 +12,7 @@ from flowlens.functions.numeric import parse_decimal
 from flowlens.operators import clean, neural, outliers, sampling, transforms
 from flowlens.operators.clean import distinct_flows
 from flowlens.operators.selection import exact_quantiles
+from flowlens.plans.prepare import stored_scores
 from flowlens.streaming.ingest import flow_record_schema, stored_flows
 
 
@@ -123,6 +124,11 @@ def test_isolation_forest_reads_the_rows_for_its_samples_once(spark):
     assert seen.value == 500
 
 
+def test_threshold_reads_only_the_scores(spark):
+    scored = stored_scores(spark.range(10).select("id", F.lit(0.5).alias("score"), F.lit("wide").alias("rest")))
+    assert "ReadSchema: struct<score:double>" in scored.select("score")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_path_lengths_follow_each_tree_to_its_leaf():
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 4))
